@@ -67,7 +67,7 @@ def parse_amount(c: Column | str, precision: int = 18, scale: int = 2) -> Column
 def parse_date(c: Column | str, formats: Sequence[str]) -> Column:
     """The first format that parses wins; impossible dates and other text become NULL."""
     value = col_of(c)
-    parsed = [F.try_to_date(value, F.lit(fmt)) for fmt in formats]
+    parsed = [F.try_to_date(value, fmt) for fmt in formats]
     return F.coalesce(*parsed) if len(parsed) > 1 else parsed[0]
 
 

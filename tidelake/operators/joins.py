@@ -61,7 +61,7 @@ def split_matched(df: DataFrame, ref: DataFrame, on: Sequence[str], columns: Seq
     """
     marked = ref.select(*on, *columns).withColumn("_matched", F.lit(True))
     joined = df.join(marked, list(on), "left")
-    matched = joined.where(F.col("_matched")).drop("_matched")
+    matched = joined.where(F.col("_matched")).select(*df.columns, *[c for c in columns if c not in df.columns])
     unmatched = (joined.where(F.col("_matched").isNull()).select(*df.columns)
                  .withColumn(reason_col, F.lit(reason)))
     return matched, unmatched
