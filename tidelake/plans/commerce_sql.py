@@ -226,3 +226,30 @@ UNION ALL
 SELECT 'item_price', count(item_price), avg(item_price::DOUBLE), stddev_samp(item_price::DOUBLE),
        min(item_price)::DOUBLE, max(item_price)::DOUBLE
 FROM order_lines"""
+
+# Silver orders after the batches of the 100 smallest distinct ingest dates (version 100).
+ORDERS_READ_AS_OF_SQL = """WITH d AS (SELECT ingest_date, row_number() OVER (ORDER BY ingest_date) AS v
+                            FROM (SELECT DISTINCT ingest_date FROM shop_orders WHERE order_id IS NOT NULL))
+SELECT order_id, customer_id, order_date, status, order_amount, created_at, updated_at
+FROM (SELECT o.*, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST,
+        o.ingest_date ASC, status ASC NULLS LAST, order_amount ASC NULLS LAST,
+        customer_id ASC NULLS LAST, order_date ASC NULLS LAST, created_at ASC NULLS LAST) AS rn
+      FROM shop_orders o JOIN d USING (ingest_date) WHERE o.order_id IS NOT NULL AND d.v <= 100)
+WHERE rn = 1"""
+
+ORDER_SNAPSHOT_HISTORY_SQL = """WITH rows AS (SELECT * FROM shop_orders WHERE order_id IS NOT NULL),
+d AS (SELECT ingest_date, CAST(row_number() OVER (ORDER BY ingest_date) AS INTEGER) AS version
+      FROM (SELECT DISTINCT ingest_date FROM rows)),
+per_batch AS (SELECT order_id, ingest_date, max(updated_at) AS u FROM rows GROUP BY 1, 2),
+marked AS (SELECT *, max(u) OVER (PARTITION BY order_id ORDER BY ingest_date
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev,
+                  row_number() OVER (PARTITION BY order_id ORDER BY ingest_date) = 1 AS first
+           FROM per_batch),
+stats AS (SELECT ingest_date, count(*) FILTER (WHERE first) AS added,
+                 count(*) FILTER (WHERE NOT first AND u > prev) AS changed
+          FROM marked GROUP BY 1)
+SELECT d.version, d.ingest_date, 'MERGE' AS operation,
+       CAST(sum(coalesce(s.added, 0)) OVER (ORDER BY d.version) AS BIGINT) AS row_count,
+       CAST(coalesce(s.added, 0) AS BIGINT) AS rows_added, CAST(coalesce(s.changed, 0) AS BIGINT) AS rows_changed,
+       CAST(0 AS BIGINT) AS rows_removed
+FROM d LEFT JOIN stats s USING (ingest_date)"""
