@@ -37,6 +37,13 @@ def _interleave(buckets: Sequence[Column], bits: int) -> Column:
     return z
 
 
+def _orderable(df: DataFrame, col: str) -> Column:
+    """A numeric stand-in that keeps the column's order: text maps its first six bytes to a long."""
+    if dict(df.dtypes)[col] == "string":
+        return F.conv(F.rpad(F.hex(F.substring(F.col(col), 1, 6)), 12, "0"), 16, 10).cast("long")
+    return F.col(col)
+
+
 def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 6) -> Column:
     """A Z-order value over ``columns`` from approximate quantiles (one small aggregate job).
 
@@ -45,8 +52,9 @@ def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 6) -> Column:
     """
     levels = 2 ** bits
     probs = [i / levels for i in range(1, levels)]
-    row = df.agg(*[F.percentile_approx(F.col(c), probs, 10000).alias(c) for c in columns]).first()
-    buckets = [_bucket(F.col(c), sorted(set(row[c] or []))) for c in columns]
+    values = {c: _orderable(df, c) for c in columns}
+    row = df.agg(*[F.percentile_approx(values[c], probs, 10000).alias(c) for c in columns]).first()
+    buckets = [_bucket(values[c], sorted(set(row[c] or []))) for c in columns]
     return _interleave(buckets, bits)
 
 

@@ -253,3 +253,8 @@ SELECT d.version, d.ingest_date, 'MERGE' AS operation,
        CAST(coalesce(s.added, 0) AS BIGINT) AS rows_added, CAST(coalesce(s.changed, 0) AS BIGINT) AS rows_changed,
        CAST(0 AS BIGINT) AS rows_removed
 FROM d LEFT JOIN stats s USING (ingest_date)"""
+
+CATEGORY_REVENUE_SQL = f"""WITH {SILVER_CTES}
+SELECT p.category, CAST(sum(l.quantity * l.item_price) AS DECIMAL(38,2)) AS revenue, count(*) AS lines
+FROM order_lines l JOIN silver_products p USING (product_id)
+WHERE p.category IS NOT NULL GROUP BY 1"""

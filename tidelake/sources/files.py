@@ -79,12 +79,14 @@ def copy_csv(df: DataFrame, dst: str) -> None:
     """Write delimited text: header, comma, backslash escape, every value quoted."""
     (df.write.mode("overwrite")
        .option("header", True).option("quoteAll", True).option("escape", "\\")
-       .option("emptyValue", "").csv(dst))
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .csv(dst))
 
 
 def read_bronze_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read text written by ``copy_csv`` back with every column as a string."""
-    return (spark.read.option("header", True).option("escape", "\\")
+    return (spark.read.option("header", True).option("escape", "\\").option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("inferSchema", False).csv(path))
 
 
