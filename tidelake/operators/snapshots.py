@@ -4,7 +4,7 @@ Layout under a table folder:
 
 ``changes/version=N``  the rows version N added or replaced (append-only), with ``_deleted``
                        marking a key removed in that version;
-``log/version=N``      one row per version: version, operation, committed_at and a note.
+``log``                one row per version: version, operation, committed_at, a note and counts.
 
 The rows of version v are, per key, the change with the greatest version <= v, unless it is a
 deletion. Every earlier version therefore stays readable unchanged, writes only ever add a new
@@ -32,14 +32,13 @@ def _log(root: str) -> str:
 
 def write_changes(changes: DataFrame, root: str) -> None:
     """Append change rows carrying ``version`` and ``_deleted``; each version is its own folder."""
-    (changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (changes.repartition("version").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("version").parquet(_changes(root)))
 
 
 def write_log(log: DataFrame, root: str) -> None:
-    """Append log rows (version, operation, committed_at, note), one folder per version."""
-    (log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("version").parquet(_log(root)))
+    """Append log rows (version, operation, committed_at, note, counts); the log is small."""
+    log.coalesce(1).write.mode("append").parquet(_log(root))
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +54,7 @@ def read_as_of(spark: SparkSession, root: str, keys: Sequence[str], version: int
     """The full rows of ``version``: per key the newest change at or before it, deletions dropped."""
     changes = spark.read.parquet(_changes(root)).where(F.col("version") <= version)
     live = latest_per_key(changes, keys, [F.col("version").desc()])
-    return live.where(~F.col("_deleted")).drop("version", "_deleted")
+    return live.where(~F.col("_deleted")).drop("version", "_deleted", "_added")
 
 
 def build_history(batches: DataFrame, keys: Sequence[str], version_col: str, batch_col: str,
@@ -84,8 +83,8 @@ def build_history(batches: DataFrame, keys: Sequence[str], version_col: str, bat
                .join(F.broadcast(versions), batch_col))
     changes = flagged.select(*columns, "version", F.lit(False).alias("_deleted"),
                              F.col("_first").alias("_added"))
-    write_changes(changes.drop("_added"), root)
-    stats = (changes.groupBy("version")
+    write_changes(changes, root)
+    stats = (spark.read.parquet(_changes(root)).groupBy("version")
              .agg(F.count_if("_added").alias("rows_added"), F.count_if(~F.col("_added")).alias("rows_changed")))
     report = (versions.join(stats, "version", "left")
               .select("version", batch_col, F.lit(operation).alias("operation"),
@@ -117,6 +116,7 @@ def restore(spark: SparkSession, root: str, keys: Sequence[str], version: int, c
     removed = cur.join(old.select(*keys), list(keys), "left_anti")
     changes = (changed.withColumn("_deleted", F.lit(False))
                .unionByName(removed.select(*cols).withColumn("_deleted", F.lit(True)))
+               .withColumn("_added", F.lit(False))
                .withColumn("version", F.lit(new)))
     write_changes(changes, root)
     count = old.count()
