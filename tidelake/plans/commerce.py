@@ -347,9 +347,10 @@ def gold_star_tests_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_products_per_category_query(spark: SparkSession, root: str) -> DataFrame:
+    # The product dimension has exactly the silver product rows (its cost lookup is a left join
+    # on a unique key), and only name and category are needed here, so silver products suffice.
     s = silver_tables(spark, root)
-    return top_products_per_category(fact_sales(s["items"], s["orders"]),
-                                     dim_product(s["products"], s["supplier_prices"]))
+    return top_products_per_category(fact_sales(s["items"], s["orders"]), s["products"])
 
 
 def monthly_running_revenue_query(spark: SparkSession, root: str) -> DataFrame:
