@@ -118,3 +118,25 @@ def test_hierarchy_and_cycles(spark):
     loop = spark.createDataFrame([(1, 3), (2, 1), (3, 2)], "e long, m long")
     with pytest.raises(HierarchyCycleError):
         closure(loop, "e", "m")
+
+
+def test_filters_and_split(spark):
+    from tidelake.operators.filters import drop_null_keys, filter_period, split_quarantine
+    df = spark.createDataFrame([(1, dt.date(2026, 1, 1), 5), (2, dt.date(2026, 12, 31), None),
+                                (None, dt.date(2027, 1, 1), 1)], "k int, d date, v int")
+    assert filter_period(df, "d", "2026-01-01", "2027-01-01").count() == 2
+    assert drop_null_keys(df, ["k"]).count() == 2
+    ok, bad = split_quarantine(df, F.col("v") > 3, "too_big")
+    assert ok.count() == 2 and bad.count() == 1 and bad.first()["quarantine_reason"] == "too_big"
+
+
+def test_month_layout_prunes(spark, small_root):
+    from tidelake.operators.layout import month_starts, partition_by_range, read_range
+    from tidelake.session import run_folder
+    bounds = month_starts("2025-07-01", 13)
+    dst = run_folder(spark, "test-layout")
+    partition_by_range(spark.read.parquet(f"{small_root}/shop_orders.parquet"), "order_date", bounds, dst)
+    month = read_range(spark, dst, "order_date", bounds, "2025-09-01", "2025-10-01")
+    plan = month._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "range_id" in plan
+    assert month.select("range_id").distinct().collect()[0][0] == 3

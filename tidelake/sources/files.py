@@ -64,6 +64,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) ->
     return df.sparkSession.read.parquet(path)
 
 
+def read_ingest_batch(spark: SparkSession, root: str, table: str, run_date: str,
+                      partition: str = "run_date") -> DataFrame:
+    """The one dated folder of a run; the partition filter prunes every other folder."""
+    return (spark.read.option("basePath", f"{root}/{table}").parquet(f"{root}/{table}")
+            .where(F.col(partition) == F.lit(run_date).cast("date")))
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Replace a table's rows and schema in one overwrite; read it back from storage."""
     return write_parquet(df, path)
