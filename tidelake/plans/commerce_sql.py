@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the commerce reports, over the landed tables as views.
+"""Cross-check SQL (DuckDB dialect) for the commerce reports, over the landed tables as views.
 
 Each constant states, in plain SQL, what the matching function in ``commerce`` returns; the tests
 run both and compare. Silver rules are shared CTE fragments, with the same tie-breaks.

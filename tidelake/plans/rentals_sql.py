@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the rental jobs, over the raw tables as views.
+"""Cross-check SQL (DuckDB dialect) for the rental jobs, over the raw tables as views.
 
 The parse rules are written out once as SQL fragments and shared by the constants below, which
 the tests compare with the Spark jobs in ``rentals``.

@@ -54,6 +54,8 @@ def build_session(app: str = "tidelake", master: str | None = None,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+        .config("spark.sql.files.maxPartitionBytes", "256m")
         .config("spark.ui.enabled", "false")
     )
     if shuffle_partitions:
