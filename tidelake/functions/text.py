@@ -75,10 +75,12 @@ def parse_timestamp_ntz(c: Column | str) -> Column:
     """Parse trimmed 'yyyy-MM-dd HH:mm:ss' text to a timestamp without time zone.
 
     Blank, NULL, malformed and impossible values (month 13, hour 25, 30 February) are NULL.
-    The result does not depend on the session time zone.
+    One pattern test checks the shape; the fields are then fixed-position substrings, and
+    ``try_make_timestamp_ntz`` rejects impossible dates. The result does not depend on the
+    session time zone.
     """
     text = F.trim(col_of(c))
-    parts = [F.regexp_extract(text, TIMESTAMP_TEXT, i).cast("int") for i in range(1, 7)]
+    parts = [F.substring(text, pos, n).cast("int") for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     return F.when(text.rlike(TIMESTAMP_TEXT), F.try_make_timestamp_ntz(*parts))
 
 
@@ -89,8 +91,10 @@ def is_blank(c: Column | str) -> Column:
 
 
 def date_key(c: Column | str) -> Column:
-    """yyyyMMdd integer key of a date or timestamp; NULL stays NULL."""
-    return F.date_format(col_of(c), "yyyyMMdd").cast("int")
+    """yyyyMMdd integer key of a date or timestamp without time zone; NULL stays NULL.
+    Built from the calendar fields, so no time-zone conversion is involved."""
+    v = col_of(c)
+    return (F.year(v) * 10000 + F.month(v) * 100 + F.dayofmonth(v)).cast("int")
 
 
 def month_label(c: Column | str) -> Column:
