@@ -42,9 +42,12 @@ def subtree(nodes: DataFrame, id_col: str, parent_col: str, name_col: str, root_
                .select(F.col("_child").alias("_id"), F.col("_name").alias("node_name"),
                        F.lit(level).alias("depth"), F.concat_ws(sep, "path", "_name").alias("path")))
         nxt = _cut(nxt, level)
-        if nxt.isEmpty():
+        # one job per level: new nodes, and how many of them were already visited
+        seen = result.select("_id").withColumn("_seen", F.lit(1))
+        found, revisits = nxt.join(seen, "_id", "left").agg(F.count(F.lit(1)), F.count("_seen")).first()
+        if found == 0:
             break
-        if level > max_depth or not nxt.join(result, "_id", "left_semi").isEmpty():
+        if level > max_depth or revisits:
             raise HierarchyCycleError(f"cycle or depth above {max_depth} under {root_name!r}")
         result = _cut(result.unionByName(nxt), level)
         frontier = nxt
@@ -70,9 +73,11 @@ def closure(nodes: DataFrame, id_col: str, parent_col: str, max_depth: int = 100
         nxt = (frontier.join(parents, "_a")
                .select(F.col("_up").alias("_a"), "employee_id", F.lit(level).alias("levels")))
         nxt = _cut(nxt, level)
-        if nxt.isEmpty():
+        # one job per level: new pairs, and pairs that came back to their own member
+        found, loops = nxt.agg(F.count(F.lit(1)), F.count_if(F.col("_a") == F.col("employee_id"))).first()
+        if found == 0:
             break
-        if level > max_depth or not nxt.where(F.col("_a") == F.col("employee_id")).isEmpty():
+        if level > max_depth or loops:
             raise HierarchyCycleError(f"cycle or depth above {max_depth} in the reporting tree")
         result = _cut(result.unionByName(nxt), level)
         frontier = nxt
