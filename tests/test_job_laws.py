@@ -45,11 +45,11 @@ def test_stream_upsert_matches_merge_and_survives_restart(spark, small_root):
     landing = streams.land_batches(read_table(spark, small_root, "shop_orders"), f"{wh}/landing")
     args = (["order_id"], "updated_at", "ingest_date", commerce.ORDER_TIEBREAK)
     streams.stream_upsert(spark, landing, f"{wh}/state", f"{wh}/ckpt", *args, files_per_trigger=40)
-    first = streams.current_state(spark, f"{wh}/state").select(*commerce.ORDER_COLUMNS)
+    first = streams.read_state(spark, f"{wh}/state", *args).select(*commerce.ORDER_COLUMNS)
     assert_same(first, small_root, commerce_sql.SILVER_ORDERS_SQL)
     # a restart on the same checkpoint finds nothing new and leaves the table as it was
     streams.stream_upsert(spark, landing, f"{wh}/state", f"{wh}/ckpt", *args, files_per_trigger=40)
-    again = streams.current_state(spark, f"{wh}/state").select(*commerce.ORDER_COLUMNS)
+    again = streams.read_state(spark, f"{wh}/state", *args).select(*commerce.ORDER_COLUMNS)
     assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
 
 
@@ -66,3 +66,15 @@ def test_approx_buyers_within_error(spark, small_root):
     assert approx.keys() == exact.keys()
     for city, n in exact.items():
         assert abs(approx[city] - n) <= (0.05 if n >= 1000 else 0.10) * n
+
+
+def test_sketch_buyers_within_error(spark, small_root):
+    orders = commerce.silver_orders(read_table(spark, small_root, "shop_orders"))
+    customers = commerce.silver_customers(read_table(spark, small_root, "shop_customers"))
+    exact = {r["city"]: (r["orders"], r["buyers"]) for r in commerce.approx_buyers_by_city(orders, customers).collect()}
+    approx = {r["city"]: (r["orders"], r["buyers"])
+              for r in commerce.approx_buyers_by_city(orders, customers, sketch=True).collect()}
+    assert exact.keys() == approx.keys()
+    for city, (n_orders, n_buyers) in exact.items():
+        assert approx[city][0] == n_orders
+        assert abs(approx[city][1] - n_buyers) <= 0.10 * n_buyers

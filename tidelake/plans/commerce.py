@@ -186,8 +186,10 @@ def customer_spend_quartiles(spend: DataFrame, tiles: int = 4) -> DataFrame:
 
 
 def customers_without_orders(customers: DataFrame, landed_orders: DataFrame) -> DataFrame:
-    """Customers whose id appears on no landed order row at all."""
-    return (customers.join(landed_orders.select("customer_id"), "customer_id", "left_anti")
+    """Customers whose id appears on no landed order row at all. Order customer ids are made
+    distinct first (combined map-side), so the anti-join shuffles one row per buyer."""
+    buyers = landed_orders.select("customer_id").distinct()
+    return (customers.join(buyers, "customer_id", "left_anti")
             .select("customer_id", "customer_name", "signup_date"))
 
 
@@ -231,11 +233,23 @@ def order_pricing(orders: DataFrame, discount_pct: float = 10, tax_pct: float =
         loyalty_points(a).alias("points"))
 
 
-def approx_buyers_by_city(orders: DataFrame, customers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Orders (exact) and distinct buyers (HyperLogLog++ sketch, mergeable across tasks) per city."""
-    joined = orders.select("customer_id").join(customers.select("customer_id", "city"), "customer_id")
-    return joined.groupBy("city").agg(F.count(F.lit(1)).alias("orders"),
-                                      F.approx_count_distinct("customer_id", rsd).alias("buyers"))
+def approx_buyers_by_city(orders: DataFrame, customers: DataFrame, rsd: float = 0.01,
+                          sketch: bool = False) -> DataFrame:
+    """Orders and distinct buyers per customer city.
+
+    Orders are first counted per customer (combined map-side), so the join to customers carries
+    one row per buyer and the distinct count per city is exact at no extra cost. With
+    ``sketch=True`` the orders join customers row by row and buyers come from a HyperLogLog++
+    sketch (relative error ``rsd``), merged across tasks.
+    """
+    c = customers.select("customer_id", "city")
+    if sketch:
+        joined = orders.select("customer_id").join(c, "customer_id")
+        return joined.groupBy("city").agg(F.count(F.lit(1)).alias("orders"),
+                                          F.approx_count_distinct("customer_id", rsd).alias("buyers"))
+    per_buyer = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (per_buyer.join(c, "customer_id").groupBy("city")
+            .agg(F.sum("_n").cast("bigint").alias("orders"), F.count(F.lit(1)).alias("buyers")))
 
 
 def payments_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:

@@ -258,3 +258,7 @@ CATEGORY_REVENUE_SQL = f"""WITH {SILVER_CTES}
 SELECT p.category, CAST(sum(l.quantity * l.item_price) AS DECIMAL(38,2)) AS revenue, count(*) AS lines
 FROM order_lines l JOIN silver_products p USING (product_id)
 WHERE p.category IS NOT NULL GROUP BY 1"""
+
+APPROX_BUYERS_BY_CITY_SQL = f"""WITH {SILVER_CTES}
+SELECT c.city, count(*) AS orders, count(DISTINCT o.customer_id) AS buyers
+FROM silver_orders o JOIN silver_customers c USING (customer_id) GROUP BY 1"""

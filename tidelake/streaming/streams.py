@@ -4,10 +4,11 @@ Landed batches arrive as files in a folder partitioned by ``ingest_date``. Strea
 ``availableNow`` (process everything present, then stop) and keep their progress in a checkpoint
 folder, so a restart resumes where the last committed micro-batch ended.
 
-* ``stream_upsert`` merges each micro-batch into a silver table inside ``foreachBatch``. Every
-  micro-batch writes a new state folder named by its batch id and then moves a pointer, and the
-  merge is idempotent and order-independent (newest version wins, earliest batch on ties, a fixed
-  tie-break after that), so a replayed micro-batch or out-of-order files give the same table.
+* ``stream_upsert`` merges micro-batches into a silver table inside ``foreachBatch``: each
+  micro-batch writes only its own newest rows per key, in a folder named by its batch id, and
+  reads fold those folders. The merge is idempotent and order-independent (newest version wins,
+  earliest batch on ties, a fixed tie-break after that), so a replayed micro-batch or
+  out-of-order files give the same table.
 * ``stream_revenue`` keeps one running aggregate row per category in Spark's state store and
   rewrites the small result table in full on each micro-batch.
 """
@@ -31,35 +32,39 @@ def land_batches(df: DataFrame, landing: str, batch_col: str = "ingest_date") ->
     return landing
 
 
-def _pointer(state_root: str) -> str:
-    return f"{state_root}/_current"
+def _order(version: str, batch_col: str, tiebreak: Sequence[str]) -> list:
+    return [F.col(version).desc_nulls_last(), F.col(batch_col).asc()] + [F.col(x).asc_nulls_last() for x in tiebreak]
 
 
-def current_state(spark: SparkSession, state_root: str) -> DataFrame | None:
+def read_state(spark: SparkSession, state_root: str, keys: Sequence[str], version: str, batch_col: str,
+               tiebreak: Sequence[str]) -> DataFrame | None:
+    """The merged table: per key, the newest row over every committed micro-batch's changes."""
     try:
-        path = spark.read.parquet(_pointer(state_root)).first()["path"]
+        changes = spark.read.parquet(f"{state_root}/changes")
     except Exception:  # nothing committed yet
         return None
-    return spark.read.parquet(path)
+    return latest_per_key(changes, keys, _order(version, batch_col, tiebreak)).drop("batch_id")
 
 
 def stream_upsert(spark: SparkSession, landing: str, state_root: str, checkpoint: str, keys: Sequence[str],
                   version: str, batch_col: str, tiebreak: Sequence[str], files_per_trigger: int = 50) -> None:
-    """Merge every landed file into ``state_root`` until the folder is drained, then stop."""
+    """Merge every landed file into ``state_root`` until the folder is drained, then stop.
+
+    Each micro-batch keeps its newest row per key and writes them, and only them, under
+    ``changes/batch_id=N``: its cost is the size of the batch, not of the table. A replayed
+    micro-batch rewrites its own folder with the same rows. Because the merge rule is
+    associative and commutative (newest version first, then earliest batch, then a fixed
+    tie-break), folding all change folders at read time gives the table that applying the
+    batches in order would give.
+    """
     schema = spark.read.parquet(landing).schema
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(landing))
-    order = [F.col(version).desc_nulls_last(), F.col(batch_col).asc()] + [F.col(x).asc_nulls_last() for x in tiebreak]
+    order = _order(version, batch_col, tiebreak)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        rows = batch.where(F.col(keys[0]).isNotNull())
-        current = current_state(s, state_root)
-        staged = rows if current is None else current.unionByName(rows.select(*current.columns))
-        nxt = latest_per_key(staged, keys, order)
-        path = f"{state_root}/batch={batch_id}"
-        nxt.write.mode("overwrite").parquet(path)
-        s.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").parquet(_pointer(state_root))
+        newest = latest_per_key(batch.where(F.col(keys[0]).isNotNull()), keys, order)
+        newest.write.mode("overwrite").parquet(f"{state_root}/changes/batch_id={batch_id}")
 
     (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
@@ -69,9 +74,9 @@ def orders_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream landed order batches into silver orders; the final table equals the batch merge."""
     wh = run_folder(spark, "stream-orders")
     landing = land_batches(read_table(spark, root, "shop_orders"), f"{wh}/landing/shop_orders")
-    stream_upsert(spark, landing, f"{wh}/silver/orders", f"{wh}/checkpoints/orders", ["order_id"],
-                  "updated_at", "ingest_date", c.ORDER_TIEBREAK)
-    return current_state(spark, f"{wh}/silver/orders").select(*c.ORDER_COLUMNS)
+    args = (["order_id"], "updated_at", "ingest_date", c.ORDER_TIEBREAK)
+    stream_upsert(spark, landing, f"{wh}/silver/orders", f"{wh}/checkpoints/orders", *args)
+    return read_state(spark, f"{wh}/silver/orders", *args).select(*c.ORDER_COLUMNS)
 
 
 def stream_revenue(spark: SparkSession, landing: str, products: DataFrame, out: str, checkpoint: str,
