@@ -140,3 +140,17 @@ def test_month_layout_prunes(spark, small_root):
     plan = month._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "range_id" in plan
     assert month.select("range_id").distinct().collect()[0][0] == 3
+
+
+def test_named_tables_and_star(spark):
+    from tidelake.operators.joins import enrich_star
+    from tidelake.sources.files import ensure_named_table, replace_named_table
+    fact = spark.createDataFrame([(1, 10, 20)], "id int, hotel_id int, customer_id int")
+    hotels = spark.createDataFrame([(10, "Pune")], "hotel_id int, city string")
+    customers = spark.createDataFrame([(20, "Goa")], "customer_id int, city string")
+    row = enrich_star(fact, [(hotels, ["hotel_id"], {"city": "hotel_city"}),
+                             (customers, ["customer_id"], {"city": "customer_city"})]).first()
+    assert (row.hotel_city, row.customer_city) == ("Pune", "Goa")
+    out = replace_named_table(fact, "tidelake_test_fact")
+    assert out.count() == 1
+    assert ensure_named_table(spark, "tidelake_test_fact", fact.schema).count() == 1

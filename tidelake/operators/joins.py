@@ -36,6 +36,15 @@ def enrich_left(fact: DataFrame, dim: DataFrame, on: Sequence[str],
     return fact.join(_project(dim, on, columns), list(on), "left")
 
 
+def enrich_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[str], Mapping[str, str]]]) -> DataFrame:
+    """Join several dimensions to a fact; each (dim, keys, renames) keeps clashing attributes
+    apart, for example booking city, hotel city and customer city."""
+    out = fact
+    for dim, on, columns in dims:
+        out = enrich_inner(out, dim, on, columns)
+    return out
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only when the dimension's row count is within the bound."""
     n = dim.limit(max_rows + 1).count()

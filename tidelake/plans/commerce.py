@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.measures import delivery_fee, loyalty_points, member_price, taxed_price
 from tidelake.functions.text import month_label, title_words, trim_ws
+from tidelake.operators.aggregates import numeric_profile
 from tidelake.operators.merges import newest_per_key, upsert_changed
 from tidelake.operators.windows import (equal_tiles, latest_per_key, period_change, running_total,
                                         top_k, top_n_with_ties)
@@ -304,23 +305,6 @@ def batch_inventory(batches: dict[str, DataFrame], date_col: str = "ingest_date"
             .withColumn("missing", F.col("rows") == 0))
 
 
-def numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Count, mean, sample deviation, min and max of each column, as doubles, in one pass."""
-    aggs = []
-    for c in columns:
-        v = F.col(c).cast("double")
-        aggs += [F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
-                 F.stddev_samp(v).alias(f"{c}__stddev"), F.min(v).alias(f"{c}__min"),
-                 F.max(v).alias(f"{c}__max")]
-    wide = df.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__count").alias("count"),
-                 F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__stddev").alias("stddev"),
-                 F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max"))
-        for c in columns]))
-    return wide.select(stacked.alias("s")).select("s.*")
-
-
 # ---------------------------------------------------------------- queries over a source root
 
 

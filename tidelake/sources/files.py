@@ -76,6 +76,18 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return write_parquet(df, path)
 
 
+def replace_named_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace a catalog table's rows and schema (stored as Parquet) and read it back by name."""
+    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def ensure_named_table(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+    """Create an empty catalog table when missing; an existing one is left as it is."""
+    spark.createDataFrame([], schema).write.mode("ignore").format("parquet").saveAsTable(name)
+    return spark.table(name)
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Create an empty table with a schema when missing; leave an existing one alone."""
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
