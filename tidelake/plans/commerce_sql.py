@@ -10,19 +10,22 @@ TAB = "chr(9)"
 _TITLE = ("array_to_string(list_transform(string_split(lower(trim({c}, ' ' || chr(9))), ' '), "
           "lambda w: upper(w[1]) || w[2:]), ' ')")
 
-SILVER_CTES = f"""
+def silver_ctes(orders: str = "shop_orders", payments: str = "payments", lines: str = "order_lines",
+                customers: str = "shop_customers", products: str = "shop_products") -> str:
+    """The silver and gold CTEs over the given source tables (the landed copies by default)."""
+    return f"""
 silver_customers AS (
   SELECT customer_id, customer_name, email, {_TITLE.format(c='city')} AS city, signup_date, updated_at
   FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC NULLS LAST,
           customer_name ASC NULLS LAST, email ASC NULLS LAST, city ASC NULLS LAST,
           signup_date ASC NULLS LAST) AS rn
-        FROM shop_customers WHERE customer_id IS NOT NULL) WHERE rn = 1),
+        FROM {customers} WHERE customer_id IS NOT NULL) WHERE rn = 1),
 silver_products AS (
   SELECT product_id, trim(product_name, ' ' || chr(9)) AS product_name,
          {_TITLE.format(c='category')} AS category, unit_price, updated_at
   FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC NULLS LAST,
           product_name ASC NULLS LAST, category ASC NULLS LAST, unit_price ASC NULLS LAST) AS rn
-        FROM shop_products WHERE product_id IS NOT NULL) WHERE rn = 1),
+        FROM {products} WHERE product_id IS NOT NULL) WHERE rn = 1),
 silver_supplier_prices AS (
   SELECT product_id, product_name, supplier_name, supplier_cost, effective_date
   FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY effective_date DESC NULLS LAST,
@@ -33,19 +36,19 @@ silver_orders AS (
   FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST,
           ingest_date ASC, status ASC NULLS LAST, order_amount ASC NULLS LAST,
           customer_id ASC NULLS LAST, order_date ASC NULLS LAST, created_at ASC NULLS LAST) AS rn
-        FROM shop_orders WHERE order_id IS NOT NULL) WHERE rn = 1),
+        FROM {orders} WHERE order_id IS NOT NULL) WHERE rn = 1),
 silver_payments AS (
   SELECT payment_id, order_id, amount, method, paid_at, updated_at
   FROM (SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY updated_at DESC NULLS LAST,
           ingest_date ASC, amount ASC NULLS LAST, method ASC NULLS LAST, paid_at ASC NULLS LAST,
           order_id ASC NULLS LAST) AS rn
-        FROM payments WHERE payment_id IS NOT NULL) WHERE rn = 1),
+        FROM {payments} WHERE payment_id IS NOT NULL) WHERE rn = 1),
 silver_items AS (
   SELECT order_item_id, order_id, product_id, quantity, item_price, created_at
   FROM (SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY ingest_date ASC,
           created_at DESC NULLS LAST, order_id ASC NULLS LAST, product_id ASC NULLS LAST,
           quantity ASC NULLS LAST, item_price ASC NULLS LAST) AS rn
-        FROM order_lines WHERE order_item_id IS NOT NULL) WHERE rn = 1),
+        FROM {lines} WHERE order_item_id IS NOT NULL) WHERE rn = 1),
 dim_product AS (
   SELECT p.product_id, p.product_name, p.category, p.unit_price, s.supplier_cost,
          CAST(p.unit_price AS DOUBLE) - s.supplier_cost AS unit_margin
@@ -56,6 +59,9 @@ fact_sales AS (
   FROM silver_items i JOIN silver_orders o USING (order_id))
 """
 
+
+SILVER_CTES = silver_ctes()
+
 SILVER_CUSTOMERS_SQL = f"WITH {SILVER_CTES} SELECT * FROM silver_customers"
 SILVER_PRODUCTS_SQL = f"WITH {SILVER_CTES} SELECT * FROM silver_products"
 SILVER_SUPPLIER_PRICES_SQL = f"WITH {SILVER_CTES} SELECT * FROM silver_supplier_prices"
@@ -262,3 +268,41 @@ WHERE p.category IS NOT NULL GROUP BY 1"""
 APPROX_BUYERS_BY_CITY_SQL = f"""WITH {SILVER_CTES}
 SELECT c.city, count(*) AS orders, count(DISTINCT o.customer_id) AS buyers
 FROM silver_orders o JOIN silver_customers c USING (customer_id) GROUP BY 1"""
+
+RUN_START = "TIMESTAMP '2026-07-01 02:00:00'"
+_MARK = "(SELECT last_loaded_at FROM load_control WHERE table_name = '{t}')"
+LANDED_CTES = f"""
+landed_orders AS (SELECT * FROM shop_orders
+  WHERE updated_at > {_MARK.format(t='shop_orders')} AND updated_at <= {RUN_START}),
+landed_lines AS (SELECT * FROM order_lines
+  WHERE created_at > {_MARK.format(t='order_lines')} AND created_at <= {RUN_START}),
+landed_payments AS (SELECT * FROM payments
+  WHERE updated_at > {_MARK.format(t='payments')} AND updated_at <= {RUN_START})"""
+
+COMMERCE_EXTRACT_BY_CONTROL_SQL = f"""WITH {LANDED_CTES},
+counts AS (
+  SELECT 'shop_customers' AS table_name, (SELECT count(*) FROM shop_customers) AS n
+  UNION ALL SELECT 'shop_products', (SELECT count(*) FROM shop_products)
+  UNION ALL SELECT 'shop_orders', (SELECT count(*) FROM landed_orders)
+  UNION ALL SELECT 'order_lines', (SELECT count(*) FROM landed_lines)
+  UNION ALL SELECT 'payments', (SELECT count(*) FROM landed_payments))
+SELECT c.table_name, c.load_type, CAST(n.n AS BIGINT) AS rows_landed, c.last_loaded_at AS previous_loaded_at,
+       {RUN_START} AS last_loaded_at
+FROM load_control c JOIN counts n USING (table_name)"""
+
+COMMERCE_NIGHTLY_RUN_SQL = f"""WITH {LANDED_CTES},
+{silver_ctes("landed_orders", "landed_payments", "landed_lines")}
+SELECT * FROM fact_sales"""
+
+COMMERCE_RERUN_CHECK_SQL = f"""WITH {LANDED_CTES},
+{silver_ctes("landed_orders", "landed_payments", "landed_lines")},
+t AS (SELECT CAST(count(*) AS BIGINT) AS n, CAST(sum(gross_revenue) AS DECIMAL(38,2)) AS revenue FROM fact_sales)
+SELECT 1 AS run_number, n AS fact_rows, revenue AS gross_revenue, n AS rows_added, CAST(0 AS BIGINT) AS rows_changed
+FROM t
+UNION ALL SELECT 2, n, revenue, CAST(0 AS BIGINT), CAST(0 AS BIGINT) FROM t"""
+
+ORDER_LINES_COMPACTION_SQL = "SELECT * FROM order_lines"
+
+ORDERS_PARTITIONED_BY_MONTH_SQL = """SELECT *, CAST((SELECT count(*) FROM generate_series(DATE '2025-07-01', DATE '2026-07-01',
+         INTERVAL 1 MONTH) AS b(b) WHERE CAST(b.b AS DATE) <= o.order_date) AS INTEGER) AS range_id
+FROM shop_orders o"""

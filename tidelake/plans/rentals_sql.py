@@ -172,3 +172,57 @@ SELECT 'billing.rental_id', count(*),
          (SELECT 1 FROM fact f WHERE f.rental_id = b.rental_id)),
        count(*) FILTER (WHERE b.rental_id IS NULL)
 FROM billing_fact b"""
+
+# Whole rupees, half-up, from an exact ratio: floor((2 * cents + 100 * n) / (200 * n)) for n > 0.
+REVENUE_PER_RENTAL_BY_DEPOT_SQL = f"""WITH {RENTAL_CTES},
+j AS (SELECT d.depot_name, b.rental_id, b.amount_inr FROM billing_fact b JOIN fact f USING (rental_id)
+      JOIN depots_silver d ON d.depot_code = f.depot_code),
+per AS (SELECT depot_name, count(*) AS bills, sum(amount_inr) AS revenue, count(DISTINCT rental_id) AS n
+        FROM j GROUP BY 1)
+SELECT depot_name, bills, CAST(round(revenue, 0) AS DECIMAL(28,0)) AS revenue,
+       CAST(floor((2 * CAST(revenue * 100 AS HUGEINT) + 100 * n) / (200 * n)) AS DECIMAL(28,0)) AS revenue_per_rental
+FROM per"""
+
+RENTAL_RULE_VIOLATIONS_SQL = f"""WITH {RENTAL_CTES}
+UNPIVOT (SELECT
+    count(*) FILTER (WHERE is_returned = 1 AND rental_duration_days IS NULL) AS returned_without_duration,
+    count(*) FILTER (WHERE is_returned = 0 AND rental_duration_days IS NOT NULL) AS open_with_duration,
+    count(*) FILTER (WHERE rental_duration_days < 0) AS negative_duration,
+    count(*) FILTER (WHERE asset_days_in_window < 0 OR asset_days_in_window > 30) AS window_days_out_of_range,
+    count(*) FILTER (WHERE (checkin_date_key IS NULL) <> (checkin_ts IS NULL)) AS checkin_key_mismatch,
+    count(*) FILTER (WHERE checkout_ts IS NULL) AS missing_checkout,
+    count(*) FILTER (WHERE rental_type IS NULL) AS unmapped_rental_type
+  FROM fact)
+ON COLUMNS(*) INTO NAME rule VALUE violations"""
+
+_NB = "({c} IS NOT NULL AND trim({c}) <> '')"
+RENTAL_PARSE_FAILURES_SQL = f"""
+SELECT 'rental_customers' AS table_name, 'registered_on' AS column_name,
+       count(*) FILTER (WHERE {_NB.format(c='registered_on')}) AS non_blank,
+       count(*) FILTER (WHERE {_NB.format(c='registered_on')}
+         AND coalesce({_DMY.format(c='registered_on')}, {_YMD_SLASH.format(c='registered_on')}) IS NULL) AS failures,
+       count(*) FILTER (WHERE {_NB.format(c='registered_on')} AND {_DMY.format(c='registered_on')} IS NULL)
+         AS first_format_failures
+FROM rental_customers
+UNION ALL SELECT 'rental_customers', 'kyc_verified_on', count(*) FILTER (WHERE {_NB.format(c='kyc_verified_on')}),
+       count(*) FILTER (WHERE {_NB.format(c='kyc_verified_on')} AND {_ISO.format(c='kyc_verified_on')} IS NULL), NULL
+FROM rental_customers
+UNION ALL SELECT 'rental_log', 'checkout_ts', count(*) FILTER (WHERE {_NB.format(c='checkout_ts')}),
+       count(*) FILTER (WHERE {_NB.format(c='checkout_ts')} AND ({_TS.format(c='checkout_ts')}) IS NULL), NULL
+FROM rental_log
+UNION ALL SELECT 'rental_log', 'checkin_ts', count(*) FILTER (WHERE {_NB.format(c='checkin_ts')}),
+       count(*) FILTER (WHERE {_NB.format(c='checkin_ts')} AND ({_TS.format(c='checkin_ts')}) IS NULL), NULL
+FROM rental_log
+UNION ALL SELECT 'rental_bills', 'bill_date', count(*) FILTER (WHERE {_NB.format(c='bill_date')}),
+       count(*) FILTER (WHERE {_NB.format(c='bill_date')} AND {_ISO.format(c='bill_date')} IS NULL), NULL
+FROM rental_bills
+UNION ALL SELECT 'rental_bills', 'amount_inr', count(*) FILTER (WHERE {_NB.format(c='amount_inr')}),
+       count(*) FILTER (WHERE {_NB.format(c='amount_inr')} AND {_AMOUNT.format(c='amount_inr')} IS NULL), NULL
+FROM rental_bills"""
+
+RENTAL_BRONZE_LANDING_SQL = """
+SELECT 'rental_log' AS table_name, source_file, count(*) AS rows, count(DISTINCT rental_id) AS distinct_keys
+FROM rental_log GROUP BY 2
+UNION ALL SELECT 'rental_bills', source_file, count(*), count(DISTINCT bill_id) FROM rental_bills GROUP BY 2
+UNION ALL SELECT 'rental_customers', source_file, count(*), count(DISTINCT customer_id) FROM rental_customers GROUP BY 2
+UNION ALL SELECT 'depots', source_file, count(*), count(DISTINCT depot_code) FROM depots GROUP BY 2"""
