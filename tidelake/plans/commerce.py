@@ -413,3 +413,11 @@ def batch_inventory_query(spark: SparkSession, root: str) -> DataFrame:
 
 def order_lines_profile_query(spark: SparkSession, root: str) -> DataFrame:
     return numeric_profile(_t(spark, root, "order_lines"), ["quantity", "item_price"])
+
+
+def commerce_calendar_query(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar dimension over the span of silver order dates, one row per day, ends included."""
+    from tidelake.operators.dimensions import calendar_dimension
+
+    span = silver_orders(_t(spark, root, "shop_orders")).agg(F.min("order_date"), F.max("order_date")).first()
+    return calendar_dimension(spark, str(span[0]), str(span[1]))

@@ -306,3 +306,12 @@ ORDER_LINES_COMPACTION_SQL = "SELECT * FROM order_lines"
 ORDERS_PARTITIONED_BY_MONTH_SQL = """SELECT *, CAST((SELECT count(*) FROM generate_series(DATE '2025-07-01', DATE '2026-07-01',
          INTERVAL 1 MONTH) AS b(b) WHERE CAST(b.b AS DATE) <= o.order_date) AS INTEGER) AS range_id
 FROM shop_orders o"""
+
+COMMERCE_CALENDAR_SQL = f"""WITH {SILVER_CTES},
+span AS (SELECT min(order_date) AS lo, max(order_date) AS hi FROM silver_orders),
+d AS (SELECT CAST(g.d AS DATE) AS d FROM span, generate_series(span.lo, span.hi, INTERVAL 1 DAY) AS g(d))
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS full_date, CAST(year(d) AS INTEGER) AS year,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month, strftime(d, '%B') AS month_name,
+       CAST(day(d) AS INTEGER) AS day, strftime(d, '%A') AS day_name, CAST(weekofyear(d) AS INTEGER) AS iso_week,
+       dayofweek(d) IN (0, 6) AS is_weekend
+FROM d"""

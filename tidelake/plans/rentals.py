@@ -436,3 +436,13 @@ def billing_reconciliation_query(spark: SparkSession, root: str) -> DataFrame:
     bills = parsed_bills(_t(spark, root, "rental_bills"))
     matched, unmatched = split_bills(bills, _valid(spark, root))
     return billing_reconciliation(bills, matched, unmatched)
+
+
+def rental_unmatched_bills_query(spark: SparkSession, root: str) -> DataFrame:
+    """Bills without a valid rental (unknown or quarantined), with the reason, repeats kept."""
+    return _billing(spark, root)[1]
+
+
+def rental_depot_dimension_query(spark: SparkSession, root: str) -> DataFrame:
+    """Depot dimension: one row per trimmed depot code with name, zone and fleet size."""
+    return silver_depots(_t(spark, root, "depots"))

@@ -226,3 +226,6 @@ FROM rental_log GROUP BY 2
 UNION ALL SELECT 'rental_bills', source_file, count(*), count(DISTINCT bill_id) FROM rental_bills GROUP BY 2
 UNION ALL SELECT 'rental_customers', source_file, count(*), count(DISTINCT customer_id) FROM rental_customers GROUP BY 2
 UNION ALL SELECT 'depots', source_file, count(*), count(DISTINCT depot_code) FROM depots GROUP BY 2"""
+
+RENTAL_UNMATCHED_BILLS_SQL = f"WITH {RENTAL_CTES} SELECT * FROM unmatched"
+RENTAL_DEPOT_DIMENSION_SQL = f"WITH {RENTAL_CTES} SELECT * FROM depots_silver"
