@@ -2,14 +2,13 @@
 
 Layout under a table folder:
 
-``changes/version=N``  the rows version N added or replaced (append-only), with ``_deleted``
-                       marking a key removed in that version;
-``log``                one row per version: version, operation, committed_at, a note and counts.
+``changes``  the rows each version added or replaced, with ``version`` and ``_deleted`` (a key
+             removed in that version); files are range-partitioned and sorted by version, so
+             Parquet statistics let a read of version v skip files of later versions;
+``log``      one row per version: version, operation, committed_at, a note and counts.
 
 The rows of version v are, per key, the change with the greatest version <= v, unless it is a
-deletion. Every earlier version therefore stays readable unchanged, writes only ever add a new
-``version=N`` folder (a retried write replaces only that folder), and reading a version prunes
-the folders after it.
+deletion. Earlier versions stay readable unchanged: a new version only appends files.
 """
 
 from __future__ import annotations
@@ -30,10 +29,10 @@ def _log(root: str) -> str:
     return f"{root.rstrip('/')}/log"
 
 
-def write_changes(changes: DataFrame, root: str) -> None:
-    """Append change rows carrying ``version`` and ``_deleted``; each version is its own folder."""
-    (changes.repartition("version").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("version").parquet(_changes(root)))
+def write_changes(changes: DataFrame, root: str, append: bool = False, files: int = 16) -> None:
+    """Write change rows carrying ``version`` and ``_deleted``, clustered by version."""
+    (changes.repartitionByRange(files, "version").sortWithinPartitions("version")
+     .write.mode("append" if append else "overwrite").parquet(_changes(root)))
 
 
 def write_log(log: DataFrame, root: str) -> None:
@@ -118,7 +117,7 @@ def restore(spark: SparkSession, root: str, keys: Sequence[str], version: int, c
                .unionByName(removed.select(*cols).withColumn("_deleted", F.lit(True)))
                .withColumn("_added", F.lit(False))
                .withColumn("version", F.lit(new)))
-    write_changes(changes, root)
+    write_changes(changes, root, append=True, files=4)
     count = old.count()
     log = spark.createDataFrame(
         [(new, "RESTORE", committed_at, f"restored version {version}", count)],
