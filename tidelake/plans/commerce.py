@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidelake.functions.measures import delivery_fee, loyalty_points, member_price, taxed_price
 from tidelake.functions.text import month_label, title_words, trim_ws
 from tidelake.operators.aggregates import numeric_profile
+from tidelake.operators.incremental import high_watermark, rows_after
 from tidelake.operators.merges import newest_per_key, upsert_changed
 from tidelake.operators.windows import (equal_tiles, latest_per_key, period_change, running_total,
                                         top_k, top_n_with_ties)
@@ -280,17 +281,6 @@ def order_status_upsert_changed(landed: DataFrame) -> DataFrame:
     return upsert_changed(target, source, ["order_id"], tracked, carry=["updated_at"])
 
 
-def orders_high_watermark(landed: DataFrame) -> DataFrame:
-    return landed.agg(F.max("updated_at").alias("high_watermark"), F.count(F.lit(1)).alias("rows"))
-
-
-def rows_after(landed: DataFrame, column: str, watermark: str | None) -> DataFrame:
-    """Rows strictly newer than the mark (NULLs never pass). A NULL mark means every non-NULL row."""
-    if watermark is None:
-        return landed.where(F.col(column).isNotNull())
-    return landed.where(F.col(column) > F.lit(watermark).cast("timestamp_ntz"))
-
-
 def batch_inventory(batches: dict[str, DataFrame], date_col: str = "ingest_date") -> DataFrame:
     """Rows per table and batch date over the whole date span, with missing days flagged."""
     counts = None
@@ -398,7 +388,7 @@ def order_status_upsert_changed_query(spark: SparkSession, root: str) -> DataFra
 
 
 def orders_high_watermark_query(spark: SparkSession, root: str) -> DataFrame:
-    return orders_high_watermark(_t(spark, root, "shop_orders"))
+    return high_watermark(_t(spark, root, "shop_orders"), "updated_at")
 
 
 def orders_after_watermark_query(spark: SparkSession, root: str,

@@ -50,9 +50,6 @@ UNMATCHED_REASON = "rental_not_found"
 
 RENTAL_COLUMNS = ["rental_id", "customer_id", "depot_code", "asset_id", "checkout_ts", "checkin_ts",
                   "rental_type", "source_file"]
-FACT_COLUMNS = ["rental_id", "customer_id", "depot_code", "asset_id", "asset_type", "checkout_date_key",
-                "checkin_date_key", "checkout_ts", "checkin_ts", "rental_type", "rental_duration_days",
-                "is_returned", "asset_days_in_window"]
 
 
 def _latest_file(df: DataFrame, key: Column | str, tiebreak: list[str]) -> DataFrame:
@@ -163,11 +160,6 @@ def billing_fact(matched: DataFrame) -> DataFrame:
                           "payer_type")
 
 
-def calendar(lo: str, hi: str, spark: SparkSession) -> DataFrame:
-    from tidelake.operators.dimensions import calendar_dimension
-    return calendar_dimension(spark, lo, hi)
-
-
 # ---------------------------------------------------------------- reports
 
 
