@@ -151,6 +151,8 @@ def test_named_tables_and_star(spark):
     row = enrich_star(fact, [(hotels, ["hotel_id"], {"city": "hotel_city"}),
                              (customers, ["customer_id"], {"city": "customer_city"})]).first()
     assert (row.hotel_city, row.customer_city) == ("Pune", "Goa")
-    out = replace_named_table(fact, "tidelake_test_fact")
+    from tidelake.session import run_folder
+    out = replace_named_table(fact, "tidelake_test_fact", run_folder(spark, "named"))
+    assert replace_named_table(fact.union(fact), "tidelake_test_fact", run_folder(spark, "named")).count() == 2
     assert out.count() == 1
-    assert ensure_named_table(spark, "tidelake_test_fact", fact.schema).count() == 1
+    assert ensure_named_table(spark, "tidelake_test_fact", fact.schema).count() == 2

@@ -8,11 +8,14 @@ run, and the mark advances to the run start only after that table's write has su
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelake.sources.files import current_path, publish
+
 FIRST_MARK = "1900-01-01 00:00:00"
 
 
@@ -35,16 +38,19 @@ def window_rows(df: DataFrame, col: str, after: str, upto: str) -> DataFrame:
 
 
 def extract_by_control(spark: SparkSession, control: DataFrame, sources: Mapping[str, DataFrame],
-                       run_start: str, bronze_root: str) -> DataFrame:
-    """Land every table the control table names; return one summary row per control row.
-
-    Full tables are overwritten whole under ``<bronze>/<table>/full``. Incremental tables land
-    their watermark window under ``<bronze>/<table>/run_date=<run date>``, so earlier batches are
-    never touched and a retried run replaces only its own folder. The control table is a handful
-    of rows, so the loop over it runs on the driver; each table is one distributed write.
+                       run_start: str, bronze_root: str) -> tuple[DataFrame, dict[str, str]]:
+    """Land every table the control table names.
+
+    Returns one summary row per control row and the folder each table landed in. Full tables are
+    published whole as a new state of ``<bronze>/<table>/full``. Incremental tables land their
+    watermark window under ``<bronze>/<table>/run_date=<run date>/run_id=<id>``, so earlier
+    batches, and earlier runs of the same day, are never touched. The control table is a
+    handful of rows, so the loop over it runs on the driver; each table is one distributed write.
     """
     run_date = run_start[:10]
+    run_id = uuid.uuid4().hex[:12]
     summary = []
+    landed_at: dict[str, str] = {}
     for row in control.collect():  # control rows only: one per source table
         name, load_type = row["table_name"], row["load_type"]
         src = sources.get(name)
@@ -54,16 +60,19 @@ def extract_by_control(spark: SparkSession, control: DataFrame, sources: Mapping
             continue
         if load_type == "incremental":
             landed = window_rows(src, row["watermark_column"], str(prev), run_start)
-            path = f"{bronze_root}/{name}/run_date={run_date}"
+            path = f"{bronze_root}/{name}/run_date={run_date}/run_id={run_id}"
+            landed.write.mode("errorifexists").parquet(path)
+            n = spark.read.parquet(path).count()
         else:
-            landed = src
-            path = f"{bronze_root}/{name}/full"
-        landed.write.mode("overwrite").parquet(path)
-        n = spark.read.parquet(path).count()
+            out = publish(src, f"{bronze_root}/{name}/full")
+            path = current_path(spark, f"{bronze_root}/{name}/full")
+            n = out.count()
+        landed_at[name] = path
         summary.append((name, load_type, n, prev, dt.datetime.fromisoformat(run_start)))
-    return spark.createDataFrame(
+    out = spark.createDataFrame(
         summary, "table_name string, load_type string, rows_landed long, "
                  "previous_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz")
+    return out, landed_at
 
 
 def advance_watermark(control: DataFrame, loaded: DataFrame, run_start: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Physical layout jobs: compaction, Z-order clustering and range partitioning.
 
-Each rewrites a table into a new folder; rows are unchanged. These are ordinary Spark writes, so
+Each rewrites a table into a new folder (which must not exist yet); rows are unchanged. These are ordinary Spark writes, so
 a lost executor only re-runs its tasks, and the final commit of the output folder is atomic.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 def compact(df: DataFrame, dst: str, files: int) -> DataFrame:
     """Rewrite as at most ``files`` evenly sized files (a round-robin shuffle balances them)."""
-    df.repartition(files).write.mode("overwrite").parquet(dst)
+    df.repartition(files).write.mode("errorifexists").parquet(dst)
     return df.sparkSession.read.parquet(dst)
 
 
@@ -63,7 +63,7 @@ def cluster_by(df: DataFrame, dst: str, columns: Sequence[str], files: int = 8,
     column, so Parquet min/max statistics let filters on any of them skip files."""
     z = zorder_key(df, columns, bits)
     (df.withColumn("_z", z).repartitionByRange(files, "_z").sortWithinPartitions("_z", *columns)
-       .drop("_z").write.mode("overwrite").parquet(dst))
+       .drop("_z").write.mode("errorifexists").parquet(dst))
     return df.sparkSession.read.parquet(dst)
 
 
@@ -79,7 +79,7 @@ def range_id(col: Column | str, bounds: Sequence[str], dtype: str = "date") -> C
 def partition_by_range(df: DataFrame, col: str, bounds: Sequence[str], dst: str,
                        id_col: str = "range_id") -> DataFrame:
     """Write one folder per range of ``col``; returns the written table read back."""
-    df.withColumn(id_col, range_id(col, bounds)).write.mode("overwrite").partitionBy(id_col).parquet(dst)
+    df.withColumn(id_col, range_id(col, bounds)).write.mode("errorifexists").partitionBy(id_col).parquet(dst)
     return df.sparkSession.read.parquet(dst)
 
 

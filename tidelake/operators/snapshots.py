@@ -32,7 +32,7 @@ def _log(root: str) -> str:
 def write_changes(changes: DataFrame, root: str, append: bool = False, files: int = 16) -> None:
     """Write change rows carrying ``version`` and ``_deleted``, clustered by version."""
     (changes.repartitionByRange(files, "version").sortWithinPartitions("version")
-     .write.mode("append" if append else "overwrite").parquet(_changes(root)))
+     .write.mode("append" if append else "errorifexists").parquet(_changes(root)))
 
 
 def write_log(log: DataFrame, root: str) -> None:

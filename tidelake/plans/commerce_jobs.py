@@ -22,7 +22,7 @@ from tidelake.operators.snapshots import build_history, latest_version, read_as_
 from tidelake.operators.windows import latest_per_key
 from tidelake.plans import commerce as c
 from tidelake.session import run_folder
-from tidelake.sources.files import read_table, replace_table
+from tidelake.sources.files import publish, read_published, read_table, replace_table
 
 RUN_START = "2026-07-01 02:00:00"
 INCREMENTAL = {"shop_orders": "orders", "payments": "payments", "order_lines": "items"}
@@ -102,8 +102,8 @@ def merge_into_silver(spark: SparkSession, warehouse: str, name: str, batch: Dat
     The table is created (schema from the batch) when missing. Orders and payments replace a stored
     row only with a strictly newer ``updated_at``; order lines are insert-only. The batch may hold
     several ingest dates (a backlog); the merge rule is associative, so one pass equals applying
-    them date by date. The new state goes to a new folder and the pointer file names it, so a
-    failed run leaves the previous state intact.
+    them date by date. The new state is published as a new folder (``publish``), so a failed
+    run leaves the previous state intact and nothing is deleted.
     """
     if name == "items":
         keys, cols = ["order_item_id"], c.ITEM_COLUMNS
@@ -111,7 +111,7 @@ def merge_into_silver(spark: SparkSession, warehouse: str, name: str, batch: Dat
         keys, cols = ["order_id"], c.ORDER_COLUMNS
     else:
         keys, cols = ["payment_id"], c.PAYMENT_COLUMNS
-    current = _current_silver(spark, warehouse, name)
+    current = read_published(spark, f"{warehouse}/silver/{name}")
     if name == "items":
         rows = c.silver_order_items(batch)
         nxt = rows if current is None else insert_new(current, rows, keys)
@@ -124,28 +124,7 @@ def merge_into_silver(spark: SparkSession, warehouse: str, name: str, batch: Dat
         order = [F.col("updated_at").desc_nulls_last(), F.col("_side").asc(), F.col("ingest_date").asc()] + \
             [F.col(x).asc_nulls_last() for x in tiebreak]
         nxt = latest_per_key(staged.where(F.col(keys[0]).isNotNull()), keys, order).select(*cols)
-    version = uuid.uuid4().hex[:12]
-    path = f"{warehouse}/silver/{name}/state={version}"
-    nxt.write.mode("overwrite").parquet(path)
-    _write_pointer(spark, warehouse, name, path)
-    return spark.read.parquet(path)
-
-
-def _pointer(warehouse: str, name: str) -> str:
-    return f"{warehouse}/silver/{name}/_current"
-
-
-def _write_pointer(spark: SparkSession, warehouse: str, name: str, path: str) -> None:
-    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").parquet(
-        _pointer(warehouse, name))
-
-
-def _current_silver(spark: SparkSession, warehouse: str, name: str) -> DataFrame | None:
-    try:
-        path = spark.read.parquet(_pointer(warehouse, name)).first()["path"]
-    except Exception:  # no pointer yet: the table does not exist
-        return None
-    return spark.read.parquet(path)
+    return publish(nxt, f"{warehouse}/silver/{name}")
 
 
 def merge_history_query(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -183,26 +162,20 @@ def extract(spark: SparkSession, root: str, warehouse: str, run_start: str = RUN
             control: DataFrame | None = None) -> DataFrame:
     """Land bronze by the control table, then write the advanced control table; returns the summary."""
     ctl = control if control is not None else _current_control(spark, root, warehouse)
-    summary = extract_by_control(spark, ctl, source_tables(spark, root), run_start, f"{warehouse}/bronze")
-    advanced = advance_watermark(ctl, summary.where("load_type IS NOT NULL"), run_start)
-    replace_table(advanced, f"{warehouse}/control/state={uuid.uuid4().hex[:12]}")
-    _write_control_pointer(spark, warehouse, advanced)
+    summary, _ = extract_by_control(spark, ctl, source_tables(spark, root), run_start, f"{warehouse}/bronze")
+    publish(advance_watermark(ctl, summary.where("load_type IS NOT NULL"), run_start).coalesce(1),
+            f"{warehouse}/control")
     return summary
 
 
-def _write_control_pointer(spark: SparkSession, warehouse: str, control: DataFrame) -> None:
-    control.coalesce(1).write.mode("overwrite").parquet(f"{warehouse}/control/_current")
-
-
 def _current_control(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
     """The control table as of the last successful run (the source copy on a first run).
 
     It holds one row per source table, so it is held on the driver: later writes of the
     advanced table then never read the folder they replace.
     """
-    try:
-        stored = spark.read.parquet(f"{warehouse}/control/_current")
-    except Exception:  # first run of this warehouse: start from the source control table
+    stored = read_published(spark, f"{warehouse}/control")
+    if stored is None:  # first run of this warehouse: start from the source control table
         stored = _t(spark, root, "load_control")
     return spark.createDataFrame(stored.collect(), stored.schema)
 
@@ -221,19 +194,15 @@ def nightly_run(spark: SparkSession, root: str, warehouse: str, run_start: str =
     """
     started = dt.datetime.now(dt.UTC).replace(tzinfo=None)
     ctl = _current_control(spark, root, warehouse)
-    summary = extract_by_control(spark, ctl, source_tables(spark, root), run_start, f"{warehouse}/bronze")
+    summary, landed = extract_by_control(spark, ctl, source_tables(spark, root), run_start, f"{warehouse}/bronze")
     summary = summary.cache()
-    run_date = run_start[:10]
-    bronze = f"{warehouse}/bronze"
-    customers = refresh(c.silver_customers(spark.read.parquet(f"{bronze}/shop_customers/full")), warehouse,
-                        "customers")
-    products = refresh(c.silver_products(spark.read.parquet(f"{bronze}/shop_products/full")), warehouse,
-                       "products")
+    customers = refresh(c.silver_customers(spark.read.parquet(landed["shop_customers"])), warehouse, "customers")
+    products = refresh(c.silver_products(spark.read.parquet(landed["shop_products"])), warehouse, "products")
     suppliers = refresh(c.silver_supplier_prices(_t(spark, root, "supplier_prices")), warehouse, "supplier_prices")
     refresh(c.silver_marketing_spend(_t(spark, root, "marketing_spend")), warehouse, "marketing_spend")
     silver = {}
     for source, name in INCREMENTAL.items():
-        batch = spark.read.parquet(f"{bronze}/{source}/run_date={run_date}")
+        batch = spark.read.parquet(landed[source])
         silver[name] = merge_into_silver(spark, warehouse, name, batch)
     dim_c = replace_table(c.dim_customer(customers), f"{warehouse}/gold/dim_customer")
     dim_p = replace_table(c.dim_product(products, suppliers), f"{warehouse}/gold/dim_product")
@@ -248,9 +217,7 @@ def nightly_run(spark: SparkSession, root: str, warehouse: str, run_start: str =
         status = "failed"
         _append_audit(spark, warehouse, run_start, started, status, summary, tests)
         raise RuntimeError("star tests failed: " + ", ".join(t["test_name"] for t in hard if not t["passed"]))
-    advanced = advance_watermark(ctl, summary, run_start)
-    replace_table(advanced, f"{warehouse}/control/state={uuid.uuid4().hex[:12]}")
-    _write_control_pointer(spark, warehouse, advanced)
+    publish(advance_watermark(ctl, summary, run_start).coalesce(1), f"{warehouse}/control")
     _append_audit(spark, warehouse, run_start, started, status, summary, tests)
     return fact
 

@@ -6,6 +6,8 @@ filters and projections applied afterwards reach the scan (``PushedFilters``, ``
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,8 +57,8 @@ def add_lineage(df: DataFrame, run_ts: str, source_file: Column | str | None = N
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
-    """Overwrite a Parquet folder and return the table as later stages will scan it."""
-    writer = df.write.mode("overwrite")
+    """Write a new Parquet folder (it must not exist yet) and return it as later stages scan it."""
+    writer = df.write.mode("errorifexists")
     cols = list(partition_by)
     if cols:
         writer = writer.partitionBy(*cols)
@@ -66,20 +68,63 @@ def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) ->
 
 def read_ingest_batch(spark: SparkSession, root: str, table: str, run_date: str,
                       partition: str = "run_date") -> DataFrame:
-    """The one dated folder of a run; the partition filter prunes every other folder."""
+    """The dated folder of a run (every run id under it); the partition filter prunes the rest."""
     return (spark.read.option("basePath", f"{root}/{table}").parquet(f"{root}/{table}")
             .where(F.col(partition) == F.lit(run_date).cast("date")))
 
 
+def publish(df: DataFrame, table_root: str) -> DataFrame:
+    """Replace a table's rows and schema without deleting anything.
+
+    The rows go to a new folder ``state-<time>-<id>`` under the table root, and one row naming
+    it is appended to ``_published``; readers take the newest entry. Earlier states stay on
+    storage, and a failed write leaves the current state untouched.
+    """
+    spark = df.sparkSession
+    now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    path = f"{table_root.rstrip('/')}/state-{now:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    (spark.createDataFrame([(path, now)], "path string, published_at timestamp_ntz")
+     .coalesce(1).write.mode("append").parquet(f"{table_root.rstrip('/')}/_published"))
+    return spark.read.parquet(path)
+
+
+def current_path(spark: SparkSession, table_root: str) -> str | None:
+    """Folder of the newest published state of a table, or None if nothing was published."""
+    try:
+        log = spark.read.parquet(f"{table_root.rstrip('/')}/_published")
+    except Exception:  # no publication log yet: the table does not exist
+        return None
+    row = log.orderBy(F.col("published_at").desc(), F.col("path").desc()).first()  # one row
+    return row["path"] if row else None
+
+
+def read_published(spark: SparkSession, table_root: str) -> DataFrame | None:
+    path = current_path(spark, table_root)
+    return spark.read.parquet(path) if path else None
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace a table's rows and schema in one overwrite; read it back from storage."""
-    return write_parquet(df, path)
+    """Replace a table's rows and schema (see ``publish``); read it back from storage."""
+    return publish(df, path)
 
 
-def replace_named_table(df: DataFrame, name: str) -> DataFrame:
-    """Replace a catalog table's rows and schema (stored as Parquet) and read it back by name."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+def replace_named_table(df: DataFrame, name: str, table_root: str) -> DataFrame:
+    """Publish new rows under ``table_root`` and point the catalog table ``name`` at them.
+
+    The table is external, so re-pointing it drops only catalog metadata, never data files; a
+    managed table of that name is refused rather than dropped.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        kind = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Type'").first()
+        if kind is not None and kind["data_type"].upper() == "MANAGED":
+            raise ValueError(f"{name} is a managed table; it would be deleted by a replace")
+    publish(df, table_root)
+    path = current_path(spark, table_root)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.table(name)
 
 
 def ensure_named_table(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
@@ -96,7 +141,7 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 def copy_csv(df: DataFrame, dst: str) -> None:
     """Write delimited text: header, comma, backslash escape, every value quoted."""
-    (df.write.mode("overwrite")
+    (df.write.mode("errorifexists")
        .option("header", True).option("quoteAll", True).option("escape", "\\")
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(dst))
@@ -129,7 +174,7 @@ def copy_datasets(datasets: Mapping[str, DataFrame], dst_root: str, fmt: str = "
         if fmt == "csv":
             copy_csv(df, path)
         else:
-            df.write.mode("overwrite").format(fmt).save(path)
+            df.write.mode("errorifexists").format(fmt).save(path)
         written[name] = path
     return written
 

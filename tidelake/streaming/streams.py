@@ -10,7 +10,7 @@ folder, so a restart resumes where the last committed micro-batch ended.
   earliest batch on ties, a fixed tie-break after that), so a replayed micro-batch or
   out-of-order files give the same table.
 * ``stream_revenue`` keeps one running aggregate row per category in Spark's state store and
-  rewrites the small result table in full on each micro-batch.
+  publishes the small result table as a new state on each micro-batch.
 """
 
 from __future__ import annotations
@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from tidelake.operators.windows import latest_per_key
 from tidelake.plans import commerce as c
 from tidelake.session import run_folder
-from tidelake.sources.files import read_table
+from tidelake.sources.files import publish, read_published, read_table
 
 
 def land_batches(df: DataFrame, landing: str, batch_col: str = "ingest_date") -> str:
     """Lay a table out as one folder per batch value, the way a nightly extract lands it."""
-    df.write.mode("overwrite").partitionBy(batch_col).parquet(landing)
+    df.write.mode("errorifexists").partitionBy(batch_col).parquet(landing)
     return landing
 
 
@@ -52,7 +52,7 @@ def stream_upsert(spark: SparkSession, landing: str, state_root: str, checkpoint
 
     Each micro-batch keeps its newest row per key and writes them, and only them, under
     ``changes/batch_id=N``: its cost is the size of the batch, not of the table. A replayed
-    micro-batch rewrites its own folder with the same rows. Because the merge rule is
+    micro-batch appends the same rows again, which the fold reads as one. Because the merge rule is
     associative and commutative (newest version first, then earliest batch, then a fixed
     tie-break), folding all change folders at read time gives the table that applying the
     batches in order would give.
@@ -64,7 +64,7 @@ def stream_upsert(spark: SparkSession, landing: str, state_root: str, checkpoint
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         newest = latest_per_key(batch.where(F.col(keys[0]).isNotNull()), keys, order)
-        newest.write.mode("overwrite").parquet(f"{state_root}/changes/batch_id={batch_id}")
+        newest.write.mode("append").parquet(f"{state_root}/changes/batch_id={batch_id}")
 
     (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
@@ -90,10 +90,10 @@ def stream_revenue(spark: SparkSession, landing: str, products: DataFrame, out:
               .agg(F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("item_price")).alias("revenue"),
                    F.count(F.lit(1)).alias("lines")))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+    def write_totals(batch: DataFrame, batch_id: int) -> None:
+        publish(batch, out)
 
-    (totals.writeStream.outputMode("complete").foreachBatch(publish)
+    (totals.writeStream.outputMode("complete").foreachBatch(write_totals)
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
 
 
@@ -102,5 +102,5 @@ def category_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
     landing = land_batches(read_table(spark, root, "order_lines"), f"{wh}/landing/order_lines")
     products = c.silver_products(read_table(spark, root, "shop_products"))
     stream_revenue(spark, landing, products, f"{wh}/gold/category_revenue", f"{wh}/checkpoints/revenue")
-    return spark.read.parquet(f"{wh}/gold/category_revenue").select(
+    return read_published(spark, f"{wh}/gold/category_revenue").select(
         "category", F.col("revenue").cast("decimal(38,2)"), "lines")
