@@ -27,7 +27,6 @@ from tidelake.sources.files import publish, read_published, read_table, replace_
 RUN_START = "2026-07-01 02:00:00"
 INCREMENTAL = {"shop_orders": "orders", "payments": "payments", "order_lines": "items"}
 FULL = {"shop_customers": "customers", "shop_products": "products"}
-EXPORTS = ["supplier_prices", "marketing_spend"]
 # Months laid out by order date: 13 month starts make 14 ranges.
 ORDER_MONTH_BOUNDS = month_starts("2025-07-01", 13)
 
