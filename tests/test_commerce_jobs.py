@@ -53,3 +53,13 @@ def test_extract_advances_marks(spark, small_root):
     out = {r["table_name"]: r for r in j.commerce_extract_by_control(spark, small_root).collect()}
     assert str(out["shop_orders"]["last_loaded_at"]) == "2026-07-01 02:00:00"
     assert out["shop_customers"]["rows_landed"] == spark.read.parquet(f"{small_root}/shop_customers.parquet").count()
+
+
+def test_day_by_day_merge_equals_backlog_fold(spark, odd_root):
+    from tidelake.session import run_folder
+    landed = spark.read.parquet(f"{odd_root}/shop_orders.parquet")
+    first_days = [r[0] for r in landed.select("ingest_date").distinct().orderBy("ingest_date").limit(6).collect()]
+    sample = landed.where(F.col("ingest_date").isin(*first_days))
+    daily = j.merge_day_by_day(spark, run_folder(spark, "daily"), "orders", sample)
+    folded = j.merge_into_silver(spark, run_folder(spark, "folded"), "orders", sample)
+    assert daily.exceptAll(folded).isEmpty() and folded.exceptAll(daily).isEmpty()

@@ -126,6 +126,20 @@ def merge_into_silver(spark: SparkSession, warehouse: str, name: str, batch: Dat
     return publish(nxt, f"{warehouse}/silver/{name}")
 
 
+def merge_day_by_day(spark: SparkSession, warehouse: str, name: str, landed: DataFrame) -> DataFrame:
+    """Apply landed batches one run date at a time, oldest first, each as its own merge.
+
+    Gives the same table as one ``merge_into_silver`` over the whole backlog (the merge rule is
+    associative); it is the form a nightly schedule runs, one date per night. The dates are
+    one value per day, collected to drive the loop.
+    """
+    dates = [r[0] for r in landed.select("ingest_date").distinct().orderBy("ingest_date").collect()]
+    out = None
+    for d in dates:
+        out = merge_into_silver(spark, warehouse, name, landed.where(F.col("ingest_date") == F.lit(d)))
+    return out
+
+
 def merge_history_query(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Merge every landed batch of one incremental table into a new silver table, then check
     that no key is duplicated (the report must be empty)."""

@@ -47,12 +47,16 @@ def rental_bronze_landing(spark: SparkSession, root: str, run_ts: str = RUN_TS)
 def build(raw: dict[str, DataFrame], warehouse: str, run_ts: str = RUN_TS) -> dict[str, DataFrame]:
     """Bronze, six silver and five gold tables with checks at each layer; returns them all.
 
-    Checks: valid plus quarantined rentals equal the distinct rental ids; matched plus unmatched
-    bills equal the bill lines; NULL and orphan counts are written beside the tables.
+    Checks: bronze keeps every raw line; valid plus quarantined rentals equal the distinct rental
+    ids; matched plus unmatched bills equal the bill lines; NULL counts of silver and gold and
+    orphan counts of gold are written beside the tables.
     """
     spark = next(iter(raw.values())).sparkSession
     bronze = land_bronze(raw, warehouse, run_ts)
     out: dict[str, DataFrame] = {f"bronze_{k}": v for k, v in bronze.items()}
+    for name, df in bronze.items():  # bronze keeps every landed line
+        if df.count() != raw[name].count():
+            raise RuntimeError(f"bronze {name} lost lines on landing")
 
     def put(name: str, df: DataFrame) -> DataFrame:
         out[name] = replace_table(df, f"{warehouse}/{name.replace('_', '/', 1)}")
@@ -78,7 +82,10 @@ def build(raw: dict[str, DataFrame], warehouse: str, run_ts: str = RUN_TS) -> di
     put("gold_dim_date", calendar_dimension(spark, "2026-05-01", "2026-07-31"))
     fact = put("gold_fact_rental", r.rental_fact(valid))
     billing = put("gold_fact_billing", r.billing_fact(matched))
-    checks = (null_counts(fact, "gold_fact_rental", ["rental_id", "customer_id", "depot_code", "checkout_ts"])
+    checks = (null_counts(valid, "silver_rentals", ["rental_id", "checkout_ts", "checkin_ts", "rental_type"])
+              .unionByName(null_counts(customers, "silver_customers", ["customer_id", "registered_on", "customer_type"]))
+              .unionByName(null_counts(matched, "silver_billing", ["bill_id", "bill_date", "amount_inr"]))
+              .unionByName(null_counts(fact, "gold_fact_rental", ["rental_id", "customer_id", "depot_code", "checkout_ts"]))
               .unionByName(null_counts(billing, "gold_fact_billing", ["bill_id", "rental_id", "amount_inr"])))
     put("checks_nulls", checks)
     put("checks_orphans", orphan_keys(fact, "customer_id", customers, "customer_id", "rental.customer_id")
