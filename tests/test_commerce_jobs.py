@@ -63,3 +63,15 @@ def test_day_by_day_merge_equals_backlog_fold(spark, odd_root):
     daily = j.merge_day_by_day(spark, run_folder(spark, "daily"), "orders", sample)
     folded = j.merge_into_silver(spark, run_folder(spark, "folded"), "orders", sample)
     assert daily.exceptAll(folded).isEmpty() and folded.exceptAll(daily).isEmpty()
+
+
+def test_reports_over_published_gold(spark, small_root):
+    from tidelake.plans import commerce
+    from tidelake.session import run_folder
+    wh = run_folder(spark, "gold-reports")
+    j.nightly_run(spark, small_root, wh)
+    tables = j.published_tables(spark, wh)
+    over_gold = commerce.top_products_per_category(tables["fact_sales"], tables["dim_product"])
+    recomputed = commerce.top_products_per_category(
+        commerce.fact_sales(tables["items"], tables["orders"]), tables["products"])
+    assert over_gold.exceptAll(recomputed).isEmpty() and recomputed.exceptAll(over_gold).isEmpty()

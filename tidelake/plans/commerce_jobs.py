@@ -351,3 +351,19 @@ def raw_null_counts(spark: SparkSession, root: str) -> DataFrame:
 def raw_table_contract(spark: SparkSession, root: str) -> DataFrame:
     return table_contract({n: _t(spark, root, n) for n in RAW_TABLES}, RAW_SCHEMAS)
 
+
+
+def published_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
+    """The current silver and gold tables a nightly run published, for reports to run over
+    instead of recomputing silver from the landed batches."""
+    names = {"customers": "silver/customers", "products": "silver/products",
+             "supplier_prices": "silver/supplier_prices", "orders": "silver/orders",
+             "payments": "silver/payments", "items": "silver/items",
+             "dim_customer": "gold/dim_customer", "dim_product": "gold/dim_product",
+             "dim_date": "gold/dim_date", "fact_sales": "gold/fact_sales"}
+    out = {}
+    for key, rel in names.items():
+        df = read_published(spark, f"{warehouse}/{rel}")
+        if df is not None:
+            out[key] = df
+    return out
