@@ -18,7 +18,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20  # texts handled at once; a longer text is a block of its own
+BLOCK_BYTES = 2 << 20  # texts handled at once; a longer text is a block of its own
 FACTOR = 0x9E3779B97F4A7C15
 UNFACTOR = pow(FACTOR, -1, 1 << 64)
 
@@ -45,9 +45,9 @@ def mixed(keys: np.ndarray) -> np.ndarray:
     return keys
 
 
-_BYTE_KEYS = mixed(mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(FACTOR)))
-_FOLDED_KEYS = _BYTE_KEYS.copy()
-_FOLDED_KEYS[0x41:0x5B] = _BYTE_KEYS[0x61:0x7B]
+BYTE_KEYS = mixed(mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(FACTOR)))
+_FOLDED_KEYS = BYTE_KEYS.copy()
+_FOLDED_KEYS[0x41:0x5B] = BYTE_KEYS[0x61:0x7B]
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -55,7 +55,7 @@ def powers(base: int, count: int) -> np.ndarray:
     """base ** 0, 1, 2 ... modulo 2 ** 64; kept and grown as longer blocks come."""
     known = _powers.get(base)
     if known is None or len(known) < count:
-        known = np.full(max(count, 2 * BLOCK_BYTES), base, np.uint64)
+        known = np.full(max(count, BLOCK_BYTES + 1), base, np.uint64)
         known[0] = 1
         _powers[base] = known = np.cumprod(known)
     return known[:count]
@@ -104,7 +104,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, f
     closes = inside
     closes[:-1] &= ~inside[1:] | begins[1:]
     start, end = np.flatnonzero(begins), np.flatnonzero(closes) + 1
-    keys = span_keys((_FOLDED_KEYS if fold else _BYTE_KEYS)[data], start, end)
+    keys = span_keys((_FOLDED_KEYS if fold else BYTE_KEYS)[data], start, end)
     return Words(data, start, end, np.searchsorted(start, offsets), keys)
 
 
