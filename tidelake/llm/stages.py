@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame
 
 from tidelake.session import run_folder
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """Write the rows under the shared work folder and read them back.
 
     Later steps then start from the files: they neither repeat the work nor depend on an executor.
+    So the shuffle files of the write are of no further use, and Spark is told to drop them at once.
     """
-    path = run_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = run_folder(spark, label)
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(frame.schema).parquet(path)
