@@ -2,9 +2,13 @@
 
 import hashlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidelake.llm import bpe
@@ -43,12 +47,21 @@ def test_empty_table(spark, rank_file):
     assert bpe.decode(bpe.encode(documents, rank_file), rank_file).count() == 0
 
 
-def test_long_texts_are_cut_between_pieces(monkeypatch, rank_file, library):
-    monkeypatch.setattr(bpe, "BLOCK_CHARS", 50)
-    monkeypatch.setattr(bpe, "REMEMBERED_CHARS", 100)
-    texts = ["one two  three\nfour 5 " * 40, "unbroken" * 60, "don't  stop " * 30]
-    coded = bpe.Encoder(bpe.read_ranks(rank_file)).encode(texts)
-    assert coded.to_pylist() == [library.encode_ordinary(text) for text in texts]
+def test_pieces_are_learnt_anew_from_batch_to_batch(monkeypatch, rank_file, library):
+    monkeypatch.setattr(bpe, "REMEMBERED_IDS", 100)
+    encoder = bpe.Encoder(bpe.read_ranks(rank_file))
+    for batch in (["one two  three\nfour 5 " * 40, "unbroken" * 60], [None, "don't  stop " * 30], ["one two " * 9] * 3):
+        assert encoder.encode(pa.array(batch)).to_pylist() == [library.encode_ordinary(text or "") for text in batch]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(st.sampled_from("'sretvmlld S1٣é_-. \n\t　\x1c\x85字"), max_size=14), max_size=5))
+def test_pieces_are_those_of_the_pattern(texts):
+    data = "".join(texts).encode()
+    offsets = np.cumsum([0, *(len(text.encode()) for text in texts)])
+    start, end = bpe.split_pieces(np.frombuffer(data, np.uint8), offsets)
+    found = [data[a:b].decode() for a, b in zip(start, end)]
+    assert found == [piece for text in texts for piece in regex.findall(bpe.PATTERN, text)]
 
 
 def test_unknown_ids_raise(rank_file):
@@ -68,7 +81,7 @@ def test_merge_order_with_ranks_that_go_backward():
     library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks.by_bytes, special_tokens={})
     draw = random.Random(7)
     texts = ["".join(draw.choice("abc") for _ in range(draw.randint(1, 30))) for _ in range(2000)]
-    assert bpe.Encoder(ranks).encode(texts).to_pylist() == [library.encode_ordinary(text) for text in texts]
+    assert bpe.Encoder(ranks).encode(pa.array(texts)).to_pylist() == [library.encode_ordinary(text) for text in texts]
 
 
 def test_digests_cover_every_document(spark, small_root, library):

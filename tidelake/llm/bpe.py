@@ -15,10 +15,8 @@ from __future__ import annotations
 import base64
 import os
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidelake.llm.words import BYTE_KEYS, span_keys, text_blocks
+
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_CHARS = 8_000_000  # characters of pieces whose encodings a task keeps
-BLOCK_CHARS = 6_000_000  # characters of text encoded at once
+PART_BYTES = 6 << 20  # text encoded at once
+REMEMBERED_IDS = 3_000_000  # ids of known pieces beyond which a task starts to learn them anew
 
 
 class Ranks:
@@ -69,10 +69,11 @@ def read_ranks(file: bytes) -> Ranks:
     return Ranks(file)
 
 
-def replay_merges(pieces: list[bytes], ranks: Ranks) -> list[tuple[int, ...]]:
-    """The tokens of every piece: lowest ranks merge first, and leftmost first within a piece."""
-    if not pieces:
-        return []
+def replay_merges(pieces: list[bytes], ranks: Ranks) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all pieces in a row, and each piece's count.
+
+    Lowest ranks merge first, and leftmost first within a piece.
+    """
     # All pieces in a row, with a stop before and after each that pairs with nothing.
     stop = -1 << 24
     values = np.frombuffer(b"".join(pieces), np.uint8)
@@ -104,8 +105,9 @@ def replay_merges(pieces: list[bytes], ranks: Ranks) -> list[tuple[int, ...]]:
     note(np.arange(len(tokens)))
     while queue:
         rank = heappop(queue)
-        here = np.unique(np.concatenate(places.pop(rank)))
-        here = here[makes[here] == rank]  # the others lost a token to a neighbour's merge
+        here = np.sort(np.concatenate(places.pop(rank)))
+        # The others lost a token to a neighbour's merge, or were entered twice.
+        here = here[(makes[here] == rank) & np.append(True, here[1:] != here[:-1])]
         if not len(here):
             continue
         if rank in ranks.backward:
@@ -128,59 +130,98 @@ def replay_merges(pieces: list[bytes], ranks: Ranks) -> list[tuple[int, ...]]:
         note(np.concatenate([here, left]))
         tokens[gone] = -1
     left = tokens[tokens != -1]
-    stops = np.flatnonzero(left == stop)
-    ids = left.tolist()
-    return [tuple(ids[a + 1:b]) for a, b in zip(stops.tolist(), stops[1:].tolist())]
+    counts = np.diff(np.flatnonzero(left == stop)) - 1
+    return left[left != stop], counts
+
+
+@lru_cache(maxsize=1)
+def char_classes() -> np.ndarray:
+    """Of every code point: 0 space, 1 letter, 2 number, 3 other, as the split pattern tells them apart."""
+    classes = np.full(0x110000, 3, np.uint8)
+    for low, high in ((0, 0xD800), (0xE000, 0x110000)):  # surrogates never occur in UTF-8
+        chars = "".join(map(chr, range(low, high)))
+        for number, kind in enumerate((r"\s+", r"\p{L}+", r"\p{N}+")):
+            for run in regex.finditer(kind, chars):
+                classes[low + run.start():low + run.end()] = number
+    return classes
+
+
+def split_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where PATTERN's pieces begin and end in the texts data[offsets[i]:offsets[i + 1]]."""
+    codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    at = np.flatnonzero((data & 0xC0) != 0x80)  # the byte where each character begins
+    kind = char_classes()[codes]
+    heads = np.zeros(len(codes) + 1, bool)  # first characters of texts, and the end
+    heads[np.searchsorted(at, offsets)] = True
+    begins = heads[:-1].copy()
+    begins[1:] |= kind[1:] != kind[:-1]
+    # The last blank before a word leaves its run; a space joins the word, other blanks stand alone.
+    word = np.flatnonzero(begins & ~heads[:-1] & (kind != 0))
+    word = word[kind[word - 1] == 0]
+    begins[word - 1] = True
+    begins[word[codes[word - 1] == 0x20]] = False
+    # Endings such as 's and 're are pieces, if a piece begins with their apostrophe.
+    quote = np.flatnonzero(begins & (codes == ord("'")))
+    quote = quote[~heads[quote + 1]]
+    third = np.where(heads[np.minimum(quote + 2, len(codes))], 0, codes[np.minimum(quote + 2, len(codes) - 1)])
+    for ending in ("s", "t", "re", "ve", "m", "ll", "d"):
+        fits = codes[quote + 1] == ord(ending[0])
+        if len(ending) == 2:
+            fits &= third == ord(ending[1])
+        begins[quote[fits] + 1] = False
+        rest = quote[fits] + 1 + len(ending)
+        begins[rest[rest < len(codes)]] = True
+    start = at[begins]
+    return start, np.append(start[1:], len(data))[:len(start)]
+
+
+class Numbers(dict):
+    """Numbers keys in the order in which they first occur."""
+
+    def __missing__(self, key: int) -> int:
+        self[key] = number = len(self)
+        return number
 
 
 class Encoder:
-    """Encodes texts block by block, remembering the pieces that it has met."""
+    """Encodes batches of texts, remembering the pieces that it has met."""
 
     def __init__(self, ranks: Ranks):
         self.ranks = ranks
-        self.split, self.seam = regex.compile(PATTERN).findall, regex.compile(r"(?<=\S) (?=\S)").search
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.chars = 0
-
-    def learn(self, pieces: set[str]) -> None:
-        if self.chars > REMEMBERED_CHARS:
-            self.known, self.chars = {}, 0
-        new = [piece for piece in pieces if piece not in self.known]
-        self.chars += sum(map(len, new))
-        coded = [piece.encode() for piece in new]
-        whole = [self.ranks.by_bytes.get(piece) for piece in coded]
-        merged = iter(replay_merges([piece for piece, rank in zip(coded, whole) if rank is None], self.ranks))
-        self.known.update((piece, next(merged) if rank is None else (rank,)) for piece, rank in zip(new, whole))
-
-    def sections(self, text: str) -> Iterator[str]:
-        """A very long text in sections, cut where a piece begins in any case."""
-        start = 0
-        while len(text) - start > BLOCK_CHARS and (seam := self.seam(text, start + BLOCK_CHARS // 2)):
-            yield text[start:seam.start()]
-            start = seam.start()
-        yield text[start:] if start else text
-
-    def encode(self, texts: list[str | None]) -> pa.ListArray:
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers, self.ids, self.ends = Numbers(), np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def learn(self, new: list[bytes]) -> None:
+        """Encode the pieces that were numbered last."""
+        whole = np.fromiter((self.ranks.by_bytes.get(piece, -1) for piece in new), np.int64, len(new))
+        merged, counts = replay_merges([piece for piece, rank in zip(new, whole.tolist()) if rank < 0], self.ranks)
+        sizes = np.ones(len(new), np.int64)
+        sizes[whole < 0] = counts
+        ids = np.repeat(whole, sizes)
+        ids[ids < 0] = merged
+        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null text."""
-        ids, sizes = [np.zeros(0, np.int32)], np.zeros(len(texts) + 1, np.int64)
-        block, chars = [], 0
-
-        def close() -> None:
-            self.learn(set().union(*(pieces for _, pieces in block)))
-            for row, pieces in block:
-                ids.append(np.fromiter(chain.from_iterable(map(self.known.__getitem__, pieces)), np.int32))
-                sizes[row + 1] += len(ids[-1])
-            block.clear()
-
-        for row, text in enumerate(texts):
-            for section in self.sections(text or ""):
-                block.append((row, self.split(section)))
-                chars += len(section)
-                if chars >= BLOCK_CHARS:
-                    close()
-                    chars = 0
-        close()
-        return pa.LargeListArray.from_arrays(np.cumsum(sizes), np.concatenate(ids)).cast(pa.list_(pa.int32()))
+        if len(self.ids) > REMEMBERED_IDS:
+            self.forget()
+        pieces, ends, new = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], []
+        for _, _, data, offsets in text_blocks(texts):
+            start, end = split_pieces(data, offsets)
+            distinct, first, place = np.unique(span_keys(BYTE_KEYS[data], start, end), return_index=True, return_inverse=True)
+            known = len(self.numbers)
+            numbers = np.fromiter(map(self.numbers.__getitem__, distinct.tolist()), np.int64, len(distinct))
+            first = first[numbers >= known]
+            text = data.tobytes()
+            new += [text[a:b] for a, b in zip(start[first].tolist(), end[first].tolist())]
+            pieces.append(numbers[place])
+            ends.append(ends[-1][-1] + np.searchsorted(start, offsets[1:]))
+        self.learn(new)
+        coded = pa.LargeListArray.from_arrays(self.ends, self.ids).take(pa.array(np.concatenate(pieces)))
+        return pa.ListArray.from_arrays(pa.array(coded.offsets.to_numpy()[np.concatenate(ends)], pa.int32()), coded.values)
 
 
 @lru_cache(maxsize=1)
@@ -208,7 +249,9 @@ def encode(documents: DataFrame, rank_file: bytes, text: str = "text", ids: str
     """
     @F.arrow_udf(T.ArrayType(T.IntegerType(), False))
     def token_ids(texts: pa.Array) -> pa.Array:
-        return _encoder(rank_file).encode(texts.to_pylist())
+        encoder = _encoder(rank_file)
+        parts = [encoder.encode(texts.slice(row, end - row)) for row, end, _, _ in text_blocks(texts, PART_BYTES)]
+        return pa.concat_arrays(parts) if parts else encoder.encode(texts)
 
     return documents.withColumn(ids, token_ids(F.col(text)))
 
@@ -217,7 +260,8 @@ def decode(encoded: DataFrame, rank_file: bytes, ids: str = "token_ids", decoded
     """Add the bytes that each list of token ids stands for; valid UTF-8 if it came from a whole text."""
     @F.arrow_udf(T.BinaryType())
     def token_bytes(lists: pa.Array) -> pa.Array:
-        return decoded_bytes(lists, read_ranks(rank_file))
+        ranks = read_ranks(rank_file)
+        return pa.concat_arrays([decoded_bytes(lists.slice(row, 500), ranks) for row in range(0, len(lists) or 1, 500)])
 
     return encoded.withColumn(decoded, token_bytes(F.col(ids)))
 
