@@ -23,14 +23,14 @@ def test_period_filter_is_a_pushed_range(spark, small_root):
     assert "GreaterThanOrEqual(order_date" in plan and "LessThan(order_date" in plan
 
 
-def test_broadcast_only_under_the_bound(spark, small_root):
+def test_broadcast_only_under_the_size_threshold(spark, small_root):
     fact = spark.read.parquet(f"{small_root}/order_lines.parquet")
     dim = spark.read.parquet(f"{small_root}/shop_products.parquet").dropDuplicates(["product_id"])
     assert "BroadcastHashJoin" in _plan(enrich_broadcast(fact, dim, ["product_id"]))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(enrich_broadcast(fact, dim.withColumn("x", F.lit(1)), ["product_id"], max_rows=3))
+        plan = _plan(enrich_broadcast(fact, dim.withColumn("x", F.lit(1)), ["product_id"]))
         assert "BroadcastHashJoin" not in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

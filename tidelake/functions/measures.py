@@ -94,3 +94,22 @@ def delivery_fee(amount: Column | str, free_above: float, flat: float) -> Column
 def loyalty_points(amount: Column | str, per: int = 100) -> Column:
     """Floor of amount / per (a true floor, also for negative amounts)."""
     return F.floor(col_of(amount) / F.lit(per)).cast("bigint")
+
+
+def half_up_quotient(total: Column, divisor: Column, scale: int) -> Column:
+    """total / divisor rounded once, half-up, to ``scale`` places; NULL for a NULL or zero divisor.
+
+    Spark's decimal division cuts the quotient to a few places first, so rounding it again can turn
+    0.00499 into 0.01. Here the quotient is a whole number of units of the last place, found by
+    integer division of exact decimals.
+    """
+    count = F.nullif(divisor, F.lit(0))
+    twice, double = total * F.lit(2 * 10 ** scale), count * F.lit(2)
+    units = F.call_function("div", F.abs(twice) + F.abs(count), F.abs(double))
+    sign = F.when((total < 0) != (count < 0), -1).otherwise(1)
+    return (units * sign).cast("decimal(30,0)") / F.lit(10 ** scale).cast(f"decimal({scale + 1},0)")
+
+
+def half_up_mean(value: Column | str, scale: int) -> Column:
+    """The mean of the non-NULL values of a group, rounded once."""
+    return half_up_quotient(F.sum(value), F.count(value), scale)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.functions.text import date_key
@@ -37,24 +37,10 @@ def observed_date_dimension(dates: Sequence[DataFrame]) -> DataFrame:
     return out.distinct().select(*calendar_columns(F.col("d")))
 
 
-# Dimensions up to this many members are numbered by one ordered window in a single task; larger
-# ones by the distributed numbering. The bound is checked by counting before choosing.
-SMALL_DIMENSION_ROWS = 100_000
-
-
 def assign_surrogate_keys(members: DataFrame, business_key: Sequence[str], key_col: str,
                           start_after: int = 0) -> DataFrame:
-    """Integer surrogate keys from ``start_after + 1`` in business-key order.
-
-    A dimension of at most ``SMALL_DIMENSION_ROWS`` members (counted first) is numbered by one
-    ordered window; anything larger uses ``global_positions``, which never puts the whole set
-    in one task.
-    """
-    order = [F.col(c).asc_nulls_last() for c in business_key]
-    if members.limit(SMALL_DIMENSION_ROWS + 1).count() <= SMALL_DIMENSION_ROWS:
-        positioned = members.withColumn("_pos", F.row_number().over(Window.orderBy(*order)))
-    else:
-        positioned = global_positions(members, order, "_pos")
+    """Integer surrogate keys from ``start_after + 1`` in business-key order, numbered in parallel."""
+    positioned = global_positions(members, [F.col(c).asc_nulls_last() for c in business_key], "_pos")
     return positioned.withColumn(key_col, (F.col("_pos") + F.lit(start_after)).cast("int")).drop("_pos")
 
 

@@ -27,7 +27,7 @@ def _cut(df: DataFrame, level: int) -> DataFrame:
 
 
 def subtree(nodes: DataFrame, id_col: str, parent_col: str, name_col: str, root_name: str,
-            max_depth: int = 100_000, sep: str = " > ") -> DataFrame:
+            sep: str = " > ") -> DataFrame:
     """The named root and all its descendants with depth (root 0) and a name path."""
     edges = nodes.select(F.col(id_col).alias("_child"), F.col(parent_col).alias("_parent"),
                          F.col(name_col).alias("_name"))
@@ -47,14 +47,14 @@ def subtree(nodes: DataFrame, id_col: str, parent_col: str, name_col: str, root_
         found, revisits = nxt.join(seen, "_id", "left").agg(F.count(F.lit(1)), F.count("_seen")).first()
         if found == 0:
             break
-        if level > max_depth or revisits:
-            raise HierarchyCycleError(f"cycle or depth above {max_depth} under {root_name!r}")
+        if revisits:
+            raise HierarchyCycleError(f"cycle under {root_name!r}")
         result = _cut(result.unionByName(nxt), level)
         frontier = nxt
     return result.select("path", "node_name", "depth")
 
 
-def closure(nodes: DataFrame, id_col: str, parent_col: str, max_depth: int = 100_000) -> DataFrame:
+def closure(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """Every (ancestor_id, employee_id, levels) pair, each node paired with itself at level 0.
 
     Walks upward: the frontier holds pairs whose ancestor still has a parent; a pair that comes
@@ -77,22 +77,36 @@ def closure(nodes: DataFrame, id_col: str, parent_col: str, max_depth: int = 100
         found, loops = nxt.agg(F.count(F.lit(1)), F.count_if(F.col("_a") == F.col("employee_id"))).first()
         if found == 0:
             break
-        if level > max_depth or loops:
-            raise HierarchyCycleError(f"cycle or depth above {max_depth} in the reporting tree")
+        if loops:
+            raise HierarchyCycleError("cycle in the reporting tree")
         result = _cut(result.unionByName(nxt), level)
         frontier = nxt
     return result.select(F.col("_a").alias("ancestor_id"), "employee_id", "levels")
 
 
-def rollup(closure_pairs: DataFrame, facts: DataFrame, member_col: str, measure: str,
-           out_own: str, out_team: str) -> DataFrame:
-    """Per ancestor: own total and the total over itself and all descendants (0 when none).
+def tree_totals(nodes: DataFrame, id_col: str, parent_col: str, facts: DataFrame, member_col: str, measure: str,
+                out_own: str, out_team: str) -> DataFrame:
+    """Per node: its own total and the total over itself and all nodes below it (0 when none).
 
-    Facts are summed per member before the join, so the closure join carries one row per pair.
+    Each round doubles the depth that the totals cover: a node adds the totals of the nodes that
+    lie one span below it, and then points two spans up. So a tree takes as many rounds as its depth
+    has binary digits, and only one row per node, never a row per pair of relatives.
     """
-    own = facts.groupBy(member_col).agg(F.sum(measure).alias("_own"))
-    pairs = closure_pairs.join(own.withColumnRenamed(member_col, "employee_id"), "employee_id", "left")
-    team = pairs.groupBy("ancestor_id").agg(F.sum("_own").alias("_team"),
-                                            F.sum(F.when(F.col("levels") == 0, F.col("_own"))).alias("_self"))
-    return team.select(F.col("ancestor_id").alias(member_col),
-                       F.coalesce("_self", F.lit(0)).alias(out_own), F.coalesce("_team", F.lit(0)).alias(out_team))
+    shared_root(nodes.sparkSession)
+    own = facts.groupBy(F.col(member_col).alias("_id")).agg(F.sum(measure).alias("_own"))
+    known = nodes.select(F.col(id_col).alias("_up"))  # a parent that is not a node is none
+    parents = nodes.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_up")).join(known, "_up")
+    state = (nodes.select(F.col(id_col).alias("_id")).join(parents, "_id", "left").join(own, "_id", "left")
+             .select("_id", "_up", F.coalesce("_own", F.lit(0)).alias("_own"), F.coalesce("_own", F.lit(0)).alias("_team"))
+             .checkpoint())
+    size, span = state.count(), 1
+    while state.where("_up IS NOT NULL").limit(1).count():
+        if span > size:
+            raise HierarchyCycleError("cycle in the reporting tree")
+        below = state.where("_up IS NOT NULL").groupBy(F.col("_up").alias("_id")).agg(F.sum("_team").alias("_below"))
+        above = state.select(F.col("_id").alias("_up"), F.col("_up").alias("_next"))
+        state = (state.join(below, "_id", "left").join(above, "_up", "left")
+                 .select("_id", F.col("_next").alias("_up"), "_own", (F.col("_team") + F.coalesce("_below", F.lit(0))).alias("_team"))
+                 .checkpoint())
+        span *= 2
+    return state.select(F.col("_id").alias(member_col), F.col("_own").alias(out_own), F.col("_team").alias(out_team))

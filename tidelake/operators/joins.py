@@ -1,8 +1,7 @@
 """Equi-joins for enrichment, anti-joins and matched/unmatched splits.
 
 The join strategy is left to Catalyst and adaptive execution, which broadcasts a side only when
-its measured size is under ``spark.sql.autoBroadcastJoinThreshold``. ``enrich_broadcast`` forces a
-broadcast, but only after counting the dimension against a row bound.
+its measured size in bytes is under ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -12,10 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows may be forced into a broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def _project(dim: DataFrame, on: Sequence[str], columns: Mapping[str, str] | Sequence[str] | None) -> DataFrame:
     if columns is None:
         return dim
@@ -45,16 +40,13 @@ def enrich_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[str],
     return out
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the dimension's row count is within the bound."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+def enrich_broadcast(fact: DataFrame, dim: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join with a small dimension, without moving the fact.
 
-
-def enrich_broadcast(fact: DataFrame, dim: DataFrame, on: Sequence[str],
-                     max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Inner join with a broadcast dimension, falling back to a shuffle join above the bound."""
-    return fact.join(bounded_broadcast(dim, max_rows), list(on), "inner")
+    No hint is given: Spark broadcasts the dimension while its measured size allows, and turns to a
+    shuffle join when it has grown beyond that.
+    """
+    return fact.join(dim, list(on), "inner")
 
 
 def without_match(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

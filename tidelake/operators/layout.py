@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def compact(df: DataFrame, dst: str, files: int) -> DataFrame:
-    """Rewrite as at most ``files`` evenly sized files (a round-robin shuffle balances them)."""
-    df.repartition(files).write.mode("errorifexists").parquet(dst)
+def compact(df: DataFrame, dst: str, files: int | None = None) -> DataFrame:
+    """Rewrite as evenly sized files: ``files`` of them, or as many as the data's size asks for.
+
+    Without a number, adaptive execution merges and splits partitions to its advisory size.
+    """
+    even = df.repartition(files) if files else df.hint("rebalance")
+    even.write.mode("errorifexists").parquet(dst)
     return df.sparkSession.read.parquet(dst)
 
 
@@ -37,33 +41,32 @@ def _interleave(buckets: Sequence[Column], bits: int) -> Column:
     return z
 
 
-def _orderable(df: DataFrame, col: str) -> Column:
-    """A numeric stand-in that keeps the column's order: text maps its first six bytes to a long."""
-    if dict(df.dtypes)[col] == "string":
-        return F.conv(F.rpad(F.hex(F.substring(F.col(col), 1, 6)), 12, "0"), 16, 10).cast("long")
-    return F.col(col)
+QUANTILE_ROWS = 20_000  # rows sampled for quantiles, which only decide the layout
 
 
 def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 6) -> Column:
-    """A Z-order value over ``columns`` from approximate quantiles (one small aggregate job).
+    """A Z-order value over ``columns`` from the quantiles of a sample of rows.
 
-    Each column is cut into 2**bits quantile buckets, so skewed value ranges still spread over
-    the whole curve; the quantile arrays are tiny and returned to the driver as single values.
+    Each column is cut into 2**bits quantile buckets of whole values, text included, so skewed ranges
+    and text with a long common beginning still spread over the whole curve.
     """
     levels = 2 ** bits
-    probs = [i / levels for i in range(1, levels)]
-    values = {c: _orderable(df, c) for c in columns}
-    row = df.agg(*[F.percentile_approx(values[c], probs, 10000).alias(c) for c in columns]).first()
-    buckets = [_bucket(values[c], sorted(set(row[c] or []))) for c in columns]
+    rows = df.select(*columns).orderBy(F.rand(7)).limit(QUANTILE_ROWS).collect()
+    buckets = []
+    for c in columns:
+        values = sorted(row[c] for row in rows if row[c] is not None)
+        bounds = {values[len(values) * i // levels] for i in range(1, levels)} if values else set()
+        buckets.append(_bucket(F.col(c), sorted(bounds)))
     return _interleave(buckets, bits)
 
 
-def cluster_by(df: DataFrame, dst: str, columns: Sequence[str], files: int = 8, bits: int = 6) -> DataFrame:
+def cluster_by(df: DataFrame, dst: str, columns: Sequence[str], files: int | None = None, bits: int = 6) -> DataFrame:
     """Rewrite clustered on the Z-order of ``columns``: each file covers a narrow range of every
-    column, so Parquet min/max statistics let filters on any of them skip files."""
-    z = zorder_key(df, columns, bits)
-    (df.withColumn("_z", z).repartitionByRange(files, "_z").sortWithinPartitions("_z", *columns)
-       .drop("_z").write.mode("errorifexists").parquet(dst))
+    column, so Parquet min/max statistics let filters on any of them skip files. Without a number of
+    files, the data's size decides."""
+    keyed = df.withColumn("_z", zorder_key(df, columns, bits))
+    ranged = keyed.repartitionByRange(files, "_z") if files else keyed.repartitionByRange("_z")
+    ranged.sortWithinPartitions("_z", *columns).drop("_z").write.mode("errorifexists").parquet(dst)
     return df.sparkSession.read.parquet(dst)
 
 
@@ -78,8 +81,11 @@ def range_id(col: Column | str, bounds: Sequence[str], dtype: str = "date") -> C
 
 def partition_by_range(df: DataFrame, col: str, bounds: Sequence[str], dst: str,
                        id_col: str = "range_id") -> DataFrame:
-    """Write one folder per range of ``col``; returns the written table read back."""
-    df.withColumn(id_col, range_id(col, bounds)).write.mode("errorifexists").partitionBy(id_col).parquet(dst)
+    """Write one folder per range of ``col``; returns the written table read back.
+
+    Rows are first brought together by range, in partitions of even size, so a folder gets few files.
+    """
+    df.withColumn(id_col, range_id(col, bounds)).hint("rebalance", id_col).write.mode("errorifexists").partitionBy(id_col).parquet(dst)
     return df.sparkSession.read.parquet(dst)
 
 

@@ -29,9 +29,13 @@ def _log(root: str) -> str:
     return f"{root.rstrip('/')}/log"
 
 
-def write_changes(changes: DataFrame, root: str, append: bool = False, files: int = 16) -> None:
-    """Write change rows carrying ``version`` and ``_deleted``, clustered by version."""
-    (changes.repartitionByRange(files, "version").sortWithinPartitions("version")
+def write_changes(changes: DataFrame, root: str, keys: Sequence[str], append: bool = False) -> None:
+    """Write change rows carrying ``version`` and ``_deleted``, clustered by version.
+
+    The keys are part of the ranges, so one large version is written by many tasks; adaptive
+    execution fits their number to the data.
+    """
+    (changes.repartitionByRange("version", *keys).sortWithinPartitions("version")
      .write.mode("append" if append else "errorifexists").parquet(_changes(root)))
 
 
@@ -82,7 +86,7 @@ def build_history(batches: DataFrame, keys: Sequence[str], version_col: str, bat
                .join(F.broadcast(versions), batch_col))
     changes = flagged.select(*columns, "version", F.lit(False).alias("_deleted"),
                              F.col("_first").alias("_added"))
-    write_changes(changes, root)
+    write_changes(changes, root, keys)
     stats = (spark.read.parquet(_changes(root)).groupBy("version")
              .agg(F.count_if("_added").alias("rows_added"), F.count_if(~F.col("_added")).alias("rows_changed")))
     report = (versions.join(stats, "version", "left")
@@ -117,7 +121,7 @@ def restore(spark: SparkSession, root: str, keys: Sequence[str], version: int, c
                .unionByName(removed.select(*cols).withColumn("_deleted", F.lit(True)))
                .withColumn("_added", F.lit(False))
                .withColumn("version", F.lit(new)))
-    write_changes(changes, root, append=True, files=4)
+    write_changes(changes, root, keys, append=True)
     count = old.count()
     log = spark.createDataFrame(
         [(new, "RESTORE", committed_at, f"restored version {version}", count)],

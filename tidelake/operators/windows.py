@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelake.functions.measures import half_up_quotient
 from tidelake.session import shared_root
 
 OrderSpec = Sequence[Column | str]
@@ -55,15 +56,13 @@ def running_total(df: DataFrame, order: OrderSpec, measure: str, out: str) -> Da
 def period_change(df: DataFrame, order: OrderSpec, measure: str, out: str, scale: int = 2) -> DataFrame:
     """Percent change from the previous row, half-up to ``scale`` places; NULL if missing or 0."""
     prev = F.lag(measure).over(Window.orderBy(*_cols(order)))
-    pct = F.try_divide((F.col(measure) - prev) * F.lit(100), F.nullif(prev, F.lit(0)))
-    return df.withColumn(out, F.round(pct.cast("decimal(38,10)"), scale).cast("double"))
+    return df.withColumn(out, half_up_quotient((F.col(measure) - prev) * 100, prev, scale).cast("double"))
 
 
 def share_of_total(df: DataFrame, count_col: str, out: str, scale: int = 1) -> DataFrame:
     """Each row's share of the column total in percent, on an already aggregated frame."""
     total = F.sum(count_col).over(Window.partitionBy())
-    pct = F.col(count_col).cast("decimal(38,10)") * 100 / total
-    return df.withColumn(out, F.round(pct, scale).cast("double"))
+    return df.withColumn(out, half_up_quotient(F.col(count_col) * 100, total, scale).cast("double"))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: OrderSpec) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.functions.measures import delivery_fee, loyalty_points, member_price, taxed_price
+from tidelake.functions.measures import delivery_fee, half_up_mean, loyalty_points, member_price, taxed_price
 from tidelake.functions.text import month_label, title_words, trim_ws
 from tidelake.operators.aggregates import numeric_profile
 from tidelake.operators.incremental import high_watermark, rows_after
@@ -182,7 +182,7 @@ def customer_spend_quartiles(spend: DataFrame, tiles: int = 4) -> DataFrame:
     tiled = equal_tiles(spend, [F.col("lifetime_spend").desc(), F.col("customer_id").asc()], tiles)
     return tiled.groupBy("tile").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.round(F.avg("lifetime_spend"), 2).cast("decimal(38,2)").alias("avg_spend"),
+        half_up_mean("lifetime_spend", 2).cast("decimal(38,2)").alias("avg_spend"),
         F.min("lifetime_spend").cast("decimal(38,2)").alias("min_spend"),
         F.max("lifetime_spend").cast("decimal(38,2)").alias("max_spend"))
 

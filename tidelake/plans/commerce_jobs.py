@@ -22,7 +22,7 @@ from tidelake.operators.snapshots import build_history, latest_version, read_as_
 from tidelake.operators.windows import latest_per_key
 from tidelake.plans import commerce as c
 from tidelake.session import run_folder
-from tidelake.sources.files import publish, read_published, read_table, replace_table
+from tidelake.sources.files import publish, publish_state, read_published, read_table, replace_table, write_state
 
 RUN_START = "2026-07-01 02:00:00"
 INCREMENTAL = {"shop_orders": "orders", "payments": "payments", "order_lines": "items"}
@@ -175,8 +175,8 @@ def extract(spark: SparkSession, root: str, warehouse: str, run_start: str = RUN
             control: DataFrame | None = None) -> DataFrame:
     """Land bronze by the control table, then write the advanced control table; returns the summary."""
     ctl = control if control is not None else _current_control(spark, root, warehouse)
-    summary, _ = extract_by_control(spark, ctl, source_tables(spark, root), run_start, f"{warehouse}/bronze")
-    publish(advance_watermark(ctl, summary.where("load_type IS NOT NULL"), run_start).coalesce(1),
+    summary, landed = extract_by_control(spark, ctl, source_tables(spark, root), run_start, f"{warehouse}/bronze")
+    publish(advance_watermark(ctl, summary.where(F.col("table_name").isin(list(landed))), run_start).coalesce(1),
             f"{warehouse}/control")
     return summary
 
@@ -202,47 +202,58 @@ def nightly_run(spark: SparkSession, root: str, warehouse: str, run_start: str =
 
     Order: record the run start; land bronze by control table; replace full silver tables; merge
     the incremental batches; write gold dimensions, calendar and fact; run the star tests (a
-    duplicate or NULL line id fails the run; relationship findings are recorded); advance the
-    watermarks only after success; append a run audit row.
+    duplicate or NULL line id fails the run; relationship findings are recorded); publish gold;
+    advance the watermarks of the tables that were landed. A run that stops for any reason leaves
+    an audit row, and gold and watermarks as they were.
     """
     started = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    done: dict = {"counts": {}, "findings": []}
+    try:
+        fact = _nightly_steps(spark, root, warehouse, run_start, done)
+    except Exception as error:
+        findings = done["findings"] or [f"{type(error).__name__}: {str(error)[:200]}"]
+        _append_audit(spark, warehouse, run_start, started, "failed", done["counts"], findings)
+        raise
+    _append_audit(spark, warehouse, run_start, started, "succeeded", done["counts"], done["findings"])
+    return fact
+
+
+def _nightly_steps(spark: SparkSession, root: str, warehouse: str, run_start: str, done: dict) -> DataFrame:
+    """The run's steps; notes source row counts and test findings in ``done`` as they come."""
     ctl = _current_control(spark, root, warehouse)
     summary, landed = extract_by_control(spark, ctl, source_tables(spark, root), run_start, f"{warehouse}/bronze")
-    summary = summary.cache()
+    done["counts"] = {row["table_name"]: row["rows_landed"] for row in summary.collect()}  # one row per source table
     customers = refresh(c.silver_customers(spark.read.parquet(landed["shop_customers"])), warehouse, "customers")
     products = refresh(c.silver_products(spark.read.parquet(landed["shop_products"])), warehouse, "products")
     suppliers = refresh(c.silver_supplier_prices(_t(spark, root, "supplier_prices")), warehouse, "supplier_prices")
     refresh(c.silver_marketing_spend(_t(spark, root, "marketing_spend")), warehouse, "marketing_spend")
-    silver = {}
-    for source, name in INCREMENTAL.items():
-        batch = spark.read.parquet(landed[source])
-        silver[name] = merge_into_silver(spark, warehouse, name, batch)
-    dim_c = replace_table(c.dim_customer(customers), f"{warehouse}/gold/dim_customer")
-    dim_p = replace_table(c.dim_product(products, suppliers), f"{warehouse}/gold/dim_product")
+    silver = {name: merge_into_silver(spark, warehouse, name, spark.read.parquet(landed[source]))
+              for source, name in INCREMENTAL.items()}
+
+    gold = {"dim_customer": c.dim_customer(customers), "dim_product": c.dim_product(products, suppliers),
+            "fact_sales": c.fact_sales(silver["items"], silver["orders"])}
     span = silver["orders"].agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
     if span["lo"] is not None:
-        replace_table(calendar_dimension(spark, str(span["lo"]), str(span["hi"])), f"{warehouse}/gold/dim_date")
-    fact = replace_table(c.fact_sales(silver["items"], silver["orders"]), f"{warehouse}/gold/fact_sales")
-    tests = c.star_tests(fact, dim_c, dim_p).collect()  # four rows
-    hard = [t for t in tests if t["test_name"] in ("unique_order_item_id", "not_null_order_item_id")]
-    status = "succeeded"
-    if any(not t["passed"] for t in hard):
-        status = "failed"
-        _append_audit(spark, warehouse, run_start, started, status, summary, tests)
-        raise RuntimeError("star tests failed: " + ", ".join(t["test_name"] for t in hard if not t["passed"]))
-    publish(advance_watermark(ctl, summary, run_start).coalesce(1), f"{warehouse}/control")
-    _append_audit(spark, warehouse, run_start, started, status, summary, tests)
-    return fact
+        gold["dim_date"] = calendar_dimension(spark, str(span["lo"]), str(span["hi"]))
+    written = {name: write_state(df, f"{warehouse}/gold/{name}") for name, df in gold.items()}
+    tested = [spark.read.parquet(written[name]) for name in ("fact_sales", "dim_customer", "dim_product")]
+    failed = [test["test_name"] for test in c.star_tests(*tested).collect() if not test["passed"]]  # four rows
+    done["findings"] = failed
+    if hard := [name for name in failed if name in ("unique_order_item_id", "not_null_order_item_id")]:
+        raise RuntimeError("star tests failed: " + ", ".join(hard))
+    for name, path in written.items():
+        publish_state(spark, f"{warehouse}/gold/{name}", path)
+    loaded = summary.where(F.col("table_name").isin(list(landed)))
+    publish(advance_watermark(ctl, loaded, run_start).coalesce(1), f"{warehouse}/control")
+    return tested[0]
 
 
 def _append_audit(spark: SparkSession, warehouse: str, run_start: str, started: dt.datetime, status: str,
-                  summary: DataFrame, tests: list) -> None:
+                  counts: dict[str, int], findings: list[str]) -> None:
     ended = dt.datetime.now(dt.UTC).replace(tzinfo=None)
     run_id = f"{run_start[:10]}-{uuid.uuid4().hex[:8]}"
-    counts = {r["table_name"]: r["rows_landed"] for r in summary.collect()}  # one row per source table
-    failed = [t["test_name"] for t in tests if not t["passed"]]
     row = [(run_id, dt.datetime.fromisoformat(run_start), started, ended, status,
-            counts, ",".join(failed) or None)]
+            counts, ",".join(findings) or None)]
     df = spark.createDataFrame(row, "run_id string, run_start timestamp_ntz, started_at timestamp_ntz, "
                                     "ended_at timestamp_ntz, status string, source_rows map<string,bigint>, "
                                     "warnings string")
@@ -335,7 +346,7 @@ def orders_partitioned_by_month(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*RAW_SCHEMAS["shop_orders"], F.col("range_id").cast("int"))
 
 
-def order_lines_compaction(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
+def order_lines_compaction(spark: SparkSession, root: str, files: int | None = None) -> DataFrame:
     dst = f"{run_folder(spark, 'commerce')}/layout/order_lines_compacted"
     return compact(_t(spark, root, "order_lines"), dst, files)
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.functions.measures import half_up_mean
 from tidelake.operators.merges import merge_report, upsert
 from tidelake.operators.quality import reconcile
 from tidelake.operators.windows import top_k, top_n_exact
@@ -42,7 +43,7 @@ def city_revenue_summary(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
     return (with_hotel(completed(bookings), hotels, ["city"]).groupBy("city").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.sum("amount").cast("decimal(28,2)").alias("revenue"),
-        F.round(F.avg("amount"), 2).cast("decimal(22,2)").alias("avg_amount"),
+        half_up_mean("amount", 2).cast("decimal(22,2)").alias("avg_amount"),
         F.max("amount").alias("max_amount"),
         F.countDistinct("customer_id").alias("customers")))
 
@@ -51,7 +52,7 @@ def revenue_by_category(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
     return (with_hotel(completed(bookings), hotels, ["category"]).groupBy("category").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.round(F.sum("amount"), 2).cast("decimal(28,2)").alias("revenue"),
-        F.round(F.avg("amount"), 2).cast("decimal(22,2)").alias("avg_amount")))
+        half_up_mean("amount", 2).cast("decimal(22,2)").alias("avg_amount")))
 
 
 def top_hotels_per_city(bookings: DataFrame, hotels: DataFrame, n: int = 3) -> DataFrame:

@@ -121,7 +121,7 @@ def rental_rerun_check(spark: SparkSession, root: str) -> DataFrame:
     return rerun_diff(a, b, ["rental_id"], "rerun").unionByName(rerun_diff(a, c, ["rental_id"], "new_file"))
 
 
-def rental_fact_clustered(spark: SparkSession, root: str, files: int = 8) -> DataFrame:
+def rental_fact_clustered(spark: SparkSession, root: str, files: int | None = None) -> DataFrame:
     wh = run_folder(spark, "rentals")
     fact = r.rental_fact(r.split_rentals(r.parsed_rentals(read_table(spark, root, "rental_log")))[0])
     return cluster_by(fact, f"{wh}/gold/fact_rental_clustered", ["depot_code", "checkout_date_key"], files)

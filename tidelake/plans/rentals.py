@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.functions.measures import add_duration, band, clip_days, whole_years
+from tidelake.functions.measures import add_duration, band, clip_days, half_up_mean, half_up_quotient, whole_years
 from tidelake.functions.text import (date_key, extract_token, first_match, is_blank, letters_upper,
                                      parse_amount, parse_date, parse_timestamp_ntz, title_words, trim_ws)
 from tidelake.operators.joins import split_matched
@@ -165,7 +165,7 @@ def billing_fact(matched: DataFrame) -> DataFrame:
 
 def avg_duration_by_asset(fact: DataFrame) -> DataFrame:
     return (fact.where(F.col("is_returned") == 1).groupBy("asset_type")
-            .agg(F.round(F.avg("rental_duration_days"), 2).cast("double").alias("avg_duration_days"),
+            .agg(half_up_mean("rental_duration_days", 2).cast("double").alias("avg_duration_days"),
                  F.count(F.lit(1)).alias("rentals")))
 
 
@@ -176,7 +176,7 @@ def depot_utilisation(fact: DataFrame, depots: DataFrame, days: int = 30) -> Dat
     per = joined.groupBy("depot_name", "fleet_size").agg(F.sum("_used").alias("_used"))
     capacity = F.col("fleet_size").cast("decimal(20,0)") * F.lit(days)
     pct = F.when(F.coalesce(F.col("fleet_size"), F.lit(0)) != 0,
-                 F.round(F.col("_used") * 100 / capacity, 1)).cast("double")
+                 half_up_quotient(F.col("_used") * 100, capacity, 1)).cast("double")
     return per.select("depot_name", "fleet_size",
                       F.round("_used", 1).cast("double").alias("asset_days_used"),
                       pct.alias("utilisation_pct"))
@@ -186,7 +186,7 @@ def revenue_by_payer(bills: DataFrame) -> DataFrame:
     return bills.groupBy("payer_type").agg(
         F.count(F.lit(1)).alias("bills"),
         F.round(F.sum("amount_inr"), 0).cast("decimal(28,0)").alias("revenue"),
-        F.round(F.avg("amount_inr"), 0).cast("decimal(28,0)").alias("avg_bill"))
+        half_up_mean("amount_inr", 0).cast("decimal(28,0)").alias("avg_bill"))
 
 
 def revenue_per_rental_by_depot(bills: DataFrame, fact: DataFrame, depots: DataFrame) -> DataFrame:
@@ -198,7 +198,7 @@ def revenue_per_rental_by_depot(bills: DataFrame, fact: DataFrame, depots: DataF
                                            F.countDistinct("rental_id").alias("_rentals"))
     return per.select("depot_name", "bills",
                       F.round("_rev", 0).cast("decimal(28,0)").alias("revenue"),
-                      F.round(F.col("_rev") / F.col("_rentals"), 0).cast("decimal(28,0)")
+                      half_up_quotient(F.col("_rev"), F.col("_rentals"), 0).cast("decimal(28,0)")
                       .alias("revenue_per_rental"))
 
 

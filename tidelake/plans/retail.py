@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.operators.hierarchy import closure, rollup, subtree
+from tidelake.operators.hierarchy import closure, subtree, tree_totals
 from tidelake.operators.merges import apply_cdc, cdc_audit
 
 PRODUCT_COLUMNS = ["product_id", "product_name", "unit_price"]
@@ -28,9 +28,8 @@ def employee_closure(employees: DataFrame) -> DataFrame:
 
 def rep_revenue_rollup(employees: DataFrame, orders: DataFrame) -> DataFrame:
     """Completed revenue of each employee and of everyone below them; 0 when none."""
-    pairs = closure(employees, "employee_id", "manager_id")
     done = orders.where(F.col("completed")).select(F.col("sales_rep_id").alias("employee_id"), "revenue")
-    out = rollup(pairs, done, "employee_id", "revenue", "own_revenue", "team_revenue")
+    out = tree_totals(employees, "employee_id", "manager_id", done, "employee_id", "revenue", "own_revenue", "team_revenue")
     return out.select("employee_id", F.col("own_revenue").cast("decimal(28,2)"),
                       F.col("team_revenue").cast("decimal(28,2)"))
 

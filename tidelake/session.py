@@ -28,8 +28,7 @@ def shared_root(spark: SparkSession) -> str:
     if sc.master.startswith("local"):
         # A single-machine session: a local folder is visible to every task.
         root = tempfile.mkdtemp(prefix="tidelake-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        sc.setCheckpointDir(root)  # later calls find it there
         return root
     raise RuntimeError(
         "set spark.checkpoint.dir to a folder shared by all executors; "
@@ -43,8 +42,12 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 
 def build_session(app: str = "tidelake", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs are written for: ANSI on, UTC, adaptive execution."""
+                  shuffle_partitions: int | None = None, work: str | None = None) -> SparkSession:
+    """A session with the settings the jobs are written for: ANSI on, UTC, adaptive execution.
+
+    ``work`` becomes spark.checkpoint.dir, the folder for written tables, which a running session can
+    no longer change. On a cluster it must be one that every executor can reach.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
@@ -58,6 +61,8 @@ def build_session(app: str = "tidelake", master: str | None = None,
         .config("spark.sql.files.maxPartitionBytes", "256m")
         .config("spark.ui.enabled", "false")
     )
+    if work:
+        builder = builder.config("spark.checkpoint.dir", work)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

@@ -10,10 +10,13 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidelake.session import run_folder
+
 
 def table_path(root: str, name: str) -> str:
     """Location of a named Parquet table under a root folder."""
@@ -80,20 +83,47 @@ def publish(df: DataFrame, table_root: str) -> DataFrame:
     it is appended to ``_published``; readers take the newest entry. Earlier states stay on
     storage, and a failed write leaves the current state untouched.
     """
-    spark = df.sparkSession
+    path = write_state(df, table_root)
+    publish_state(df.sparkSession, table_root, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def write_state(df: DataFrame, table_root: str) -> str:
+    """Write a table's next rows to a folder of their own, unseen by readers; returns the folder."""
     now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
     path = f"{table_root.rstrip('/')}/state-{now:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def publish_state(spark: SparkSession, table_root: str, path: str) -> None:
+    """Make a written state the one that readers see."""
+    now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
     (spark.createDataFrame([(path, now)], "path string, published_at timestamp_ntz")
      .coalesce(1).write.mode("append").parquet(f"{table_root.rstrip('/')}/_published"))
-    return spark.read.parquet(path)
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder, or None if it does not exist. Any other failure to read it is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def stored_once(df: DataFrame, label: str) -> DataFrame:
+    """Write rows that must not be computed twice to the shared work folder, and read them back."""
+    path = run_folder(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def current_path(spark: SparkSession, table_root: str) -> str | None:
     """Folder of the newest published state of a table, or None if nothing was published."""
-    try:
-        log = spark.read.parquet(f"{table_root.rstrip('/')}/_published")
-    except Exception:  # no publication log yet: the table does not exist
+    log = read_if_present(spark, f"{table_root.rstrip('/')}/_published")
+    if log is None:  # no publication log yet: the table does not exist
         return None
     row = log.orderBy(F.col("published_at").desc(), F.col("path").desc()).first()  # one row
     return row["path"] if row else None

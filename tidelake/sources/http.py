@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.sources.files import stored_once
+
 # fetch(subject, page, limit) -> (http status, body text or None)
 Fetch = Callable[[str, int, int], tuple[int, str | None]]
 # send(key, payload) -> None; raises ConnectionError on a transient failure
@@ -24,7 +26,10 @@ PAGE_SCHEMA = "subject string, page int, status int, body string"
 
 
 def fetch_pages(requests: DataFrame, fetch: Fetch, limit: int = 10) -> DataFrame:
-    """One response row per (subject, page) request; a failed call is status 0 with no body."""
+    """One response row per (subject, page) request; a failed call is status 0 with no body.
+
+    The responses are stored before they are used, so each request is made once.
+    """
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
@@ -35,7 +40,7 @@ def fetch_pages(requests: DataFrame, fetch: Fetch, limit: int = 10) -> DataFrame
                     status, body = 0, None
                 out.append((subject, int(page), int(status), body))
             yield pd.DataFrame(out, columns=["subject", "page", "status", "body"])
-    return requests.mapInPandas(call, PAGE_SCHEMA)
+    return stored_once(requests.mapInPandas(call, PAGE_SCHEMA), "responses")
 
 
 def ingest_pages(subjects: DataFrame, fetch: Fetch, page_cap: int = 5, limit: int = 10) -> DataFrame:
@@ -69,7 +74,8 @@ def deliver_with_retry(df: DataFrame, key: str, payload: str, send: Send, attemp
                        wait: float = 1.0) -> DataFrame:
     """Send each row; retry only ConnectionError with a fixed wait; give up on that row and go on.
 
-    Returns one outcome row per key: attempts made, 'delivered' or 'failed', and the last error.
+    Returns one outcome row per key: attempts made, 'delivered' or 'failed', and the last error. The
+    outcomes are stored before they are returned, so reading them does not send anything again.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -90,5 +96,6 @@ def deliver_with_retry(df: DataFrame, key: str, payload: str, send: Send, attemp
                         break
                 out.append((int(k), n, status, error))
             yield pd.DataFrame(out, columns=["key", "attempts", "status", "error"])
-    return df.select(F.col(key), F.col(payload).cast("string")).mapInPandas(run, DELIVERY_SCHEMA)
+    outcomes = df.select(F.col(key), F.col(payload).cast("string")).mapInPandas(run, DELIVERY_SCHEMA)
+    return stored_once(outcomes, "deliveries")
 

@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from tidelake.operators.windows import latest_per_key
 from tidelake.plans import commerce as c
 from tidelake.session import run_folder
-from tidelake.sources.files import publish, read_published, read_table
+from tidelake.sources.files import publish, read_if_present, read_published, read_table
 
 
 def land_batches(df: DataFrame, landing: str, batch_col: str = "ingest_date") -> str:
     """Lay a table out as one folder per batch value, the way a nightly extract lands it."""
-    df.write.mode("errorifexists").partitionBy(batch_col).parquet(landing)
+    df.hint("rebalance", batch_col).write.mode("errorifexists").partitionBy(batch_col).parquet(landing)
     return landing
 
 
@@ -39,9 +39,8 @@ def _order(version: str, batch_col: str, tiebreak: Sequence[str]) -> list:
 def read_state(spark: SparkSession, state_root: str, keys: Sequence[str], version: str, batch_col: str,
                tiebreak: Sequence[str]) -> DataFrame | None:
     """The merged table: per key, the newest row over every committed micro-batch's changes."""
-    try:
-        changes = spark.read.parquet(f"{state_root}/changes")
-    except Exception:  # nothing committed yet
+    changes = read_if_present(spark, f"{state_root}/changes")
+    if changes is None:  # nothing committed yet
         return None
     return latest_per_key(changes, keys, _order(version, batch_col, tiebreak)).drop("batch_id")
 
