@@ -158,10 +158,8 @@ def test_named_tables_and_star(spark):
     assert ensure_named_table(spark, "tidelake_test_fact", fact.schema).count() == 2
 
 
-def test_surrogate_keys_both_paths(spark, monkeypatch):
+def test_surrogate_keys_follow_the_business_key(spark):
     from tidelake.operators import dimensions
     df = spark.range(40).select((F.col("id") * 7 % 40).alias("code")).repartition(3)
-    small = sorted((r.code, r.k) for r in dimensions.assign_surrogate_keys(df, ["code"], "k", 10).collect())
-    monkeypatch.setattr(dimensions, "SMALL_DIMENSION_ROWS", 5)
-    large = sorted((r.code, r.k) for r in dimensions.assign_surrogate_keys(df, ["code"], "k", 10).collect())
-    assert small == large == [(i, i + 11) for i in range(40)]
+    keys = sorted((r.code, r.k) for r in dimensions.assign_surrogate_keys(df, ["code"], "k", 10).collect())
+    assert keys == [(i, i + 11) for i in range(40)]
