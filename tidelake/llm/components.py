@@ -18,24 +18,27 @@ def _towards_least(edges: DataFrame) -> DataFrame:
     return edges.join(least, "a")
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether each node points to one other at most, and none of those points on."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("points"), F.lit(0).alias("centre")).union(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("points"), F.lit(1).alias("centre")))
+    nodes = ends.groupBy("node").agg(F.sum("points").alias("points"), F.max("centre").alias("centre"))
+    return nodes.where("points + centre > 1 and points > 0").isEmpty()
+
+
 def component_labels(links: DataFrame) -> DataFrame:
     """(node, label) for each node that a link (a, b) names: the least node that it is connected to.
 
-    Alternates two steps until nothing changes: larger neighbours move to the least neighbour, then
+    Alternates two steps until only stars are left: larger neighbours move to the least neighbour, then
     smaller ones do. The number of rounds grows with the logarithm of the longest path. Null nodes
     and links of a node to itself are left out.
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    seen = None
-    while True:
+    while not _only_stars(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _towards_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         edges = stored(larger.distinct(), "links")
         smaller = _towards_least(edges).select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
         edges = stored(smaller.where("a <> b").distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
-            break
-        seen = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("label")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct())

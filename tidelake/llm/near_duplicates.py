@@ -6,10 +6,11 @@ that arrived first, so two sketches agree at a place with the probability Jaccar
 run stops as soon as its next arrival comes too late to matter. Sketches are cut into bands, and
 texts that share a band are candidates.
 
-Texts with the same words are one text from the start, so copies cost nothing later. Within a band
-each text is compared with one other text only, never with all of them. Texts that stay apart from
-a neighbour in a band meet other neighbours in further rounds, until a round finds no new link.
-Every link is verified on the whole texts: they share at least 0.8 of their distinct runs.
+Texts with the same words are one text from the start, so copies cost nothing later. The texts of a
+band are never all compared: each round draws a few of them at random, and each text is compared
+with the likeliest of those in other classes, going by one bit of each place of their sketches.
+Linked classes are merged, and rounds go on until one finds no new link. Every link is verified on
+the whole texts: they share at least 0.8 of their distinct runs.
 
 Words stand between spaces, tabs and line ends. A text of one to four words is one run. Texts
 without words, null ones included, are no duplicates of anything.
@@ -21,6 +22,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,9 +35,16 @@ RUN = 5  # words
 SIMILARITY = 0.8
 BANDS, BAND_PLACES = 32, 5  # texts at 0.8 share no band once in 300,000 times
 PLACES = BANDS * BAND_PLACES
-PAIRS_AT_ONCE = 500  # pairs of texts compared together
+DRAWN = 12  # texts that a round draws from each band
+COMPARED = 4  # drawn texts that a text is compared with in a round
+TEXTS_AT_ONCE = 250  # texts sketched together
+PAIR_BYTES = 2 << 20  # text of pairs compared together
 
-SKETCH = T.StructType([T.StructField("text_key", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType(), False))])
+BITS = ("bits0", "bits1", "bits2")  # one bit of each place
+
+SKETCH = T.StructType([
+    T.StructField("text_key", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType(), False)),
+    *(T.StructField(name, T.LongType()) for name in BITS)])
 
 
 def runs_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -82,12 +91,24 @@ def sketches(text: np.ndarray, keys: np.ndarray, texts: int) -> np.ndarray:
 
 def sketch_texts(texts: pa.Array) -> pa.Array:
     """A 128-bit key of each text's words, and its bands; null and empty without words."""
-    keys, bands = [np.zeros((0, 2), np.uint64)], [np.zeros((0, BANDS), np.uint64)]
+    keys, bands, bits = [np.zeros((0, 2), np.uint64)], [np.zeros((0, BANDS), np.uint64)], [np.zeros((0, len(BITS)), np.int64)]
     for _, _, data, offsets in text_blocks(texts):
         words = split_words(data, offsets, UNSPACED)
         start, end = words.bounds[:-1], words.bounds[1:]
         keys.append(np.stack([span_keys(words.keys, start, end), span_keys(mixed(words.keys + np.uint64(1)), start, end)], axis=1))
-        winner = sketches(*runs_of(words), len(offsets) - 1).reshape(-1, BANDS, BAND_PLACES)
+        text, run = runs_of(words)
+        order = np.argsort(text, kind="stable")
+        text, run = text[order], run[order]
+        winner = [np.zeros((0, PLACES), np.uint64)]
+        for low in range(0, len(offsets) - 1, TEXTS_AT_ONCE):
+            high = min(low + TEXTS_AT_ONCE, len(offsets) - 1)
+            own = slice(*np.searchsorted(text, (low, high)))
+            winner.append(sketches(text[own] - low, run[own], high - low))
+        winner = np.concatenate(winner)
+        odd = np.zeros((len(winner), 64 * len(BITS)), np.uint8)
+        odd[:, :PLACES] = winner & np.uint64(1)
+        bits.append(np.packbits(odd, axis=1).view(np.int64))
+        winner = winner.reshape(-1, BANDS, BAND_PLACES)
         band = np.arange(BANDS, dtype=np.uint64)[None, :]
         for place in range(BAND_PLACES):
             band = mixed(band * np.uint64(FACTOR) + winner[:, :, place])
@@ -99,7 +120,8 @@ def sketch_texts(texts: pa.Array) -> pa.Array:
     text_key = pa.compute.if_else(pa.array(~empty), text_key, pa.scalar(None, pa.binary()))
     ends = np.concatenate([[0], np.cumsum(np.where(empty, 0, BANDS))])
     lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bands[~empty].ravel().view(np.int64)))
-    return pa.StructArray.from_arrays([text_key, lists], [field.name for field in SKETCH])
+    bits = np.concatenate(bits)
+    return pa.StructArray.from_arrays([text_key, lists, *(pa.array(bits[:, i]) for i in range(len(BITS)))], [field.name for field in SKETCH])
 
 
 def _distinct_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -115,9 +137,12 @@ def _distinct_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def shared_runs(left: pa.Array, right: pa.Array) -> np.ndarray:
     """The Jaccard similarity of the distinct runs of each pair of texts."""
-    found = [np.zeros(0)]
-    for start in range(0, len(left), PAIRS_AT_ONCE):
-        a, b = left.slice(start, PAIRS_AT_ONCE), right.slice(start, PAIRS_AT_ONCE)
+    found, start = [np.zeros(0)], 0
+    sizes = np.cumsum([0, *(pa.compute.binary_length(left).to_numpy() + pa.compute.binary_length(right).to_numpy())])
+    while start < len(left):
+        size = max(1, int(np.searchsorted(sizes, sizes[start] + PAIR_BYTES)) - start)
+        a, b = left.slice(start, size), right.slice(start, size)
+        start += size
         (keys, of), (others, of_others) = _distinct_runs(a), _distinct_runs(b)
         both = of[np.isin(keys, others, assume_unique=True)]
         both, either = np.bincount(both, minlength=len(a)), np.bincount(np.concatenate([of, of_others]), minlength=len(a))
@@ -133,42 +158,53 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").where(similarity("a_text", "b_text") >= SIMILARITY).select("a", "b")
 
 
+def _likely_pairs(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """(a, b): each text b with the likeliest of the drawn texts a that share a band but not its label."""
+    labelled = members.join(labels, F.col("text_key") == F.col("node")).select("band", "text_key", "label", *BITS)
+    orders = [F.xxhash64("text_key", F.lit(turn * DRAWN + i)) for i in range(DRAWN)]
+    drawn = F.transform(F.array(*(F.min(F.struct(order.alias("order"), "text_key", "label", *BITS)) for order in orders)),
+                        lambda text: text.dropFields("order"))
+    drawn = stored(labelled.groupBy("band").agg(F.array_distinct(drawn).alias("drawn")), "drawn-texts")
+    unlike = lambda text: sum((F.bit_count(text[name].bitwiseXOR(F.col(name))) for name in BITS), F.lit(0))
+    others = F.transform(F.filter("drawn", lambda text: text["label"] != F.col("label")),
+                         lambda text: F.struct(unlike(text).alias("unlike"), text["text_key"].alias("a")))
+    # Of each band the likeliest few, then the likeliest few of all bands.
+    nearest = F.slice(F.array_sort(others), 1, COMPARED)
+    met = labelled.join(drawn, "band").select(F.col("text_key").alias("b"), nearest.alias("near")).where(F.size("near") > 0)
+    near = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))), 1, COMPARED)  # of BANDS lists at most
+    return met.groupBy("b").agg(near.alias("near")).select("b", F.explode("near.a").alias("a"))
+
+
 def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, class_id) for each row: the least key among the documents that it is connected to.
 
     Near duplicates of near duplicates are in one class. A document without any has its own key.
     """
-    documents = documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    documents = documents.select(F.col(key).alias("doc"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     sketch = F.arrow_udf(sketch_texts, SKETCH)
-    sketched = stored(documents.select("doc", sketch("text").alias("s")).select("doc", "s.*"), "sketches")
-    distinct = sketched.where("text_key is not null").groupBy("text_key").agg(F.min("doc").alias("doc"), F.first("bands").alias("bands"))
-    distinct = stored(distinct, "distinct-texts")
+    sketched = stored(documents.select("doc", "text_hash", sketch("text").alias("s")).select("doc", "text_hash", "s.*"), "sketches")
+    distinct = sketched.where("text_key is not null").groupBy("text_key").agg(
+        F.min(F.struct("doc", "text_hash")).alias("least"), *(F.first(name).alias(name) for name in ("bands", *BITS)))
+    distinct = stored(distinct.select("text_key", "least.*", "bands", *BITS), "distinct-texts")
 
     # Bands that several texts share, and the texts in them.
     members = distinct.select("text_key", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low <> high")
     members = stored(members.join(stored(shared.select("band"), "shared-bands"), "band"), "band-members")
-    needed = distinct.join(members.select("text_key").distinct(), "text_key", "left_semi").select("doc", "text_key")
-    # Ids may repeat, so the text's own key decides which row is meant.
-    texts = documents.join(needed, "doc").select("text", "text_key", sketch("text").text_key.alias("own_key"))
-    texts = stored(texts.where("own_key = text_key").dropDuplicates(["text_key"]).select("text_key", "text"), "candidate-texts")
+    needed = distinct.join(members.select("text_key").distinct(), "text_key", "left_semi").select("doc", "text_hash", "text_key")
+    texts = documents.join(stored(needed, "candidates"), ["doc", "text_hash"]).dropDuplicates(["text_key"]).select("text_key", "text")
+    texts = stored(texts, "candidate-texts")
 
-    labels = stored(texts.select(F.col("text_key").alias("node"), F.col("text_key").alias("label")), "labels")
+    labels = distinct.join(texts.select("text_key"), "text_key", "left_semi")
+    labels = stored(labels.select(F.col("text_key").alias("node"), F.col("text_key").alias("label"), *BITS), "labels")
     for turn in count():
-        labelled = members.join(labels, F.col("text_key") == F.col("node")).select("band", "text_key", "label")
-        order = F.col("text_key") if turn == 0 else F.xxhash64("text_key", F.lit(turn))
-        centre = labelled.groupBy("band").agg(F.min(F.struct(order.alias("order"), "text_key", "label")).alias("centre"))
-        centre = stored(centre.select("band", F.col("centre.text_key").alias("a"), F.col("centre.label").alias("a_label")), "centres")
-        pairs = labelled.join(centre, "band").where("label <> a_label").select("a", F.col("text_key").alias("b")).distinct()
-        links = stored(_linked(pairs, texts), "verified-links")
+        links = stored(_linked(_likely_pairs(members, labels, turn), texts), "verified-links")
         if links.isEmpty():
-            if turn:
-                break
-            continue
+            break
         of = {side: labels.select(F.col("node").alias(side), F.col("label").alias(f"{side}_label")) for side in "ab"}
         between = links.join(of["a"], "a").join(of["b"], "b").select(F.col("a_label").alias("a"), F.col("b_label").alias("b"))
         merged = component_labels(between).select(F.col("node").alias("label"), F.col("label").alias("new_label"))
-        labels = labels.join(merged, "label", "left").select("node", F.coalesce("new_label", "label").alias("label"))
+        labels = labels.join(merged, "label", "left").select("node", F.coalesce("new_label", "label").alias("label"), *BITS)
         labels = stored(labels, "labels")
 
     in_class = distinct.select("text_key", "doc").join(labels, F.col("text_key") == F.col("node"), "left")
