@@ -44,6 +44,51 @@ def rental_bronze_landing(spark: SparkSession, root: str, run_ts: str = RUN_TS)
     return landing_report(bronze)
 
 
+def write_silver_rentals(log: DataFrame, warehouse: str) -> dict[str, DataFrame]:
+    """Replace the valid and the quarantined rentals; together they must hold every rental id once."""
+    valid, quarantined = r.split_rentals(r.parsed_rentals(log))
+    out = {"silver_rentals": replace_table(valid, f"{warehouse}/silver/rentals"),
+           "silver_quarantine": replace_table(quarantined, f"{warehouse}/silver/quarantine")}
+    if sum(df.count() for df in out.values()) != log.select("rental_id").distinct().count():
+        raise RuntimeError("valid plus quarantined rentals differ from the distinct rental ids")
+    return out
+
+
+def write_silver_billing(bill_lines: DataFrame, valid: DataFrame, warehouse: str) -> dict[str, DataFrame]:
+    """Replace the bills with a valid rental and those without one; together they must hold every line."""
+    matched, unmatched = r.split_bills(r.parsed_bills(bill_lines), valid)
+    out = {"silver_billing": replace_table(matched, f"{warehouse}/silver/billing"),
+           "silver_unmatched_bills": replace_table(unmatched, f"{warehouse}/silver/unmatched_bills")}
+    if sum(df.count() for df in out.values()) != bill_lines.count():
+        raise RuntimeError("matched plus unmatched bills differ from the bill lines")
+    return out
+
+
+def write_silver_customers(lines: DataFrame, warehouse: str) -> dict[str, DataFrame]:
+    """Replace the clean customers, with reports of unread dates and of customer types that map to nothing."""
+    out = {"silver_customers": r.silver_customers(lines), "checks_customer_dates": r.unread_customer_dates(lines),
+           "checks_customer_types": r.unmapped_types(lines, "customer_type", "customer_id", r.CUSTOMER_TYPE_RULES)}
+    return {name: replace_table(df, f"{warehouse}/{name.replace('_', '/', 1)}") for name, df in out.items()}
+
+
+def rental_silver_rentals(spark: SparkSession, root: str) -> DataFrame:
+    """Write clean rentals and their quarantine; returns the valid ones."""
+    written = write_silver_rentals(read_table(spark, root, "rental_log"), run_folder(spark, "rentals"))
+    return written["silver_rentals"].select(*r.RENTAL_COLUMNS)
+
+
+def rental_silver_billing(spark: SparkSession, root: str) -> DataFrame:
+    """Write clean bills of valid rentals and the unmatched ones; returns the matched ones."""
+    warehouse = run_folder(spark, "rentals")
+    valid = write_silver_rentals(read_table(spark, root, "rental_log"), warehouse)["silver_rentals"]
+    return write_silver_billing(read_table(spark, root, "rental_bills"), valid, warehouse)["silver_billing"]
+
+
+def rental_silver_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Write clean customers and the reports on their raw values; returns the customers."""
+    return write_silver_customers(read_table(spark, root, "rental_customers"), run_folder(spark, "rentals"))["silver_customers"]
+
+
 def build(raw: dict[str, DataFrame], warehouse: str, run_ts: str = RUN_TS) -> dict[str, DataFrame]:
     """Bronze, six silver and five gold tables with checks at each layer; returns them all.
 
@@ -62,24 +107,18 @@ def build(raw: dict[str, DataFrame], warehouse: str, run_ts: str = RUN_TS) -> di
         out[name] = replace_table(df, f"{warehouse}/{name.replace('_', '/', 1)}")
         return out[name]
 
-    parsed = r.parsed_rentals(bronze["rental_log"].drop("ingested_at"))
-    valid_raw, quarantined_raw = r.split_rentals(parsed)
-    customers = put("silver_customers", r.silver_customers(bronze["rental_customers"].drop("ingested_at")))
-    valid = put("silver_rentals", valid_raw)
-    quarantined = put("silver_quarantine", quarantined_raw)
-    distinct_ids = bronze["rental_log"].select("rental_id").distinct().count()
-    if valid.count() + quarantined.count() != distinct_ids:
-        raise RuntimeError("valid plus quarantined rentals differ from the distinct rental ids")
-    bills = r.parsed_bills(bronze["rental_bills"].drop("ingested_at"))
-    matched_raw, unmatched_raw = r.split_bills(bills, valid)
-    matched = put("silver_billing", matched_raw)
-    unmatched = put("silver_unmatched_bills", unmatched_raw)
-    if matched.count() + unmatched.count() != bronze["rental_bills"].count():
-        raise RuntimeError("matched plus unmatched bills differ from the bill lines")
+    out |= write_silver_customers(bronze["rental_customers"].drop("ingested_at"), warehouse)
+    out |= write_silver_rentals(bronze["rental_log"].drop("ingested_at"), warehouse)
+    customers, valid = out["silver_customers"], out["silver_rentals"]
+    out |= write_silver_billing(bronze["rental_bills"].drop("ingested_at"), valid, warehouse)
+    matched = out["silver_billing"]
     depots = put("silver_depots", r.silver_depots(bronze["depots"].drop("ingested_at")))
     put("gold_dim_customer", r.customer_dimension(customers))
     put("gold_dim_depot", depots)
-    put("gold_dim_date", calendar_dimension(spark, "2026-05-01", "2026-07-31"))
+    days = valid.select(F.explode(F.array("checkout_ts", "checkin_ts")).cast("date").alias("day"))
+    span = days.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    if span["first"] is not None:
+        put("gold_dim_date", calendar_dimension(spark, str(span["first"]), str(span["last"])))
     fact = put("gold_fact_rental", r.rental_fact(valid))
     billing = put("gold_fact_billing", r.billing_fact(matched))
     checks = (null_counts(valid, "silver_rentals", ["rental_id", "checkout_ts", "checkin_ts", "rental_type"])
@@ -115,9 +154,8 @@ def rental_rerun_check(spark: SparkSession, root: str) -> DataFrame:
     log = raw["rental_log"]
     newest = log.agg(F.max("source_file")).first()[0]  # a single value
     without_newest = dict(raw, rental_log=log.where(F.col("source_file") != F.lit(newest)))
-    a = silver_rental_ids(build(without_newest, run_folder(spark, "rentals-a")))
-    b = silver_rental_ids(build(without_newest, run_folder(spark, "rentals-b")))
-    c = silver_rental_ids(build(raw, run_folder(spark, "rentals-c")))
+    warehouse = run_folder(spark, "rentals")  # one for all runs, so a run that appended would show
+    a, b, c = (silver_rental_ids(build(files, warehouse)) for files in (without_newest, without_newest, raw))
     return rerun_diff(a, b, ["rental_id"], "rerun").unionByName(rerun_diff(a, c, ["rental_id"], "new_file"))
 
 

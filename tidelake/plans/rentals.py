@@ -77,6 +77,32 @@ def silver_customers(raw: DataFrame) -> DataFrame:
         "source_file")
 
 
+def unread_customer_dates(raw: DataFrame) -> DataFrame:
+    """Per date column of the raw customer lines: filled values that each format, and all, fail to read."""
+    out = None
+    for column, formats in (("registered_on", REGISTERED_FORMATS), ("kyc_verified_on", [ISO_DATE])):
+        filled = ~is_blank(column)
+        failed = [F.count_if(filled & parse_date(column, [one]).isNull()) for one in formats]
+        part = raw.agg(F.count_if(filled).alias("filled"), F.array(*failed).alias("unread_by_format"),
+                       F.count_if(filled & parse_date(column, formats).isNull()).alias("unread"))
+        part = part.select(F.lit(column).alias("column_name"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def unmapped_types(raw: DataFrame, column: str, key: str, rules) -> DataFrame:
+    """Raw spellings that the type rules map to nothing, NULL and blank ones too, with their lines and ids."""
+    unmapped = raw.where(first_match(letters_upper(column), rules).isNull())
+    return unmapped.groupBy(F.col(column).alias("raw_value")).agg(
+        F.count("*").alias("lines"), F.countDistinct(key).alias("ids")).select(F.lit(column).alias("column_name"), "*")
+
+
+def rental_unmapped_types_query(spark: SparkSession, root: str) -> DataFrame:
+    """Customer and rental type spellings that silver maps to no standard value."""
+    return unmapped_types(_t(spark, root, "rental_customers"), "customer_type", "customer_id", CUSTOMER_TYPE_RULES).unionByName(
+        unmapped_types(_t(spark, root, "rental_log"), "rental_type", "rental_id", RENTAL_TYPE_RULES))
+
+
 def parsed_rentals(raw: DataFrame) -> DataFrame:
     """Latest file's row per rental, timestamps parsed and rental type mapped (before the split)."""
     one = _latest_file(raw, "rental_id", ["customer_id", "depot_code", "asset_id", "checkout_ts",
