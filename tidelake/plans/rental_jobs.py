@@ -115,7 +115,7 @@ def build(raw: dict[str, DataFrame], warehouse: str, run_ts: str = RUN_TS) -> di
     depots = put("silver_depots", r.silver_depots(bronze["depots"].drop("ingested_at")))
     put("gold_dim_customer", r.customer_dimension(customers))
     put("gold_dim_depot", depots)
-    days = valid.select(F.explode(F.array("checkout_ts", "checkin_ts")).cast("date").alias("day"))
+    days = valid.select(F.explode(F.array(F.to_date("checkout_ts"), F.to_date("checkin_ts"))).alias("day"))
     span = days.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
     if span["first"] is not None:
         put("gold_dim_date", calendar_dimension(spark, str(span["first"]), str(span["last"])))
