@@ -1,6 +1,6 @@
 """Repeated passages: find every stretch of twenty or more words that occurred before, and cut it out.
 
-Seed and extend: each text is thinned to anchors, runs of five words chosen so that any twenty equal
+Seed and extend: each text is thinned to anchors, runs of eight words chosen so that any twenty equal
 words in two texts have an equal anchor. Texts are joined on anchors that occur more than once.
 From there a match is extended to both sides: all windows of twenty words around such an anchor are
 compared, and overlapping windows that came before form one maximal repeat. Each window is compared
@@ -26,7 +26,7 @@ from tidelake.llm.stages import stored
 from tidelake.llm.words import UNSPACED, Words, mixed, span_keys, split_words, text_blocks
 
 PASSAGE = 20  # words
-ANCHOR = 5  # words
+ANCHOR = 8  # words
 CHOICES = PASSAGE - ANCHOR + 1  # anchors inside a window, of which the one with the least hash is taken
 
 
@@ -93,8 +93,8 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     around = found.join(often, "anchor").groupBy("doc").agg(F.collect_set(F.struct("start", "windows")).alias("around"))
     windows = stored(windows_around(documents.join(stored(around, "anchor-places"), "doc")), "windows")
     place = F.struct("doc", "start")
-    first = windows.groupBy("window", "more").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    later = windows.join(stored(first.drop("last"), "first-windows"), ["window", "more"]).where(place != F.col("first"))
+    first = windows.groupBy("window", "more").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = windows.join(stored(first, "first-windows"), ["window", "more"]).where(place != F.col("first"))
     return stored(later.groupBy("doc").agg(F.collect_set("start").alias("starts")), "later-windows")
 
 
