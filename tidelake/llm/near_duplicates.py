@@ -36,6 +36,7 @@ SIMILARITY = 0.8
 BANDS, BAND_PLACES = 32, 5  # texts at 0.8 share no band once in 300,000 times
 PLACES = BANDS * BAND_PLACES
 DRAWN = 12  # texts that a round draws from each band
+MAX_UNLIKE = 40  # of 160 bits; texts at 0.8 differ in 16 of them, give or take 4
 COMPARED = 4  # drawn texts that a text is compared with in a round
 TEXTS_AT_ONCE = 250  # texts sketched together
 PAIR_BYTES = 2 << 20  # text of pairs compared together
@@ -159,15 +160,20 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _likely_pairs(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """(a, b): each text b with the likeliest of the drawn texts a that share a band but not its label."""
-    labelled = members.join(labels, F.col("text_key") == F.col("node")).select("band", "text_key", "label", *BITS)
+    """(a, b): each text b with the likeliest of the drawn texts a that share a band but not its label.
+
+    Texts that were compared before, or whose sketches are too unlike, are not compared.
+    """
+    labelled = members.join(labels, F.col("text_key") == F.col("node")).select("band", "text_key", "label", "met", *BITS)
     orders = [F.xxhash64("text_key", F.lit(turn * DRAWN + i)) for i in range(DRAWN)]
     drawn = F.transform(F.array(*(F.min(F.struct(order.alias("order"), "text_key", "label", *BITS)) for order in orders)),
                         lambda text: text.dropFields("order"))
     drawn = stored(labelled.groupBy("band").agg(F.array_distinct(drawn).alias("drawn")), "drawn-texts")
     unlike = lambda text: sum((F.bit_count(text[name].bitwiseXOR(F.col(name))) for name in BITS), F.lit(0))
-    others = F.transform(F.filter("drawn", lambda text: text["label"] != F.col("label")),
-                         lambda text: F.struct(unlike(text).alias("unlike"), text["text_key"].alias("a")))
+    others = F.transform(
+        F.filter("drawn", lambda text: (text["label"] != F.col("label")) & ~F.array_contains("met", text["text_key"])),
+        lambda text: F.struct(unlike(text).alias("unlike"), text["text_key"].alias("a")))
+    others = F.filter(others, lambda text: text["unlike"] <= MAX_UNLIKE)
     # Of each band the likeliest few, then the likeliest few of all bands.
     nearest = F.slice(F.array_sort(others), 1, COMPARED)
     met = labelled.join(drawn, "band").select(F.col("text_key").alias("b"), nearest.alias("near")).where(F.size("near") > 0)
@@ -196,15 +202,19 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     texts = stored(texts, "candidate-texts")
 
     labels = distinct.join(texts.select("text_key"), "text_key", "left_semi")
-    labels = stored(labels.select(F.col("text_key").alias("node"), F.col("text_key").alias("label"), *BITS), "labels")
+    labels = stored(labels.select(F.col("text_key").alias("node"), F.col("text_key").alias("label"), F.array().cast("array<binary>").alias("met"), *BITS), "labels")
     for turn in count():
-        links = stored(_linked(_likely_pairs(members, labels, turn), texts), "verified-links")
+        pairs = stored(_likely_pairs(members, labels, turn), "likely-pairs")
+        links = stored(_linked(pairs, texts), "verified-links")
         if links.isEmpty():
             break
         of = {side: labels.select(F.col("node").alias(side), F.col("label").alias(f"{side}_label")) for side in "ab"}
         between = links.join(of["a"], "a").join(of["b"], "b").select(F.col("a_label").alias("a"), F.col("b_label").alias("b"))
         merged = component_labels(between).select(F.col("node").alias("label"), F.col("label").alias("new_label"))
-        labels = labels.join(merged, "label", "left").select("node", F.coalesce("new_label", "label").alias("label"), *BITS)
+        met = pairs.groupBy(F.col("b").alias("node")).agg(F.collect_list("a").alias("now"))  # COMPARED of them
+        labels = labels.join(merged, "label", "left").join(met, "node", "left").select(
+            "node", F.coalesce("new_label", "label").alias("label"),
+            F.when(F.col("now").isNull(), F.col("met")).otherwise(F.concat("met", "now")).alias("met"), *BITS)
         labels = stored(labels, "labels")
 
     in_class = distinct.select("text_key", "doc").join(labels, F.col("text_key") == F.col("node"), "left")

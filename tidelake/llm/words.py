@@ -18,7 +18,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20  # texts handled at once; a longer text is a block of its own
+BLOCK_BYTES = 1 << 20  # texts handled at once; a longer text is a block of its own
 FACTOR = 0x9E3779B97F4A7C15
 UNFACTOR = pow(FACTOR, -1, 1 << 64)
 
