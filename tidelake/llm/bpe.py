@@ -30,7 +30,7 @@ from tidelake.llm.words import BYTE_KEYS, span_keys, text_blocks
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PART_BYTES = 6 << 20  # text encoded at once
-REMEMBERED_IDS = 3_000_000  # ids of known pieces beyond which a task starts to learn them anew
+REMEMBERED_IDS = 1_000_000  # ids of known pieces beyond which a task starts to learn them anew
 
 
 class Ranks:
