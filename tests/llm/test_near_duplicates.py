@@ -74,6 +74,15 @@ def test_repeated_rows_and_missing_ids(spark):
     assert kept == [(0, ""), (0, "other words here"), (1, "another text"), (1, long), (3, "")]
 
 
+def test_a_copy_without_an_id_leaves_the_others_in_their_class(spark):
+    words = [f"w{i}" for i in range(200)]
+    text, near_text = " ".join(words), " ".join([*words[:-1], "other"])
+    lone, near_lone = " ".join(f"v{i}" for i in range(200)), " ".join(f"v{i}" for i in range(199))
+    rows = [(None, text), (4, text), (3, text), (2, near_text), (5, near_text), (None, lone), (9, near_lone)]
+    found = near.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id or 0, row.class_id) for row in found) == [(0, 2), (0, 9), (2, 2), (3, 2), (4, 2), (5, 2), (9, 9)]
+
+
 def test_empty_table(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert near.near_duplicate_classes(documents).count() == 0

@@ -189,16 +189,20 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     documents = documents.select(F.col(key).alias("doc"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     sketch = F.arrow_udf(sketch_texts, SKETCH)
     sketched = stored(documents.select("doc", "text_hash", sketch("text").alias("s")).select("doc", "text_hash", "s.*"), "sketches")
+    # Of rows with the same words, the one with the least key; one without a key only if no other has any.
     distinct = sketched.where("text_key is not null").groupBy("text_key").agg(
-        F.min(F.struct("doc", "text_hash")).alias("least"), *(F.first(name).alias(name) for name in ("bands", *BITS)))
-    distinct = stored(distinct.select("text_key", "least.*", "bands", *BITS), "distinct-texts")
+        F.min(F.struct(F.col("doc").isNull().alias("no_doc"), "doc", "text_hash")).alias("least"),
+        *(F.first(name).alias(name) for name in ("bands", *BITS)))
+    distinct = stored(distinct.select("text_key", "least.doc", "least.text_hash", "bands", *BITS), "distinct-texts")
 
     # Bands that several texts share, and the texts in them.
     members = distinct.select("text_key", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low <> high")
     members = stored(members.join(stored(shared.select("band"), "shared-bands"), "band"), "band-members")
-    needed = distinct.join(members.select("text_key").distinct(), "text_key", "left_semi").select("doc", "text_hash", "text_key")
-    texts = documents.join(stored(needed, "candidates"), ["doc", "text_hash"]).dropDuplicates(["text_key"]).select("text_key", "text")
+    needed = distinct.join(members.select("text_key").distinct(), "text_key", "left_semi")
+    needed = stored(needed.select(F.col("doc").alias("least_doc"), F.col("text_hash").alias("least_hash"), "text_key"), "candidates")
+    same_row = F.col("doc").eqNullSafe(F.col("least_doc")) & (F.col("text_hash") == F.col("least_hash"))
+    texts = documents.join(needed, same_row).dropDuplicates(["text_key"]).select("text_key", "text")
     texts = stored(texts, "candidate-texts")
 
     labels = distinct.join(texts.select("text_key"), "text_key", "left_semi")
