@@ -99,6 +99,16 @@ def test_sketches_estimate_the_probability_jaccard():
     assert abs(agree - 296 / 396) < 0.12
 
 
+def test_texts_that_repeat_a_line_share_bands_with_those_that_do_not():
+    words = [f"w{i}" for i in range(520)]
+    texts = pa.array([" ".join(words), " ".join(words + words[-20:] * 100), None, " ".join(words[:300])])
+    assert near.shared_runs(texts[:1], texts[1:2])[0] > 0.95
+    one, other, none, _ = near.sketch_texts(texts).to_pylist()
+    assert len(set(one["bands"]) & set(other["bands"])) > near.BANDS / 2
+    assert sum((one[name] ^ other[name]).bit_count() for name in near.BITS) <= near.MAX_UNLIKE
+    assert len(one["bands"]) == near.BANDS and len(set(other["bands"])) == len(other["bands"]) and none["bands"] == []
+
+
 def test_components_of_long_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 90)] + [(200, i) for i in range(201, 260)] + [(300, 300), (None, 5), (7, 7), (301, 300), (300, 301)]
     labels = {row.node: row.label for row in component_labels(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -4,7 +4,8 @@ A text is its runs of five words, weighted by how often each occurs. Every run i
 whose arrivals fall on the places of a sketch, faster for heavier runs; each place keeps the run
 that arrived first, so two sketches agree at a place with the probability Jaccard of the texts. A
 run stops as soon as its next arrival comes too late to matter. Sketches are cut into bands, and
-texts that share a band are candidates.
+texts that share a band are candidates. Links are decided on distinct runs, so a text in which runs
+repeat has the bands of a second sketch too, with every run weighted 1.
 
 Texts with the same words are one text from the start, so copies cost nothing later. The texts of a
 band are never all compared: each round draws a few of them at random, and each text is compared
@@ -56,13 +57,32 @@ def runs_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([words.text[first], short]), np.concatenate([keys, whole])
 
 
-def sketches(text: np.ndarray, keys: np.ndarray, texts: int) -> np.ndarray:
-    """The run that arrives first at each place, one row per text."""
+def weighted_runs(text: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text and the hash of each text's distinct runs, and how often each occurs in it."""
     order = np.lexsort((keys, text))
     text, keys = text[order], keys[order]
     fresh = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (keys[1:] != keys[:-1]))[:len(keys)])
-    weight = np.diff(np.append(fresh, len(keys)))
-    text, keys = text[fresh], keys[fresh]
+    return text[fresh], keys[fresh], np.diff(np.append(fresh, len(keys)))
+
+
+def sketches(text: np.ndarray, keys: np.ndarray, texts: int) -> np.ndarray:
+    """The run that arrives first at each place, one row per text."""
+    return first_arrivals(*weighted_runs(text, keys), texts)
+
+
+def both_sketches(text: np.ndarray, keys: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sketches by weight, and those with every run weighted 1; they differ where runs repeat."""
+    text, keys, weight = weighted_runs(text, keys)
+    by_weight = first_arrivals(text, keys, weight, texts)
+    repeats = np.bincount(text, weight > 1, texts) > 0
+    plain, own = by_weight.copy(), repeats[text]
+    if own.any():
+        plain[repeats] = first_arrivals(text[own], keys[own], np.ones(own.sum()), texts)[repeats]
+    return by_weight, plain
+
+
+def first_arrivals(text: np.ndarray, keys: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
+    """The run that arrives first at each place, one row per text, from distinct runs and their weights."""
     total = np.bincount(text, weight, texts)
     earliest, winner = np.full(texts * PLACES, np.inf), np.zeros(texts * PLACES, np.uint64)
     # By this time every place of most texts has an arrival; the rest get twice the time.
@@ -90,9 +110,18 @@ def sketches(text: np.ndarray, keys: np.ndarray, texts: int) -> np.ndarray:
     return winner.reshape(texts, PLACES)
 
 
+def bands_of(winner: np.ndarray) -> np.ndarray:
+    """The hash of each band of each sketch."""
+    winner = winner.reshape(-1, BANDS, BAND_PLACES)
+    band = np.arange(BANDS, dtype=np.uint64)[None, :]
+    for place in range(BAND_PLACES):
+        band = mixed(band * np.uint64(FACTOR) + winner[:, :, place])
+    return band
+
+
 def sketch_texts(texts: pa.Array) -> pa.Array:
     """A 128-bit key of each text's words, and its bands; null and empty without words."""
-    keys, bands, bits = [np.zeros((0, 2), np.uint64)], [np.zeros((0, BANDS), np.uint64)], [np.zeros((0, len(BITS)), np.int64)]
+    keys, bands, bits = [np.zeros((0, 2), np.uint64)], [np.zeros((0, 2 * BANDS), np.uint64)], [np.zeros((0, len(BITS)), np.int64)]
     for _, _, data, offsets in text_blocks(texts):
         words = split_words(data, offsets, UNSPACED)
         start, end = words.bounds[:-1], words.bounds[1:]
@@ -100,27 +129,25 @@ def sketch_texts(texts: pa.Array) -> pa.Array:
         text, run = runs_of(words)
         order = np.argsort(text, kind="stable")
         text, run = text[order], run[order]
-        winner = [np.zeros((0, PLACES), np.uint64)]
+        found = []
         for low in range(0, len(offsets) - 1, TEXTS_AT_ONCE):
             high = min(low + TEXTS_AT_ONCE, len(offsets) - 1)
             own = slice(*np.searchsorted(text, (low, high)))
-            winner.append(sketches(text[own] - low, run[own], high - low))
-        winner = np.concatenate(winner)
-        odd = np.zeros((len(winner), 64 * len(BITS)), np.uint8)
-        odd[:, :PLACES] = winner & np.uint64(1)
+            found.append(both_sketches(text[own] - low, run[own], high - low))
+        by_weight, plain = (np.concatenate(parts) for parts in zip(*found))
+        odd = np.zeros((len(plain), 64 * len(BITS)), np.uint8)
+        odd[:, :PLACES] = plain & np.uint64(1)
         bits.append(np.packbits(odd, axis=1).view(np.int64))
-        winner = winner.reshape(-1, BANDS, BAND_PLACES)
-        band = np.arange(BANDS, dtype=np.uint64)[None, :]
-        for place in range(BAND_PLACES):
-            band = mixed(band * np.uint64(FACTOR) + winner[:, :, place])
-        bands.append(band)
+        bands.append(np.concatenate([bands_of(plain), bands_of(by_weight)], axis=1))
         keys[-1][words.counts == 0] = 0
     keys, bands = np.concatenate(keys), np.concatenate(bands)
     empty = (keys == 0).all(axis=1)
     text_key = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(keys), [None, pa.py_buffer(keys.tobytes())]).cast(pa.binary())
     text_key = pa.compute.if_else(pa.array(~empty), text_key, pa.scalar(None, pa.binary()))
-    ends = np.concatenate([[0], np.cumsum(np.where(empty, 0, BANDS))])
-    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bands[~empty].ravel().view(np.int64)))
+    own = np.repeat(~empty[:, None], 2 * BANDS, axis=1)
+    own[:, BANDS:] &= bands[:, BANDS:] != bands[:, :BANDS]  # each band once
+    ends = np.concatenate([[0], np.cumsum(own.sum(axis=1))])
+    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bands[own].view(np.int64)))
     bits = np.concatenate(bits)
     return pa.StructArray.from_arrays([text_key, lists, *(pa.array(bits[:, i]) for i in range(len(BITS)))], [field.name for field in SKETCH])
 
