@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import count, islice
 
 import pyarrow as pa
 
@@ -83,6 +84,16 @@ def test_a_copy_without_an_id_leaves_the_others_in_their_class(spark):
     assert sorted((row.doc_id or 0, row.class_id) for row in found) == [(0, 2), (0, 9), (2, 2), (3, 2), (4, 2), (5, 2), (9, 9)]
 
 
+def test_a_pair_among_many_texts_just_under_the_threshold_is_found(spark):
+    new = (f"w{i}" for i in count())
+    take = lambda words: list(islice(new, words))
+    common, pair = take(244), take(3)
+    texts = [common + take(32) for _ in range(250)] + [common + pair + take(29) for _ in range(2)]
+    documents = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = {row.doc_id: row.class_id for row in near.near_duplicate_classes(documents).collect()}
+    assert found == {i: i for i in range(251)} | {251: 250}
+
+
 def test_empty_table(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert near.near_duplicate_classes(documents).count() == 0

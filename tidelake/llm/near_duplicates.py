@@ -10,8 +10,10 @@ repeat has the bands of a second sketch too, with every run weighted 1.
 Texts with the same words are one text from the start, so copies cost nothing later. The texts of a
 band are never all compared: each round draws a few of them at random, and each text is compared
 with the likeliest of those in other classes, going by one bit of each place of their sketches.
-Linked classes are merged, and rounds go on until one finds no new link. Every link is verified on
-the whole texts: they share at least 0.8 of their distinct runs.
+Linked classes are merged, and rounds go on until one finds no new link. Texts that then still share
+a band with another class are joined exactly, whatever was drawn: two texts that are near must share
+one of their rarest runs, which common passages do not reach, and enough runs must follow it. Every
+link is verified on the whole texts: they share at least 0.8 of their distinct runs.
 
 Words stand between spaces, tabs and line ends. A text of one to four words is one run. Texts
 without words, null ones included, are no duplicates of anything.
@@ -19,6 +21,7 @@ without words, null ones included, are no duplicates of anything.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -41,12 +44,14 @@ MAX_UNLIKE = 40  # of 160 bits; texts at 0.8 differ in 16 of them, give or take
 COMPARED = 4  # drawn texts that a text is compared with in a round
 TEXTS_AT_ONCE = 250  # texts sketched together
 PAIR_BYTES = 2 << 20  # text of pairs compared together
+COUNTERS = 1 << 16  # hashed runs, counted to tell rare ones from common ones
 
 BITS = ("bits0", "bits1", "bits2")  # one bit of each place
 
 SKETCH = T.StructType([
     T.StructField("text_key", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType(), False)),
     *(T.StructField(name, T.LongType()) for name in BITS)])
+RAREST = T.StructType([T.StructField("size", T.LongType()), T.StructField("runs", T.ArrayType(T.LongType(), False))])
 
 
 def runs_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -208,6 +213,84 @@ def _likely_pairs(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame
     return met.groupBy("b").agg(near.alias("near")).select("b", F.explode("near.a").alias("a"))
 
 
+def _counter_of(keys: np.ndarray) -> np.ndarray:
+    return (keys % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def run_counts(texts: DataFrame) -> np.ndarray:
+    """In how many texts the runs of each counter occur."""
+    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, _, data, offsets in text_blocks(batch["text"]):
+                _, keys, _ = weighted_runs(*runs_of(split_words(data, offsets, UNSPACED)))
+                often += np.bincount(_counter_of(keys), minlength=COUNTERS)
+        seen = np.flatnonzero(often)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(often[seen])], ["counter", "texts"])
+
+    often = np.zeros(COUNTERS, np.int64)
+    counted = texts.select("text").mapInArrow(count_runs, "counter long, texts long")
+    for row in counted.groupBy("counter").agg(F.sum("texts").alias("texts")).collect():  # COUNTERS rows at most
+        often[row.counter] = row.texts
+    return often
+
+
+def rarest_runs(texts: pa.Array, often: np.ndarray) -> pa.Array:
+    """The number of distinct runs of each text, and the rarest of them, rarest first.
+
+    They are as many as it takes to share one with every near text that is not longer.
+    """
+    sizes, lengths, runs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for _, _, data, offsets in text_blocks(texts):
+        text, keys, _ = weighted_runs(*runs_of(split_words(data, offsets, UNSPACED)))
+        order = np.lexsort((keys, often[_counter_of(keys)], text))
+        size = np.bincount(text, minlength=len(offsets) - 1)
+        length = np.where(size > 0, size - np.ceil(SIMILARITY * size - 1e-6).astype(np.int64) + 1, 0)
+        place = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)
+        sizes.append(size)
+        lengths.append(length)
+        runs.append(keys[order][place < length[text]])
+    ends = np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
+    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(runs).view(np.int64)))
+    return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), lists], RAREST.names)
+
+
+def _all_near_pairs(texts: DataFrame) -> DataFrame:
+    """Every pair (a, b) of texts (text_key, label, text) with other labels that may be near; a is not longer.
+
+    Near texts share at least SIMILARITY / (1 + SIMILARITY) of the sum of their distinct runs. So the
+    first run that they share, rarest first, comes early in both, and enough runs follow it.
+    """
+    often = run_counts(texts)
+    rarest = F.arrow_udf(lambda batch: rarest_runs(batch, often), RAREST)
+    runs = texts.select("text_key", "label", rarest("text").alias("r")).select(
+        "text_key", "label", "r.size", F.posexplode("r.runs").alias("place", "run"))
+    runs = stored(runs, "rarest-runs")
+
+    # Texts of a run's commonest label are joined with those of its other labels only, not with each other.
+    labels = runs.groupBy("run", "label").count().groupBy("run").agg(F.max_by("label", "count").alias("common"), F.count("*").alias("labels"))
+    runs = stored(runs.join(labels.where("labels > 1").select("run", "common"), "run").withColumn("is_common", F.col("label") == F.col("common")), "shared-runs")
+    share = SIMILARITY / (1 + SIMILARITY)
+    shorter = runs.where(F.col("place") <= F.col("size") - F.ceil(2 * share * F.col("size") - 1e-6)).select(
+        "run", "is_common", *(F.col(name).alias(f"a_{name}") for name in ("label", "size", "place")), F.col("text_key").alias("a"))
+    met = F.when(F.col("is_common"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    longer = runs.select("run", F.explode(met).alias("is_common"), "label", "size", "place", F.col("text_key").alias("b"))
+    fits = (F.col("a_label") != F.col("label")) & (F.col("a_size") >= SIMILARITY * F.col("size") - 1e-6) & (
+        (F.col("a_size") < F.col("size")) | ((F.col("a_size") == F.col("size")) & (F.col("a") < F.col("b"))))
+    pairs = shorter.join(longer, ["run", "is_common"]).where(fits).groupBy("a", "b").agg(
+        F.first("a_size").alias("a_size"), F.first("size").alias("size"), F.min("a_place").alias("a_place"), F.min("place").alias("place"))
+    left = F.least(F.col("a_size") - F.col("a_place"), F.col("size") - F.col("place"))
+    return pairs.where(left >= share * (F.col("a_size") + F.col("size")) - 1e-6).select("a", "b")
+
+
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels with those of linked texts made one."""
+    of = {side: labels.select(F.col("node").alias(side), F.col("label").alias(f"{side}_label")) for side in "ab"}
+    between = links.join(of["a"], "a").join(of["b"], "b").select(F.col("a_label").alias("a"), F.col("b_label").alias("b"))
+    merged = component_labels(between).select(F.col("node").alias("label"), F.col("label").alias("new_label"))
+    return labels.join(merged, "label", "left").withColumn("label", F.coalesce("new_label", "label")).drop("new_label")
+
+
 def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, class_id) for each row: the least key among the documents that it is connected to.
 
@@ -239,15 +322,19 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
         links = stored(_linked(pairs, texts), "verified-links")
         if links.isEmpty():
             break
-        of = {side: labels.select(F.col("node").alias(side), F.col("label").alias(f"{side}_label")) for side in "ab"}
-        between = links.join(of["a"], "a").join(of["b"], "b").select(F.col("a_label").alias("a"), F.col("b_label").alias("b"))
-        merged = component_labels(between).select(F.col("node").alias("label"), F.col("label").alias("new_label"))
         met = pairs.groupBy(F.col("b").alias("node")).agg(F.collect_list("a").alias("now"))  # COMPARED of them
-        labels = labels.join(merged, "label", "left").join(met, "node", "left").select(
-            "node", F.coalesce("new_label", "label").alias("label"),
-            F.when(F.col("now").isNull(), F.col("met")).otherwise(F.concat("met", "now")).alias("met"), *BITS)
+        labels = _merged(labels, links).join(met, "node", "left").select(
+            "node", "label", F.when(F.col("now").isNull(), F.col("met")).otherwise(F.concat("met", "now")).alias("met"), *BITS)
         labels = stored(labels, "labels")
 
+    # The rounds only drew from the bands. What is left in bands of several classes is joined exactly.
+    labels = labels.select("node", "label")
+    labelled = members.join(labels, F.col("text_key") == F.col("node")).select("band", "text_key", "label")
+    several = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    unmet = labelled.join(several.select("band"), "band", "left_semi").select("text_key", "label").distinct()
+    pairs = stored(_all_near_pairs(stored(texts.join(unmet, "text_key"), "unmet-texts")), "near-pairs")
+    labels = stored(_merged(labels, stored(_linked(pairs, texts), "verified-links")), "labels")
+
     in_class = distinct.select("text_key", "doc").join(labels, F.col("text_key") == F.col("node"), "left")
     in_class = stored(in_class.select("text_key", "doc", F.coalesce("label", "text_key").alias("label")), "labelled-texts")
     least = stored(in_class.groupBy("label").agg(F.min("doc").alias("class_id")), "classes")
