@@ -19,11 +19,11 @@ def searched(text: str | None) -> tuple:
     for part in re.split(r"\n[ \t\r]*\n", text or ""):
         own = set(words_of(part))
         for label, notice in scan.NOTICES.items():
-            template = set(words_of(notice))
-            share = len(own & template) / len(template)
-            if share >= scan.CONTAINMENT:
-                labels.add(label)
-                best = max(best, share)
+            for template in (set(words_of(piece)) for piece in [notice, *notice.split("\n\n")]):
+                share = len(own & template) / len(template)
+                if share >= scan.CONTAINMENT:
+                    labels.add(label)
+                    best = max(best, share)
     starts = [i for i, _ in places]
     return (len(words), len(places), min(starts, default=None), max(starts, default=None), sorted(found), sorted(labels), 1.0 if places else best)
 
@@ -57,6 +57,26 @@ def test_findings_equal_a_plain_search(spark):
     assert {label for row in found.values() for label in row[5]} == set(scan.NOTICES)
 
 
+BSD_HEADER = """Copyright (c) 2020, The Authors
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+
+
+def test_a_notice_in_its_usual_layout_is_found(spark):
+    documents = spark.createDataFrame([(1, BSD_HEADER), (2, BSD_HEADER.replace("\n", "\r\n"))], "doc_id long, text string")
+    assert [(row.labels, row.score) for row in scan.scan_licenses(documents).collect()] == [(["bsd"], 1.0)] * 2
+
+
 def test_rare_words_come_first(spark):
     documents = spark.createDataFrame([(1, "the license the"), (2, "The file"), (3, "the license"), (4, None)], "doc_id long, text string")
     assert scan.rarest_first(documents)[-3:] == ["file", "license", "the"]

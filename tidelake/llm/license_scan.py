@@ -1,7 +1,8 @@
 """License scan: license names in a text, and passages that contain most of a license notice.
 
 Names such as "MIT License" are found as consecutive words. Notices are found by an exact set
-similarity join between the paragraphs of all documents and a few notice templates. The words of
+similarity join between the paragraphs of all documents and a few templates: each notice, and each
+paragraph of a notice that is usually laid out in several. The words of
 the templates are ordered by how rare they are in the corpus. A paragraph that has enough of a
 template's words must have one of its rarest (prefix filter), enough words at all (length filter),
 and enough left after the first shared one (position filter); only then are the words compared.
@@ -26,12 +27,12 @@ NAMES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: The opening sentences of common license notices.
+#: The opening sentences of common license notices; a blank line where the usual layout has one.
 NOTICES = {
     "apache": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
               "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-           "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+           "following conditions are met:\n\nRedistributions of source code must retain the above copyright notice, this list of "
            "conditions and the following disclaimer.",
     "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
@@ -58,9 +59,10 @@ def _spaces(text: Column) -> Column:
     return (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))).cast("long")
 
 
-def _vocabulary(notices: dict[str, str]) -> dict[str, list[str]]:
-    """Each template's distinct words."""
-    return {label: sorted(set(re.findall(r"[a-z0-9]+", text.lower()))) for label, text in notices.items()}
+def _vocabulary(notices: dict[str, str]) -> list[tuple[str, list[str]]]:
+    """The label and distinct words of each template: a whole notice, or one of its paragraphs."""
+    templates = [(label, part) for label, text in notices.items() for part in dict.fromkeys([text, *re.split(_BLANK_LINE, text)])]
+    return [(label, sorted(set(re.findall(r"[a-z0-9]+", part.lower())))) for label, part in templates]
 
 
 def paragraphs(text: Column) -> Column:
@@ -71,7 +73,7 @@ def paragraphs(text: Column) -> Column:
 
 def rarest_first(documents: DataFrame, notices: dict[str, str] = NOTICES, text: str = "text") -> list[str]:
     """The templates' words, ordered by the number of documents that have them, over all documents."""
-    words = sorted({word for own in _vocabulary(notices).values() for word in own})
+    words = sorted({word for _, own in _vocabulary(notices) for word in own})
     found = F.array_intersect(F.array(*map(F.lit, words)), F.flatten(paragraphs(F.col(text))))
     counted = documents.select(F.explode(found).alias("word")).groupBy("word").count().collect()  # a row per template word
     often = {row["word"]: row["count"] for row in counted}
@@ -86,7 +88,7 @@ def contained_notices(text: Column, order: list[str], notices: dict[str, str] =
     def compared(own: Column) -> Column:
         """own: a paragraph's template words, rarest first."""
         found = []
-        for label, words in _vocabulary(notices).items():
+        for label, words in _vocabulary(notices):
             words = sorted(words, key=rank.__getitem__)
             need = math.ceil(containment * len(words) - 1e-9)
             template, prefix = F.array(*map(F.lit, words)), F.array(*map(F.lit, words[:len(words) - need + 1]))
@@ -97,7 +99,7 @@ def contained_notices(text: Column, order: list[str], notices: dict[str, str] =
             found.append(F.when(fits, F.when(share >= need / len(words), F.struct(F.lit(label).alias("label"), share.alias("share")))))
         return F.array_compact(F.array(*found))
 
-    least = min(math.ceil(containment * len(words) - 1e-9) for words in _vocabulary(notices).values())
+    least = min(math.ceil(containment * len(words) - 1e-9) for _, words in _vocabulary(notices))
     own = F.transform(paragraphs(text), lambda words: F.when(F.size(words) >= least, F.array_intersect(known, words)))
     return F.flatten(F.transform(F.filter(own, lambda words: F.size(words) >= least), compared))
 
