@@ -24,7 +24,9 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality rules keep, compared with those that reviewers trust."""
     trusted = quality_rules.trusted_documents(spark.read.parquet(f"{sf_dir}/labels.parquet"))
     ratios = quality_rules.log_ratios(quality_rules.ngram_counts(docs, trusted))
-    return quality_rules.judge(docs.select(F.struct("*").alias("doc")), ratios, text="doc.text").where("kept").select("doc.*")
+    word_ratios = quality_rules.word_log_ratios(docs, trusted)
+    judged = quality_rules.judge(docs.select(F.struct("*").alias("doc")), ratios, text="doc.text", word_ratios=word_ratios)
+    return judged.where("kept").select("doc.*")
 
 
 def near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Text statistics against a plain count, and verdicts of the likelihood ratio."""
 
+import random
 import re
 from collections import Counter
 
@@ -57,6 +58,24 @@ def test_text_unlike_the_trusted_is_rejected(spark):
     assert min(scores[i] for i in range(1, 80, 2)) > max(scores[i] for i in range(0, 80, 2))
 
 
+def test_a_harmful_passage_in_good_text_is_rejected(spark):
+    """Made-up documents: every tenth has one passage full of words that no trusted document has."""
+    draw = random.Random(3)
+    vocabulary, harmful = [f"word{i}" for i in range(60)], [f"harm{i}" for i in range(10)]
+    rows = []
+    for i in range(300):
+        words = draw.choices(vocabulary, k=800)
+        if i % 10 == 0:
+            words[200:220:2] = draw.choices(harmful, k=10)
+        rows.append((i, " ".join(words)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    trusted = documents.where("doc_id % 10 in (1, 3, 5, 7)").select("doc_id")
+    ratios = rules.log_ratios(rules.ngram_counts(documents, trusted))
+    assert all(row.kept for row in rules.judge(documents, ratios).collect())
+    judged = rules.judge(documents, ratios, word_ratios=rules.word_log_ratios(documents, trusted)).collect()
+    assert {row.doc_id for row in judged if not row.kept} == set(range(0, 300, 10))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_empty_tables_and_no_trusted_documents(spark, rows):
     documents = spark.createDataFrame(rows, "doc_id long, text string")

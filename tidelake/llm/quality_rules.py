@@ -3,7 +3,9 @@
 Two multinomials over hashed words and word pairs are counted: one over every document, one over a
 sample of trusted documents. A document's score is the mean log ratio of its n-grams, so long and
 short texts compare alike; documents below a fixed threshold are rejected, as are texts that are
-too short or that mostly repeat themselves. Both counts are summed inside each task before the
+too short or that mostly repeat themselves. A few harmful words hardly move the mean of a good text,
+so its worst stretch of 20 words is tested too, with a table of single words that grows with the
+corpus and ratios that stay near 0 for words too rare to tell. Both counts are summed inside each task before the
 shuffle, and what reaches the driver has one row per bucket at any corpus size.
 
 Words stand between spaces, tabs and line ends. A null text has no words. A document's verdict
@@ -26,6 +28,10 @@ BUCKETS = 1 << 14  # hashed n-grams
 TRUSTED_ROWS = 20_000  # trusted documents that the target is counted from, at most
 PRIOR = 20_000  # n-grams' worth of corpus frequencies mixed into the target
 MIN_SCORE = -0.05  # mean log ratio that a document needs: at most five percent less likely, an n-gram, than in the corpus
+WORD_BUCKETS = 1 << 20  # hashed words of up to a million documents; twice as many for four times the documents
+STRETCH = 20  # words
+EVIDENCE = 5  # occurrences added to a word's expected and found ones among trusted documents
+MIN_STRETCH = -0.22  # mean log ratio that the worst stretch needs; 1 % of held-out trusted documents have less
 
 _SYMBOLS = byte_mask(*((ord(c), ord(c)) for c in "#*$%&|<>"))
 _CHAR_STARTS = ~byte_mask((0x80, 0xBF))
@@ -81,9 +87,16 @@ def statistics(data: np.ndarray, offsets: np.ndarray, words: Words) -> list[np.n
     ]
 
 
-def ngram_counts(documents: DataFrame, trusted: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def word_buckets_of(words: Words, buckets: int) -> np.ndarray:
+    """The bucket of every word, among a power of two."""
+    return (words.keys >> np.uint64(65 - buckets.bit_length())).astype(np.int64)
+
+
+def ngram_counts(documents: DataFrame, trusted: DataFrame, text: str = "text", key: str = "doc_id", word_buckets: int = 0) -> DataFrame:
     """How often each bucket occurs in all documents and in the trusted ones: (bucket, corpus, target).
 
+    With word_buckets, single words are counted in so many buckets, and no pairs.
+
     `trusted` has the keys of trusted documents; of more than TRUSTED_ROWS, those with the lowest
     hashes are taken, so the sample is the same in every run and small enough to broadcast.
     """
@@ -93,14 +106,17 @@ def ngram_counts(documents: DataFrame, trusted: DataFrame, text: str = "text", k
         F.broadcast(sample), F.col("key") == F.col("trusted_key"), "left",
     ).select("text", F.col("trusted_key").isNotNull().alias("is_trusted"))
 
+    buckets = word_buckets or BUCKETS
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        corpus, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+        corpus, target = np.zeros(buckets, np.int64), np.zeros(buckets, np.int64)
         for batch in batches:
             is_trusted = batch["is_trusted"].to_numpy(zero_copy_only=False).astype(bool)
             for row, end, data, offsets in text_blocks(batch["text"]):
-                bucket, of_text = buckets_of(split_words(data, offsets, UNSPACED))
-                corpus += np.bincount(bucket, minlength=BUCKETS)
-                target += np.bincount(bucket[is_trusted[row:end][of_text]], minlength=BUCKETS)
+                words = split_words(data, offsets, UNSPACED)
+                bucket, of_text = (word_buckets_of(words, buckets), words.text) if word_buckets else buckets_of(words)
+                corpus += np.bincount(bucket, minlength=buckets)
+                target += np.bincount(bucket[is_trusted[row:end][of_text]], minlength=buckets)
         seen = np.flatnonzero(corpus)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(corpus[seen]), pa.array(target[seen])], ["bucket", "corpus", "target"])
 
@@ -119,14 +135,40 @@ def log_ratios(counts: DataFrame) -> np.ndarray:
     return np.log((target + PRIOR * share) / (target.sum() + PRIOR) / share)
 
 
-def judge(documents: DataFrame, ratios: np.ndarray, min_score: float = MIN_SCORE, text: str = "text") -> DataFrame:
-    """Add the columns of STATISTICS, `score`, `base_failed` and `kept` to each document.
+def word_log_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray:
+    """The log ratio of each word bucket's found and expected occurrences in the target; all 0 without a target."""
+    buckets, covered = WORD_BUCKETS, 1_000_000
+    rows = documents.count()
+    while covered < rows:
+        buckets, covered = 2 * buckets, 4 * covered
+    counts = ngram_counts(documents, trusted, word_buckets=buckets).toArrow()  # a row per bucket at most
+    bucket, corpus, target = (counts[name].to_numpy() for name in ("bucket", "corpus", "target"))
+    ratios = np.zeros(buckets, np.float32)
+    if target.sum():
+        ratios[bucket] = np.log((target + EVIDENCE) / (corpus * (target.sum() / corpus.sum()) + EVIDENCE))
+    return ratios
+
+
+def worst_stretches(words: Words, ratios: np.ndarray) -> np.ndarray:
+    """The least mean ratio of STRETCH words in a row of each text; 0 for shorter texts."""
+    total = np.concatenate([[0.0], np.cumsum(ratios[word_buckets_of(words, len(ratios))], dtype=np.float64)])
+    first, _ = words.windows(STRETCH)
+    worst = np.full(len(words.counts), np.inf)
+    np.minimum.at(worst, words.text[first], (total[first + STRETCH] - total[first]) / STRETCH)
+    return np.where(np.isinf(worst), 0.0, worst)
+
+
+def judge(documents: DataFrame, ratios: np.ndarray, min_score: float = MIN_SCORE, text: str = "text",
+          word_ratios: np.ndarray | None = None) -> DataFrame:
+    """Add the columns of STATISTICS, `score`, `worst_stretch`, `base_failed` and `kept` to each document.
 
     base_failed: under 50 words, or more than half of the words in repeated three-word windows.
-    kept: not base_failed, and a score of at least min_score. A text without words scores 0.
+    kept: not base_failed, a score of at least min_score, and a worst stretch of at least MIN_STRETCH,
+    which is 0 without word_ratios. A text without words scores 0.
     Columns that already have one of these names are replaced.
     """
-    fields = [T.StructField(name, T.LongType()) for name in STATISTICS] + [T.StructField("score", T.DoubleType())]
+    fields = [T.StructField(name, T.LongType()) for name in STATISTICS] + [
+        T.StructField("score", T.DoubleType()), T.StructField("worst_stretch", T.DoubleType())]
 
     @F.arrow_udf(T.StructType(fields))
     def measured(texts: pa.Array) -> pa.Array:
@@ -136,7 +178,8 @@ def judge(documents: DataFrame, ratios: np.ndarray, min_score: float = MIN_SCORE
             bucket, of_text = buckets_of(words)
             total = np.bincount(of_text, ratios[bucket], len(offsets) - 1)
             grams = np.bincount(of_text, minlength=len(offsets) - 1)
-            blocks.append([*statistics(data, offsets, words), total / np.maximum(grams, 1)])
+            worst = np.zeros(len(grams)) if word_ratios is None else worst_stretches(words, word_ratios)
+            blocks.append([*statistics(data, offsets, words), total / np.maximum(grams, 1), worst])
         columns = [np.concatenate(parts) for parts in zip(*blocks)] or [np.zeros(0)] * len(fields)
         return pa.StructArray.from_arrays(
             [pa.array(column, pa.int64() if i < len(STATISTICS) else pa.float64()) for i, column in enumerate(columns)],
@@ -145,7 +188,8 @@ def judge(documents: DataFrame, ratios: np.ndarray, min_score: float = MIN_SCORE
     found = documents.withColumn("_measured", measured(F.col(text)))
     found = found.withColumns({field.name: F.col("_measured")[field.name] for field in fields}).drop("_measured")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return found.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
+    good = (F.col("score") >= min_score) & (F.col("worst_stretch") >= MIN_STRETCH)
+    return found.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & good)
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
@@ -158,4 +202,4 @@ def judged_documents(spark: SparkSession, root: str) -> DataFrame:
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     trusted = trusted_documents(spark.read.parquet(f"{root}/labels.parquet"))
     ratios = log_ratios(ngram_counts(documents, trusted))
-    return judge(documents, ratios).select("doc_id", *STATISTICS, "base_failed", "kept", "score")
+    return judge(documents, ratios, word_ratios=word_log_ratios(documents, trusted)).select("doc_id", *STATISTICS, "base_failed", "kept", "score")
