@@ -25,7 +25,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,7 @@ END_ID = 2
 FILE_IDS = 1 << 23  # ids after which a new file begins
 MAGIC = b"TIDEIDS1"
 NO_DOC = -1 << 63
-_PIECES = 1000  # pieces that the tokenizer takes at once
+_PIECES = 1000  # pieces whose bytes are written as letters at once
 #: Bytes of each of the four ranks that a control byte describes.
 CODE_BYTES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -51,22 +51,27 @@ CODE_BYTES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 class PieceEncoder(Encoder):
     """Encodes texts with a tokenizer of the tokenizers library, each distinct piece once.
 
-    Byte-level BPE never merges across the pieces of its split pattern, so the ids are those of the whole text.
+    Byte-level BPE never merges across the pieces of its split pattern, so the ids are those of the
+    whole text. The strings of special tokens are ordinary text.
     """
 
     def __init__(self, tokenizer: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = Tokenizer.from_str(tokenizer).model
+        self.alphabet = ByteLevel(add_prefix_space=False, use_regex=False)
         self.forget()
 
     def learn(self, new: list[bytes]) -> None:
         """Encode the pieces that were numbered last."""
-        pieces, found = [piece.decode() for piece in new], []
-        for row in range(0, len(pieces), _PIECES):
-            found += [piece.ids for piece in self.tokenizer.encode_batch_fast(pieces[row:row + _PIECES], add_special_tokens=False)]
+        found = []
+        for row in range(0, len(new), _PIECES):
+            pieces = new[row:row + _PIECES]
+            # The model knows each byte as one character, so the pieces can be written so together and cut apart again.
+            letters = self.alphabet.pre_tokenize_str(b"".join(pieces).decode())[0][0]
+            ends = list(accumulate(map(len, pieces)))
+            found += [[token.id for token in self.model.tokenize(letters[start:end])] for start, end in zip([0, *ends], ends)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, sizes.sum())])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
