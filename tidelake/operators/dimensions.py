@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelake.functions.text import date_key
 from tidelake.operators.windows import global_positions
+from tidelake.sources.files import read_if_present, stored_once
+
+SMALL_DIMENSION = 100_000
 
 
 def calendar_columns(d: Column) -> list[Column]:
@@ -55,13 +58,28 @@ def load_dimension(source: DataFrame, business_key: Sequence[str], key_col: str,
     return existing.unionByName(assign_surrogate_keys(new, business_key, key_col, top), allowMissingColumns=True)
 
 
-def lookup_key(fact: DataFrame, dim: DataFrame, fact_cols: Sequence[str], dim_cols: Sequence[str],
-               key_col: str, alias: str) -> DataFrame:
-    """Replace business-key columns of the fact by the dimension's surrogate key (inner join, so
-    unmatched facts drop out). Works for role-playing use: call once per role with an alias."""
-    d = dim.select(*[F.col(c).alias(f"_{alias}_{c}") for c in dim_cols], F.col(key_col).alias(alias))
-    cond = None
-    for fc, dc in zip(fact_cols, dim_cols):
-        term = F.col(fc) == F.col(f"_{alias}_{dc}")
-        cond = term if cond is None else cond & term
-    return fact.join(d, cond, "inner").drop(*[f"_{alias}_{c}" for c in dim_cols])
+def append_unseen(rows: DataFrame, business_key: Sequence[str], path: str, key_col: str | None = None) -> DataFrame:
+    """Append the members of ``rows`` that a stored dimension lacks, and return the dimension.
+
+    Stored rows are never rewritten, so their surrogate keys (``key_col``) stay for good and a load
+    costs what it adds. New members are numbered on from the largest stored key, in business-key
+    order. Members with a NULL in their business key are left out. Loading the same rows again, also
+    after a load that failed half-way, adds nothing; two loads must not run at the same time.
+    """
+    spark = rows.sparkSession
+    stored = read_if_present(spark, path)
+    new = rows.dropna(subset=list(business_key)).dropDuplicates(list(business_key))
+    if stored is not None:
+        new = new.join(stored.select(*business_key), list(business_key), "left_anti")
+    if key_col is not None:
+        new = stored_once(new, "new-members")
+        count = new.count()
+        if stored is not None and not count:
+            return stored
+        top = 0 if stored is None else stored.agg(F.max(key_col)).first()[0] or 0  # a single value
+        if count <= SMALL_DIMENSION:  # one task numbers them sooner than a parallel sort
+            new = new.withColumn(key_col, F.row_number().over(Window.orderBy(*business_key)) + F.lit(top))
+        else:
+            new = assign_surrogate_keys(new, business_key, key_col, top)
+    new.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
