@@ -75,3 +75,37 @@ def test_reports_over_published_gold(spark, small_root):
     recomputed = commerce.top_products_per_category(
         commerce.fact_sales(tables["items"], tables["orders"]), tables["products"])
     assert over_gold.exceptAll(recomputed).isEmpty() and recomputed.exceptAll(over_gold).isEmpty()
+
+
+def test_nightly_run_returns_the_whole_fact(spark, small_root):
+    found = j.commerce_nightly_run(spark, small_root)
+    assert_same(found, small_root, q.COMMERCE_NIGHTLY_RUN_SQL)
+    landed = spark.read.parquet(f"{small_root}/order_lines.parquet").where("created_at <= '2026-07-01 02:00:00'")
+    known = spark.read.parquet(f"{small_root}/shop_orders.parquet").where("updated_at <= '2026-07-01 02:00:00'").select("order_id").distinct()
+    assert found.count() == landed.join(known, "order_id").where("order_item_id is not null").select("order_item_id").distinct().count()
+
+
+def test_of_tied_rows_the_greatest_counts(spark, tmp_path):
+    at = "timestamp_ntz'2026-01-02 00:00:00'"
+    rows = spark.sql(f"""SELECT o.*, date'2026-01-02' AS ingest_date FROM VALUES
+        (1L, 5L, date'2026-01-01', 'Placed', 9.00BD, {at}, {at}), (1L, 5L, date'2026-01-01', 'Shipped', NULL, {at}, {at}),
+        (1L, 5L, date'2026-01-01', 'Shipped', 7.00BD, {at}, {at}) AS o(order_id, customer_id, order_date, status, order_amount, created_at, updated_at)""")
+    for _ in range(2):
+        merged = j.merge_into_silver(spark, str(tmp_path), "orders", rows)
+        assert [(row.status, str(row.order_amount)) for row in merged.collect()] == [("Shipped", "7.00")]
+
+
+def test_a_merge_reads_the_stored_table_where_it_lies(spark, tmp_path, small_root):
+    """Only the batch is shuffled."""
+    from tidelake.operators.merges import upsert_newer
+    from tidelake.plans import commerce
+    from tidelake.sources.files import read_buckets
+    landed = spark.read.parquet(f"{small_root}/shop_orders.parquet")
+    stored = j.merge_into_silver(spark, str(tmp_path), "orders", landed)
+    name = stored.select("_metadata.file_path").first()[0].split("/")[-2].replace("-", "_")
+    spark.sql(f"DROP TABLE {name}")  # as in a session that has not met it
+    stored, _ = read_buckets(spark, f"{tmp_path}/silver/orders", "order_id")
+    batch = commerce.silver_orders(landed.where("ingest_date > '2026-06-01'"))
+    plan = upsert_newer(stored, batch.hint("merge"), "order_id", "updated_at")._jdf.queryExecution().executedPlan().toString()
+    stored_side = plan[plan.index("SortMergeJoin"):].split("FileScan")[0]
+    assert "Exchange" not in stored_side

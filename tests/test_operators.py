@@ -75,10 +75,9 @@ def test_merges(spark):
     s = spark.createDataFrame([(2, "B", 6), (3, "c", 4), (4, "d", 1), (None, "x", 9)], "k int, s string, u int")
     assert sorted(tuple(r) for r in upsert(t, s.where("k IS NOT NULL"), ["k"]).collect()) == \
         [(1, "a", 5), (2, "B", 6), (3, "c", 4), (4, "d", 1)]
-    newer = sorted(tuple(r) for r in upsert_newer(t, s, ["k"], "u").collect())
+    newer = sorted(tuple(r) for r in upsert_newer(t, s.where("k IS NOT NULL"), "k", "u").collect())
     assert newer == [(1, "a", 5), (2, "B", 6), (3, None, 5), (4, "d", 1)]
-    again = upsert_newer(upsert_newer(t, s, ["k"], "u"), s, ["k"], "u")
-    assert sorted(tuple(r) for r in again.collect()) == newer
+    assert sorted(tuple(r) for r in upsert_newer(t, s.where("k = 2"), "k").collect()) == [(1, "a", 5), (2, "b", 5), (3, None, 5)]
     assert sorted(tuple(r) for r in insert_new(t, s, ["k"]).collect()) == \
         [(1, "a", 5), (2, "b", 5), (3, None, 5), (4, "d", 1)]
     changed = {r.k: (r.s, r.u, r.action) for r in

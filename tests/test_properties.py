@@ -31,8 +31,9 @@ def test_quarantine_split_conserves_rows(spark, data):
 def test_merges_are_idempotent(spark, target_rows, batch_rows):
     target = newest_per_key(spark.createDataFrame(target_rows, SCHEMA), ["k"], "u", None, ["b"])
     batch = spark.createDataFrame(batch_rows, SCHEMA).where("k IS NOT NULL")
-    once = upsert_newer(target, batch, ["k"], "u", ["b"])
-    assert _multiset(upsert_newer(once, batch, ["k"], "u", ["b"])) == _multiset(once)
+    newest = newest_per_key(batch, ["k"], "u", None, ["b"])
+    once = upsert_newer(target, newest, "k", "u")
+    assert _multiset(upsert_newer(once, newest, "k", "u")) == _multiset(once)
     inserted = insert_new(target, batch, ["k"])
     assert _multiset(insert_new(inserted, batch, ["k"])) == _multiset(inserted)
     deduped = newest_per_key(batch, ["k"], "u", None, ["b"])

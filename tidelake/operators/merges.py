@@ -44,25 +44,31 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str, batch: st
     Applying batches in ascending ``batch`` order, taking each batch's newest row per key and
     replacing a stored row only when strictly newer, leaves the row with the greatest version,
     taken from the earliest batch holding that version. That rule is associative, so the whole
-    backlog is folded in one shuffle instead of one job per batch. NULL versions lose.
+    backlog is folded in one shuffle instead of one job per batch. NULL versions lose; rows that
+    tie take the greatest ``tiebreak`` values, NULL lowest.
     """
     order = [F.col(version).desc_nulls_last()]
     if batch is not None:
         order.append(F.col(batch).asc())
-    order += [F.col(c).asc_nulls_last() for c in tiebreak]
+    order += [F.col(c).desc_nulls_last() for c in tiebreak]
     return latest_per_key(rows.where(_key_not_null(keys)), keys, order)
 
 
-def upsert_newer(target: DataFrame, batch: DataFrame, keys: Sequence[str], version: str,
-                 tiebreak: Sequence[str] = ()) -> DataFrame:
-    """Apply one batch: de-duplicate it, update a key only if its version is strictly later,
-    insert unseen keys. The target wins ties, so equal, older or NULL versions change nothing."""
-    cols = target.columns
-    tagged = (target.withColumn("_side", F.lit(0))
-              .unionByName(batch.where(_key_not_null(keys)).select(*cols).withColumn("_side", F.lit(1))))
-    order = [F.col(version).desc_nulls_last(), F.col("_side").asc()] + \
-        [F.col(c).asc_nulls_last() for c in tiebreak]
-    return latest_per_key(tagged, keys, order).drop("_side")
+def upsert_newer(target: DataFrame, newest: DataFrame, key: str, version: str | None = None) -> DataFrame:
+    """Merge one row per key into a table: a stored row gives way only to a strictly later version.
+
+    Equal, older and NULL versions change nothing, and without ``version`` no stored row changes.
+    Unseen keys are inserted. One join decides every key, so a target that is stored in buckets of
+    its key is read where it lies and only the new rows are shuffled.
+    """
+    old = target.select(F.col(key).alias("_old"), F.struct(*target.columns).alias("_old_row"))
+    new = newest.select(F.col(key).alias("_new"), F.struct(*target.columns).alias("_new_row"))
+    wins = F.col("_old_row").isNull()
+    if version is not None:
+        before, after = F.col(f"_old_row.{version}"), F.col(f"_new_row.{version}")
+        wins = wins | F.coalesce(after > before, after.isNotNull() & before.isNull())
+    joined = old.join(new, F.col("_old") == F.col("_new"), "full_outer")
+    return joined.select(F.when(wins, F.col("_new_row")).otherwise(F.col("_old_row")).alias("_row")).select("_row.*")
 
 
 def upsert_changed(target: DataFrame, source: DataFrame, keys: Sequence[str],

@@ -76,7 +76,7 @@ def build_history(batches: DataFrame, keys: Sequence[str], version_col: str, bat
     versions = (rows.select(batch_col).distinct()
                 .withColumn("version", F.row_number().over(Window.orderBy(batch_col)).cast("int")))
     per_batch = latest_per_key(rows, [*keys, batch_col], [F.col(version_col).desc_nulls_last()]
-                               + [F.col(c).asc_nulls_last() for c in tiebreak])
+                               + [F.col(c).desc_nulls_last() for c in tiebreak])
     prior = Window.partitionBy(*keys).orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
     first = Window.partitionBy(*keys).orderBy(batch_col)
     flagged = (per_batch

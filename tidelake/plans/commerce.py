@@ -27,7 +27,7 @@ ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "order_amoun
 PAYMENT_COLUMNS = ["payment_id", "order_id", "amount", "method", "paid_at", "updated_at"]
 ITEM_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "item_price", "created_at"]
 
-# Tie-breaks for "any one of several rows": fixed so reruns pick the same row.
+# Of rows that tie, the one with the greatest of these values counts, so every run picks the same row.
 ORDER_TIEBREAK = ["status", "order_amount", "customer_id", "order_date", "created_at"]
 PAYMENT_TIEBREAK = ["amount", "method", "paid_at", "order_id"]
 ITEM_TIEBREAK = ["order_id", "product_id", "quantity", "item_price"]

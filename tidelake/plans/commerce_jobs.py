@@ -14,19 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.operators.dimensions import calendar_dimension
-from tidelake.operators.incremental import advance_watermark, extract_by_control
+from tidelake.operators.incremental import FIRST_MARK, advance_watermark, extract_by_control, window_rows
 from tidelake.operators.layout import compact, month_starts, partition_by_range
-from tidelake.operators.merges import insert_new
+from tidelake.operators.merges import upsert_newer
 from tidelake.operators.quality import duplicate_keys, null_counts, table_contract
 from tidelake.operators.snapshots import build_history, latest_version, read_as_of, restore
 from tidelake.operators.windows import latest_per_key
 from tidelake.plans import commerce as c
 from tidelake.session import run_folder
-from tidelake.sources.files import publish, publish_state, read_published, read_table, replace_table, write_state
+from tidelake.sources.files import (publish, publish_buckets, publish_state, read_buckets, read_published, read_table,
+                                    replace_table, write_state)
 
 RUN_START = "2026-07-01 02:00:00"
 INCREMENTAL = {"shop_orders": "orders", "payments": "payments", "order_lines": "items"}
 FULL = {"shop_customers": "customers", "shop_products": "products"}
+# Each incremental silver table: key, version column (none: insert-only) and the newest row per key of a batch.
+MERGES = {"orders": ("order_id", "updated_at", c.silver_orders), "payments": ("payment_id", "updated_at", c.silver_payments),
+          "items": ("order_item_id", None, c.silver_order_items)}
+LEAST_BUCKETS, BUCKET_ROWS = 8, 2_000_000  # silver tables have a bucket for so many rows
 # Months laid out by order date: 13 month starts make 14 ranges.
 ORDER_MONTH_BOUNDS = month_starts("2025-07-01", 13)
 
@@ -98,32 +103,22 @@ def silver_marketing_spend_refresh(spark: SparkSession, root: str, warehouse: st
 def merge_into_silver(spark: SparkSession, warehouse: str, name: str, batch: DataFrame) -> DataFrame:
     """Merge landed rows into a stored silver table and publish the next state.
 
-    The table is created (schema from the batch) when missing. Orders and payments replace a stored
-    row only with a strictly newer ``updated_at``; order lines are insert-only. The batch may hold
-    several ingest dates (a backlog); the merge rule is associative, so one pass equals applying
-    them date by date. The new state is published as a new folder (``publish``), so a failed
-    run leaves the previous state intact and nothing is deleted.
+    The table is created when missing. Orders and payments replace a stored row only with a strictly
+    newer ``updated_at``; order lines are insert-only. The batch may hold several ingest dates (a
+    backlog); the merge rule is associative, so one pass equals applying them date by date. Tables
+    are stored in buckets of their key: a night shuffles its own batch, not the table. A failed run
+    leaves the previous state intact.
     """
-    if name == "items":
-        keys, cols = ["order_item_id"], c.ITEM_COLUMNS
-    elif name == "orders":
-        keys, cols = ["order_id"], c.ORDER_COLUMNS
-    else:
-        keys, cols = ["payment_id"], c.PAYMENT_COLUMNS
-    current = read_published(spark, f"{warehouse}/silver/{name}")
-    if name == "items":
-        rows = c.silver_order_items(batch)
-        nxt = rows if current is None else insert_new(current, rows, keys)
-    else:
-        tiebreak = c.ORDER_TIEBREAK if name == "orders" else c.PAYMENT_TIEBREAK
-        staged = batch.select(*cols, "ingest_date").withColumn("_side", F.lit(1))
-        if current is not None:
-            staged = current.withColumn("ingest_date", F.lit(None).cast("date")) \
-                .withColumn("_side", F.lit(0)).unionByName(staged)
-        order = [F.col("updated_at").desc_nulls_last(), F.col("_side").asc(), F.col("ingest_date").asc()] + \
-            [F.col(x).asc_nulls_last() for x in tiebreak]
-        nxt = latest_per_key(staged.where(F.col(keys[0]).isNotNull()), keys, order).select(*cols)
-    return publish(nxt, f"{warehouse}/silver/{name}")
+    key, version, newest = MERGES[name]
+    table = f"{warehouse}/silver/{name}"
+    rows = newest(batch)
+    current, buckets = read_buckets(spark, table, key)
+    needed = max(LEAST_BUCKETS, (batch if current is None else current).count() // BUCKET_ROWS)
+    if current is not None:
+        rows = upsert_newer(current, rows, key, version)
+    if needed > 2 * buckets:  # a new table, or one that has outgrown its buckets
+        rows, buckets = rows.repartition(needed, key), needed
+    return publish_buckets(rows, table, key, buckets)
 
 
 def merge_day_by_day(spark: SparkSession, warehouse: str, name: str, landed: DataFrame) -> DataFrame:
@@ -227,6 +222,7 @@ def _nightly_steps(spark: SparkSession, root: str, warehouse: str, run_start: st
     products = refresh(c.silver_products(spark.read.parquet(landed["shop_products"])), warehouse, "products")
     suppliers = refresh(c.silver_supplier_prices(_t(spark, root, "supplier_prices")), warehouse, "supplier_prices")
     refresh(c.silver_marketing_spend(_t(spark, root, "marketing_spend")), warehouse, "marketing_spend")
+    load_missing_history(spark, root, warehouse, ctl)
     silver = {name: merge_into_silver(spark, warehouse, name, spark.read.parquet(landed[source]))
               for source, name in INCREMENTAL.items()}
 
@@ -248,6 +244,15 @@ def _nightly_steps(spark: SparkSession, root: str, warehouse: str, run_start: st
     return tested[0]
 
 
+def load_missing_history(spark: SparkSession, root: str, warehouse: str, control: DataFrame) -> None:
+    """Load each silver table that does not exist yet up to its last watermark, as earlier runs would have."""
+    for row in control.where("load_type = 'incremental'").collect():  # one row per source table
+        name = INCREMENTAL.get(row["table_name"])
+        if name is not None and read_published(spark, f"{warehouse}/silver/{name}") is None:
+            rows = window_rows(_t(spark, root, row["table_name"]), row["watermark_column"], FIRST_MARK, str(row["last_loaded_at"]))
+            merge_into_silver(spark, warehouse, name, rows)
+
+
 def _append_audit(spark: SparkSession, warehouse: str, run_start: str, started: dt.datetime, status: str,
                   counts: dict[str, int], findings: list[str]) -> None:
     ended = dt.datetime.now(dt.UTC).replace(tzinfo=None)

@@ -34,14 +34,14 @@ silver_supplier_prices AS (
 silver_orders AS (
   SELECT order_id, customer_id, order_date, status, order_amount, created_at, updated_at
   FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST,
-          ingest_date ASC, status ASC NULLS LAST, order_amount ASC NULLS LAST,
-          customer_id ASC NULLS LAST, order_date ASC NULLS LAST, created_at ASC NULLS LAST) AS rn
+          ingest_date ASC, status DESC NULLS LAST, order_amount DESC NULLS LAST,
+          customer_id DESC NULLS LAST, order_date DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
         FROM {orders} WHERE order_id IS NOT NULL) WHERE rn = 1),
 silver_payments AS (
   SELECT payment_id, order_id, amount, method, paid_at, updated_at
   FROM (SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY updated_at DESC NULLS LAST,
-          ingest_date ASC, amount ASC NULLS LAST, method ASC NULLS LAST, paid_at ASC NULLS LAST,
-          order_id ASC NULLS LAST) AS rn
+          ingest_date ASC, amount DESC NULLS LAST, method DESC NULLS LAST, paid_at DESC NULLS LAST,
+          order_id DESC NULLS LAST) AS rn
         FROM {payments} WHERE payment_id IS NOT NULL) WHERE rn = 1),
 silver_items AS (
   SELECT order_item_id, order_id, product_id, quantity, item_price, created_at
@@ -195,14 +195,14 @@ ORDER_STATUS_UPSERT_CHANGED_SQL = """WITH last AS (SELECT max(ingest_date) AS d
 target AS (
   SELECT order_id, customer_id, order_date, status, order_amount, created_at, updated_at
   FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST,
-          ingest_date ASC, status ASC NULLS LAST, order_amount ASC NULLS LAST,
-          customer_id ASC NULLS LAST, order_date ASC NULLS LAST, created_at ASC NULLS LAST) AS rn
+          ingest_date ASC, status DESC NULLS LAST, order_amount DESC NULLS LAST,
+          customer_id DESC NULLS LAST, order_date DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
         FROM shop_orders WHERE order_id IS NOT NULL AND ingest_date < (SELECT d FROM last)) WHERE rn = 1),
 source AS (
   SELECT order_id, customer_id, order_date, status, order_amount, created_at, updated_at
   FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST,
-          status ASC NULLS LAST, order_amount ASC NULLS LAST,
-          customer_id ASC NULLS LAST, order_date ASC NULLS LAST, created_at ASC NULLS LAST) AS rn
+          status DESC NULLS LAST, order_amount DESC NULLS LAST,
+          customer_id DESC NULLS LAST, order_date DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
         FROM shop_orders WHERE order_id IS NOT NULL AND ingest_date = (SELECT d FROM last)) WHERE rn = 1),
 j AS (
   SELECT t.order_id AS t_id, s.order_id AS s_id, t.customer_id AS t_customer_id, s.customer_id AS s_customer_id,
@@ -238,8 +238,8 @@ ORDERS_READ_AS_OF_SQL = """WITH d AS (SELECT ingest_date, row_number() OVER (ORD
                             FROM (SELECT DISTINCT ingest_date FROM shop_orders WHERE order_id IS NOT NULL))
 SELECT order_id, customer_id, order_date, status, order_amount, created_at, updated_at
 FROM (SELECT o.*, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST,
-        o.ingest_date ASC, status ASC NULLS LAST, order_amount ASC NULLS LAST,
-        customer_id ASC NULLS LAST, order_date ASC NULLS LAST, created_at ASC NULLS LAST) AS rn
+        o.ingest_date ASC, status DESC NULLS LAST, order_amount DESC NULLS LAST,
+        customer_id DESC NULLS LAST, order_date DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
       FROM shop_orders o JOIN d USING (ingest_date) WHERE o.order_id IS NOT NULL AND d.v <= 100)
 WHERE rn = 1"""
 
@@ -290,12 +290,21 @@ SELECT c.table_name, c.load_type, CAST(n.n AS BIGINT) AS rows_landed, c.last_loa
        {RUN_START} AS last_loaded_at
 FROM load_control c JOIN counts n USING (table_name)"""
 
-COMMERCE_NIGHTLY_RUN_SQL = f"""WITH {LANDED_CTES},
-{silver_ctes("landed_orders", "landed_payments", "landed_lines")}
+# What silver holds after the run: everything up to its start. A line id that an earlier run stored keeps its row.
+LOADED_CTES = f"""
+loaded_orders AS (SELECT * FROM shop_orders WHERE updated_at <= {RUN_START}),
+loaded_payments AS (SELECT * FROM payments WHERE updated_at <= {RUN_START}),
+earlier_lines AS (SELECT * FROM order_lines WHERE created_at <= {_MARK.format(t='order_lines')}),
+loaded_lines AS (SELECT * FROM earlier_lines UNION ALL
+  SELECT * FROM order_lines o WHERE created_at > {_MARK.format(t='order_lines')} AND created_at <= {RUN_START}
+    AND NOT EXISTS (SELECT 1 FROM earlier_lines e WHERE e.order_item_id = o.order_item_id))"""
+
+COMMERCE_NIGHTLY_RUN_SQL = f"""WITH {LOADED_CTES},
+{silver_ctes("loaded_orders", "loaded_payments", "loaded_lines")}
 SELECT * FROM fact_sales"""
 
-COMMERCE_RERUN_CHECK_SQL = f"""WITH {LANDED_CTES},
-{silver_ctes("landed_orders", "landed_payments", "landed_lines")},
+COMMERCE_RERUN_CHECK_SQL = f"""WITH {LOADED_CTES},
+{silver_ctes("loaded_orders", "loaded_payments", "loaded_lines")},
 t AS (SELECT CAST(count(*) AS BIGINT) AS n, CAST(sum(gross_revenue) AS DECIMAL(38,2)) AS revenue FROM fact_sales)
 SELECT 1 AS run_number, n AS fact_rows, revenue AS gross_revenue, n AS rows_added, CAST(0 AS BIGINT) AS rows_changed
 FROM t

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,16 +90,20 @@ def publish(df: DataFrame, table_root: str) -> DataFrame:
 
 def write_state(df: DataFrame, table_root: str) -> str:
     """Write a table's next rows to a folder of their own, unseen by readers; returns the folder."""
-    now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
-    path = f"{table_root.rstrip('/')}/state-{now:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    path = _new_state(table_root)
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
-def publish_state(spark: SparkSession, table_root: str, path: str) -> None:
+def _new_state(table_root: str) -> str:
+    now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    return f"{table_root.rstrip('/')}/state-{now:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def publish_state(spark: SparkSession, table_root: str, path: str, buckets: int | None = None) -> None:
     """Make a written state the one that readers see."""
     now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
-    (spark.createDataFrame([(path, now)], "path string, published_at timestamp_ntz")
+    (spark.createDataFrame([(path, now, buckets)], "path string, published_at timestamp_ntz, buckets int")
      .coalesce(1).write.mode("append").parquet(f"{table_root.rstrip('/')}/_published"))
 
 
@@ -120,13 +124,18 @@ def stored_once(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def current_path(spark: SparkSession, table_root: str) -> str | None:
-    """Folder of the newest published state of a table, or None if nothing was published."""
+def current_state(spark: SparkSession, table_root: str) -> Row | None:
+    """The newest published state of a table (path, published_at, buckets), or None if nothing was published."""
     log = read_if_present(spark, f"{table_root.rstrip('/')}/_published")
     if log is None:  # no publication log yet: the table does not exist
         return None
-    row = log.orderBy(F.col("published_at").desc(), F.col("path").desc()).first()  # one row
-    return row["path"] if row else None
+    return log.orderBy(F.col("published_at").desc(), F.col("path").desc()).first()  # one row
+
+
+def current_path(spark: SparkSession, table_root: str) -> str | None:
+    """Folder of the newest published state of a table, or None if nothing was published."""
+    state = current_state(spark, table_root)
+    return state["path"] if state else None
 
 
 def read_published(spark: SparkSession, table_root: str) -> DataFrame | None:
@@ -134,6 +143,40 @@ def read_published(spark: SparkSession, table_root: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
+def publish_buckets(df: DataFrame, table_root: str, key: str, buckets: int) -> DataFrame:
+    """Replace a table's rows by files in hash buckets of a key; joins on it then need no shuffle.
+
+    Works like ``publish``, and a plain read of the state's folder finds the same rows.
+    """
+    spark = df.sparkSession
+    path = _new_state(table_root)
+    (df.write.mode("errorifexists").bucketBy(buckets, key).sortBy(key).option("path", path)
+     .saveAsTable(_bucket_table(path)))
+    publish_state(spark, table_root, path, buckets)
+    return spark.table(_bucket_table(path))
+
+
+def read_buckets(spark: SparkSession, table_root: str, key: str) -> tuple[DataFrame | None, int]:
+    """The newest state that ``publish_buckets`` wrote and its number of buckets, or (None, 0).
+
+    Only the catalog tells Spark of buckets, so a session that has not met the state registers it.
+    """
+    state = current_state(spark, table_root)
+    if state is None:
+        return None, 0
+    name = _bucket_table(state["path"])
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in spark.read.parquet(state["path"]).schema)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{state['path']}' "
+                  f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {state['buckets']} BUCKETS")
+    return spark.table(name), state["buckets"]
+
+
+def _bucket_table(path: str) -> str:
+    """A state's name in the catalog; the state's folder has a name of its own in every run."""
+    return path.rsplit("/", 1)[-1].replace("-", "_")
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Replace a table's rows and schema (see ``publish``); read it back from storage."""
     return publish(df, path)

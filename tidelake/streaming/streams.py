@@ -33,7 +33,7 @@ def land_batches(df: DataFrame, landing: str, batch_col: str = "ingest_date") ->
 
 
 def _order(version: str, batch_col: str, tiebreak: Sequence[str]) -> list:
-    return [F.col(version).desc_nulls_last(), F.col(batch_col).asc()] + [F.col(x).asc_nulls_last() for x in tiebreak]
+    return [F.col(version).desc_nulls_last(), F.col(batch_col).asc()] + [F.col(x).desc_nulls_last() for x in tiebreak]
 
 
 def read_state(spark: SparkSession, state_root: str, keys: Sequence[str], version: str, batch_col: str,
