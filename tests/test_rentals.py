@@ -24,6 +24,7 @@ CASES = [
     (r.payer_type_values_query, q.PAYER_TYPE_VALUES_SQL),
     (r.billing_reconciliation_query, q.BILLING_RECONCILIATION_SQL),
     (r.rental_orphan_keys_query, q.RENTAL_ORPHAN_KEYS_SQL),
+    (r.depot_peak_demand_query, q.DEPOT_PEAK_DEMAND_SQL),
 ]
 
 

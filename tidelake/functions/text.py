@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Characters removed by the "spaces and tabs" trim used for names, cities and codes.
 SPACE_AND_TAB = " \t"
@@ -84,6 +85,31 @@ def parse_timestamp_ntz(c: Column | str) -> Column:
     return F.when(text.rlike(TIMESTAMP_TEXT), F.try_make_timestamp_ntz(*parts))
 
 
+def conform(c: Column | str, kind: T.DataType) -> Column:
+    """Text as a value of a type, NULL where it does not convert.
+
+    Dates are yyyy-MM-dd, timestamps yyyy-MM-dd HH:mm:ss; spaces around numbers do not matter, and
+    text stays as it is.
+    """
+    if isinstance(kind, T.StringType):
+        return col_of(c)
+    if isinstance(kind, T.DateType):
+        return parse_date(c, ["yyyy-MM-dd"])
+    if isinstance(kind, T.TimestampNTZType):
+        return parse_timestamp_ntz(c)
+    return F.trim(col_of(c)).try_cast(kind)
+
+
+def conform_types(text: DataFrame, schema: T.StructType) -> DataFrame:
+    """A table of text columns with the columns and types of a schema."""
+    return text.select(*[conform(field.name, field.dataType).alias(field.name) for field in schema])
+
+
+def unconverted_counts(schema: T.StructType) -> list[Column]:
+    """Aggregates over the text table, named as its columns: filled values that ``conform`` cannot read."""
+    return [F.count_if(~is_blank(field.name) & conform(field.name, field.dataType).isNull()).alias(field.name) for field in schema]
+
+
 def is_blank(c: Column | str) -> Column:
     """NULL or empty after trimming spaces."""
     value = col_of(c)

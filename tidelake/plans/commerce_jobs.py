@@ -10,9 +10,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tidelake.functions.text import conform_types, unconverted_counts
 from tidelake.operators.dimensions import calendar_dimension
 from tidelake.operators.incremental import FIRST_MARK, advance_watermark, extract_by_control, window_rows
 from tidelake.operators.layout import compact, month_starts, partition_by_range
@@ -22,8 +24,8 @@ from tidelake.operators.snapshots import build_history, latest_version, read_as_
 from tidelake.operators.windows import latest_per_key
 from tidelake.plans import commerce as c
 from tidelake.session import run_folder
-from tidelake.sources.files import (publish, publish_buckets, publish_state, read_buckets, read_published, read_table,
-                                    replace_table, write_state)
+from tidelake.sources.files import (publish, publish_buckets, publish_state, read_buckets, read_csv_strings,
+                                    read_published, read_table, replace_table, write_state)
 
 RUN_START = "2026-07-01 02:00:00"
 INCREMENTAL = {"shop_orders": "orders", "payments": "payments", "order_lines": "items"}
@@ -97,6 +99,24 @@ def silver_marketing_spend_refresh(spark: SparkSession, root: str, warehouse: st
     return refresh(c.silver_marketing_spend(_t(spark, root, "marketing_spend")), wh, "marketing_spend")
 
 
+# ---------------------------------------------------------------- text exports
+
+
+def load_order_export(spark: SparkSession, path: str, warehouse: str) -> DataFrame:
+    """Load an order export that arrives as text into a table with the documented types.
+
+    Every line becomes a row; a value that does not convert becomes NULL. How many filled values did
+    not, per column, is counted during the write and stored beside the table.
+    """
+    schema = T.StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in RAW_SCHEMAS["shop_orders"].items()))
+    seen = Observation()
+    text = read_csv_strings(spark, path, schema.names).observe(seen, *unconverted_counts(schema))
+    orders = replace_table(conform_types(text, schema), f"{warehouse}/bronze/order_export")
+    report = spark.createDataFrame(list(seen.get.items()), "column_name string, unconverted long")
+    replace_table(report.coalesce(1), f"{warehouse}/checks/order_export")
+    return orders
+
+
 # ---------------------------------------------------------------- incremental silver
 
 

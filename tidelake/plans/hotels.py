@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.measures import half_up_mean
+from tidelake.operators.edits import create_table, delete_rows, fill_column, update_rows
 from tidelake.operators.merges import merge_report, upsert
 from tidelake.operators.quality import reconcile
 from tidelake.operators.windows import top_k, top_n_exact
@@ -102,3 +103,22 @@ def bookings_revenue_job(raw_bookings: DataFrame, hotels: DataFrame, warehouse:
     if check["enriched"]["amount"] != check["by_city"]["amount"]:
         raise RuntimeError("city revenue does not reconcile with enriched completed bookings")
     return by_city
+
+
+def correct_bookings(bookings: DataFrame, hotels: DataFrame, table_root: str) -> DataFrame:
+    """Correct the stored booking table: complete pending bookings, delete cancelled ones, add each hotel's city.
+
+    The table is stored first if it is missing. Each step is a version of it, and its log counts the
+    rows that each step touched. Bookings whose hotel is unknown or has no city stay, without one.
+    """
+    spark = bookings.sparkSession
+    create_table(bookings, table_root)
+    update_rows(spark, table_root, F.col("status") == "pending", {"status": F.lit(COMPLETED)})
+    delete_rows(spark, table_root, F.col("status") == "cancelled")
+    cities = hotels.select("hotel_id", F.col("city").alias("hotel_city"))
+    return fill_column(spark, table_root, cities, ["hotel_id"], "hotel_city")
+
+
+def bookings_without_city(bookings: DataFrame) -> DataFrame:
+    """Bookings that no hotel gave a city, per hotel."""
+    return bookings.where("hotel_city IS NULL").groupBy("hotel_id").agg(F.count("*").alias("bookings"))

@@ -6,15 +6,19 @@ same files yields the same rows, and a new file changes only the rentals it carr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelake.operators.dimensions import calendar_dimension
 from tidelake.operators.layout import cluster_by
 from tidelake.operators.quality import null_counts, orphan_keys
 from tidelake.plans import rentals as r
+from tidelake.plans.commerce_jobs import RAW_SCHEMAS
 from tidelake.session import run_folder
-from tidelake.sources.files import add_lineage, copy_datasets, read_bronze_csv, read_table, replace_table
+from tidelake.sources.files import (add_lineage, copy_datasets, list_landing_files, read_bronze_csv, read_csv_glob,
+                                    read_table, replace_table)
 
 # First column of each raw table: its key for per-file distinct counts.
 RAW_KEYS = {"rental_log": "rental_id", "rental_bills": "bill_id", "rental_customers": "customer_id",
@@ -133,6 +137,33 @@ def build(raw: dict[str, DataFrame], warehouse: str, run_ts: str = RUN_TS) -> di
     return out
 
 
+def file_contributions(lines: DataFrame, files: DataFrame, key: str) -> DataFrame:
+    """What each daily file of a source contributed: its lines and ids, and the ids that no later file sent again.
+
+    ``files`` is the listing; a file without lines has a row of zeros.
+    """
+    per_id = lines.groupBy(F.col("source_file").alias("file_name"), key).agg(F.count("*").alias("lines"))
+    newest = F.max("file_name").over(Window.partitionBy(key))
+    counts = per_id.withColumn("is_latest", F.col("file_name") == newest).groupBy("file_name").agg(
+        F.sum("lines").alias("lines"), F.count(key).alias("ids"), F.count_if(F.col("is_latest") & F.col(key).isNotNull()).alias("latest_ids"))
+    found = files.select(F.col("name").alias("file_name")).join(counts, "file_name", "left").fillna(0)
+    return found.withColumn("superseded_ids", F.col("ids") - F.col("latest_ids"))
+
+
+def load_daily_files(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
+    """Build the rental lakehouse from a landing folder with one sub-folder of daily CSV files per source.
+
+    Each source's files are read in one scan, whatever their number, and every table is replaced, so
+    loading again changes nothing. Returns a row per file with what it contributed.
+    """
+    raw = {name: read_csv_glob(spark, f"{landing}/{name}/*.csv", [column for column in RAW_SCHEMAS[name] if column != "source_file"])
+           for name in r.RAW_TABLES}
+    tables = build(raw, warehouse)
+    reports = [file_contributions(tables[f"bronze_{name}"], list_landing_files(spark, f"{landing}/{name}", "*.csv"), RAW_KEYS[name])
+               .select(F.lit(name).alias("table_name"), "*") for name in r.RAW_TABLES]
+    return replace_table(reduce(DataFrame.unionByName, reports), f"{warehouse}/checks/files")
+
+
 def _raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in r.RAW_TABLES}
 

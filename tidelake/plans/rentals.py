@@ -12,7 +12,7 @@ combined map-side before the shuffle, so the hot depot never lands whole in one
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelake.functions.measures import add_duration, band, clip_days, half_up_mean, half_up_quotient, whole_years
@@ -53,10 +53,10 @@ RENTAL_COLUMNS = ["rental_id", "customer_id", "depot_code", "asset_id", "checkou
 
 
 def _latest_file(df: DataFrame, key: Column | str, tiebreak: list[str]) -> DataFrame:
-    """Each key's row from the greatest source_file; ties within a file broken by ``tiebreak``."""
+    """Each key's row from the greatest source_file; of several within a file, the greatest ``tiebreak`` values."""
     k = F.col(key) if isinstance(key, str) else key
     keyed = df.withColumn("_k", k)
-    order = [F.col("source_file").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tiebreak]
+    order = [F.col("source_file").desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in tiebreak]
     return latest_per_key(keyed, ["_k"], order).drop("_k")
 
 
@@ -146,12 +146,10 @@ def split_bills(bills: DataFrame, valid_rentals: DataFrame) -> tuple[DataFrame,
 
 
 def silver_depots(raw: DataFrame) -> DataFrame:
-    """Trimmed codes, names and zones; fleet size as an integer; latest file's row per code."""
-    tidy = raw.select(trim_ws("depot_code").alias("depot_code"), trim_ws("depot_name").alias("depot_name"),
-                      trim_ws("zone").alias("zone"), trim_ws("fleet_size").try_cast("int").alias("fleet_size"),
-                      "source_file")
-    return _latest_file(tidy, "depot_code", ["depot_name", "zone", "fleet_size"]) \
-        .select("depot_code", "depot_name", "zone", "fleet_size")
+    """Trimmed codes, names and zones; fleet size as an integer; latest file's row per trimmed code."""
+    one = _latest_file(raw, trim_ws("depot_code"), ["depot_code", "depot_name", "zone", "fleet_size"])
+    return one.select(trim_ws("depot_code").alias("depot_code"), trim_ws("depot_name").alias("depot_name"),
+                      trim_ws("zone").alias("zone"), trim_ws("fleet_size").try_cast("int").alias("fleet_size"))
 
 
 # ---------------------------------------------------------------- gold
@@ -464,3 +462,36 @@ def rental_unmatched_bills_query(spark: SparkSession, root: str) -> DataFrame:
 def rental_depot_dimension_query(spark: SparkSession, root: str) -> DataFrame:
     """Depot dimension: one row per trimmed depot code with name, zone and fleet size."""
     return silver_depots(_t(spark, root, "depots"))
+
+
+# ---------------------------------------------------------------- demand
+
+
+def depot_peak_demand(rentals: DataFrame, depots: DataFrame) -> DataFrame:
+    """The most assets each depot had out at once, since when, and whether that exceeds its fleet.
+
+    An asset is out from checkout until just before check-in, or for good without one. Checkouts
+    count +1 and returns -1; the assets out are the running sum. It is taken day by day on top of
+    each day's opening count, so a busy depot is spread over many tasks.
+    """
+    out = rentals.where("checkout_ts IS NOT NULL AND NOT checkin_ts <=> checkout_ts")
+    moves = (out.select("depot_code", F.col("checkout_ts").alias("at"), F.lit(1).alias("move"))
+             .unionByName(out.where("checkin_ts IS NOT NULL").select("depot_code", F.col("checkin_ts").alias("at"), F.lit(-1).alias("move")))
+             .groupBy("depot_code", F.to_date("at").alias("day"), "at").agg(F.sum("move").alias("move")))
+    earlier = Window.partitionBy("depot_code").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = (moves.groupBy("depot_code", "day").agg(F.sum("move").alias("move"))  # one row per depot and day
+               .select("depot_code", "day", F.coalesce(F.sum("move").over(earlier), F.lit(0)).alias("opening")))
+    so_far = Window.partitionBy("depot_code", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = moves.join(opening, ["depot_code", "day"]).select(
+        "depot_code", "at", (F.col("opening") + F.sum("move").over(so_far)).alias("assets_out"))
+    # The smallest (-assets, time) is the greatest number of assets at its first instant.
+    peaks = counts.groupBy("depot_code").agg(F.min(F.struct((-F.col("assets_out")).alias("negated"), "at")).alias("peak"))
+    peak_out = -F.col("peak.negated")
+    return peaks.join(depots, "depot_code").select(
+        "depot_code", "depot_name", "fleet_size", peak_out.alias("peak_out"), F.col("peak.at").alias("peak_from"),
+        (peak_out > F.col("fleet_size")).alias("over_fleet"))
+
+
+def depot_peak_demand_query(spark: SparkSession, root: str) -> DataFrame:
+    valid, _ = split_rentals(parsed_rentals(_t(spark, root, "rental_log")))
+    return depot_peak_demand(valid, silver_depots(_t(spark, root, "depots")))

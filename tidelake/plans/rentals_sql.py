@@ -24,8 +24,8 @@ parsed AS (
          END AS rental_type,
          source_file
   FROM (SELECT *, row_number() OVER (PARTITION BY rental_id ORDER BY source_file DESC NULLS LAST,
-          customer_id ASC NULLS LAST, depot_code ASC NULLS LAST, asset_id ASC NULLS LAST,
-          checkout_ts ASC NULLS LAST, checkin_ts ASC NULLS LAST, rental_type ASC NULLS LAST) AS rn
+          customer_id DESC NULLS LAST, depot_code DESC NULLS LAST, asset_id DESC NULLS LAST,
+          checkout_ts DESC NULLS LAST, checkin_ts DESC NULLS LAST, rental_type DESC NULLS LAST) AS rn
         FROM rental_log) WHERE rn = 1),
 valid AS (SELECT * FROM parsed WHERE NOT coalesce(checkin_ts < checkout_ts, false)),
 quarantined AS (SELECT *, 'checkin_before_checkout' AS quarantine_reason FROM parsed
@@ -41,12 +41,11 @@ unmatched AS (
   SELECT b.*, 'rental_not_found' AS unmatched_reason FROM bills b
   WHERE NOT EXISTS (SELECT 1 FROM valid v WHERE v.rental_id = b.rental_id)),
 depots_silver AS (
-  SELECT depot_code, depot_name, zone, fleet_size FROM (
-    SELECT trim(depot_code, {_WS}) AS depot_code, trim(depot_name, {_WS}) AS depot_name,
-           trim(zone, {_WS}) AS zone, TRY_CAST(trim(fleet_size, {_WS}) AS INTEGER) AS fleet_size, source_file
-    FROM depots)
-  QUALIFY row_number() OVER (PARTITION BY depot_code ORDER BY source_file DESC NULLS LAST,
-          depot_name ASC NULLS LAST, zone ASC NULLS LAST, fleet_size ASC NULLS LAST) = 1),
+  SELECT trim(depot_code, {_WS}) AS depot_code, trim(depot_name, {_WS}) AS depot_name,
+         trim(zone, {_WS}) AS zone, TRY_CAST(trim(fleet_size, {_WS}) AS INTEGER) AS fleet_size
+  FROM depots d
+  QUALIFY row_number() OVER (PARTITION BY trim(d.depot_code, {_WS}) ORDER BY d.source_file DESC NULLS LAST,
+          d.depot_code DESC NULLS LAST, d.depot_name DESC NULLS LAST, d.zone DESC NULLS LAST, d.fleet_size DESC NULLS LAST) = 1),
 customers_silver AS (
   SELECT customer_id, {_TITLE.format(c='customer_name')} AS customer_name,
          coalesce({_DMY.format(c='registered_on')}, {_YMD_SLASH.format(c='registered_on')}) AS registered_on,
@@ -58,8 +57,8 @@ customers_silver AS (
          {_TITLE.format(c='city')} AS city, source_file
   FROM rental_customers
   QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY source_file DESC NULLS LAST,
-          customer_name ASC NULLS LAST, registered_on ASC NULLS LAST, kyc_verified_on ASC NULLS LAST,
-          customer_type ASC NULLS LAST, city ASC NULLS LAST) = 1),
+          customer_name DESC NULLS LAST, registered_on DESC NULLS LAST, kyc_verified_on DESC NULLS LAST,
+          customer_type DESC NULLS LAST, city DESC NULLS LAST) = 1),
 fact AS (
   SELECT rental_id, customer_id, depot_code, asset_id,
          coalesce(regexp_extract(asset_id, '^([A-Za-z]+)', 1), '') AS asset_type,
@@ -228,4 +227,17 @@ UNION ALL SELECT 'rental_customers', source_file, count(*), count(DISTINCT custo
 UNION ALL SELECT 'depots', source_file, count(*), count(DISTINCT depot_code) FROM depots GROUP BY 2"""
 
 RENTAL_UNMATCHED_BILLS_SQL = f"WITH {RENTAL_CTES} SELECT * FROM unmatched"
+
 RENTAL_DEPOT_DIMENSION_SQL = f"WITH {RENTAL_CTES} SELECT * FROM depots_silver"
+
+# For each instant at which a rental begins, the rentals of its depot that are then out.
+DEPOT_PEAK_DEMAND_SQL = f"""WITH {RENTAL_CTES},
+outs AS (SELECT depot_code, checkout_ts AS a, checkin_ts AS b FROM valid
+         WHERE checkout_ts IS NOT NULL AND checkin_ts IS DISTINCT FROM checkout_ts),
+counted AS (SELECT t.depot_code, t.a, count(*) AS n
+            FROM (SELECT DISTINCT depot_code, a FROM outs) t JOIN outs o
+              ON o.depot_code = t.depot_code AND o.a <= t.a AND (o.b IS NULL OR o.b > t.a)
+            GROUP BY 1, 2)
+SELECT c.depot_code, d.depot_name, d.fleet_size, c.n AS peak_out, c.a AS peak_from, c.n > d.fleet_size AS over_fleet
+FROM counted c JOIN depots_silver d USING (depot_code)
+QUALIFY row_number() OVER (PARTITION BY c.depot_code ORDER BY c.n DESC, c.a) = 1"""

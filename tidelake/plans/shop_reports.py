@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelake.functions.measures import half_up_quotient
-from tidelake.operators.windows import latest_per_key
-from tidelake.plans.commerce import gold_fact_sales_query, silver_orders
+from tidelake.operators.windows import latest_per_key, top_n_exact
+from tidelake.plans.commerce import gold_fact_sales_query, silver_order_items, silver_orders
 from tidelake.sources.files import read_table
 
 
@@ -108,3 +108,26 @@ def batch_delivery_overlap_query(spark: SparkSession, root: str) -> DataFrame:
     """The overlap of every landed batch of orders, lines and payments with the batches before it."""
     tables = [delivery_overlap(read_table(spark, root, name), name) for name in ("shop_orders", "order_lines", "payments")]
     return reduce(DataFrame.unionByName, tables)
+
+
+def product_companions(items: DataFrame, top: int = 5, block: int = 500) -> DataFrame:
+    """For each product, the products most often bought in the same order.
+
+    Products of an order are paired in blocks of about ``block``, so even an order of very many
+    products is spread over tasks, and pairs are counted before they are shuffled.
+    """
+    bought = items.where("order_id IS NOT NULL AND product_id IS NOT NULL").select("order_id", "product_id").distinct()
+    blocks = bought.groupBy("order_id").agg((F.floor(F.count("*") / block) + 1).cast("int").alias("blocks")).where("blocks > 0")
+    sized = bought.join(blocks, "order_id")
+    companions = sized.select("order_id", F.col("product_id").alias("companion_id"), F.pmod(F.hash("product_id"), "blocks").alias("block"))
+    pairs = (sized.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .join(companions, ["order_id", "block"]).where("product_id <> companion_id")
+             .groupBy("product_id", "companion_id").agg(F.count("*").alias("orders_together")))
+    best = top_n_exact(pairs, ["product_id"], [F.col("orders_together").desc(), F.col("companion_id").asc()], top)
+    orders = bought.groupBy("product_id").agg(F.count("*").alias("product_orders"))
+    return best.join(orders, "product_id").select(
+        "product_id", F.col("position").cast("int"), "companion_id", "orders_together", "product_orders")
+
+
+def product_companions_query(spark: SparkSession, root: str) -> DataFrame:
+    return product_companions(silver_order_items(read_table(spark, root, "order_lines")))

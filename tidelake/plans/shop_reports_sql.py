@@ -55,3 +55,11 @@ BATCH_DELIVERY_OVERLAP_SQL = " UNION ALL ".join([
     _overlap("order_lines", "order_item_id, order_id, product_id, quantity, item_price, created_at"),
     _overlap("payments", "payment_id, order_id, amount, method, paid_at, updated_at"),
 ])
+
+PRODUCT_COMPANIONS_SQL = f"""WITH {SILVER_CTES},
+bought AS (SELECT DISTINCT order_id, product_id FROM silver_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+pairs AS (SELECT a.product_id, b.product_id AS companion_id, count(*) AS orders_together
+          FROM bought a JOIN bought b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY orders_together DESC, companion_id) AS INTEGER) AS position,
+       companion_id, orders_together, (SELECT count(*) FROM bought b WHERE b.product_id = pairs.product_id) AS product_orders
+FROM pairs QUALIFY position <= 5"""

@@ -44,10 +44,11 @@ def read_csv_strings(spark: SparkSession, path: str, columns: Iterable[str]) ->
 
 
 def read_csv_glob(spark: SparkSession, pattern: str, columns: Iterable[str]) -> DataFrame:
-    """All daily files matching a glob in one scan, keeping the file each line came from."""
-    return read_csv_strings(spark, pattern, columns).withColumn(
-        "source_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
-    )
+    """All daily files matching a glob in one scan, keeping the name of the file each line came from."""
+    # Spark gives names URL-encoded, but with a plus sign as it is.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return (spark.read.schema(string_schema(columns)).option("escape", '"').csv(pattern, header=True)
+            .withColumn("source_file", name))
 
 
 def add_lineage(df: DataFrame, run_ts: str, source_file: Column | str | None = None) -> DataFrame:
