@@ -277,10 +277,10 @@ def _all_near_pairs(texts: DataFrame) -> DataFrame:
     longer = runs.select("run", F.explode(met).alias("is_common"), "label", "size", "place", F.col("text_key").alias("b"))
     fits = (F.col("a_label") != F.col("label")) & (F.col("a_size") >= SIMILARITY * F.col("size") - 1e-6) & (
         (F.col("a_size") < F.col("size")) | ((F.col("a_size") == F.col("size")) & (F.col("a") < F.col("b"))))
-    pairs = shorter.join(longer, ["run", "is_common"]).where(fits).groupBy("a", "b").agg(
-        F.first("a_size").alias("a_size"), F.first("size").alias("size"), F.min("a_place").alias("a_place"), F.min("place").alias("place"))
+    # The first run that two near texts share has all others that they share behind it, in both.
     left = F.least(F.col("a_size") - F.col("a_place"), F.col("size") - F.col("place"))
-    return pairs.where(left >= share * (F.col("a_size") + F.col("size")) - 1e-6).select("a", "b")
+    fits = fits & (left >= share * (F.col("a_size") + F.col("size")) - 1e-6)
+    return shorter.join(longer, ["run", "is_common"]).where(fits).select("a", "b").distinct()
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
