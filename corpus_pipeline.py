@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.llm import bpe, decontamination, near_duplicates, personal_data, quality_rules
-from tidelake.llm.stages import stored
+from tidelake.llm.stages import limit_batches, stored
 
 
 def _with_length(documents: DataFrame) -> DataFrame:
@@ -22,6 +22,7 @@ def _with_length(documents: DataFrame) -> DataFrame:
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality rules keep, compared with those that reviewers trust."""
+    limit_batches(spark)
     trusted = quality_rules.trusted_documents(spark.read.parquet(f"{sf_dir}/labels.parquet"))
     ratios = quality_rules.log_ratios(quality_rules.ngram_counts(docs, trusted))
     word_ratios = quality_rules.word_log_ratios(docs, trusted)
