@@ -40,11 +40,18 @@ def test_maximal_logs_equal_comparing_pairs(spark, monkeypatch, part):
     rows = made_up_logs(part)
     table = spark.createDataFrame([(*row, "x") for row in rows], "conv_id long, turn int, role string, text string, part string")
     found: dict[int, str] = {}
-    for row in sorted(chat.format_chats(table).collect(), key=lambda row: (row.conv_id, row.part)):
+    for row in sorted(chat.format_chats(table, 2 if part == 2 else None).collect(), key=lambda row: (row.conv_id, row.part)):
         found[row.conv_id] = found.get(row.conv_id, "") + row.text
     assert found == compared(rows)
 
 
+def test_long_chats_and_messages_without_a_turn_stay_whole(spark):
+    """Made-up chats: one of 1,500 turns, one whose first message has no turn number."""
+    rows = [(1, turn, "user", f"m{turn}") for turn in range(1500)] + [(2, None, "user", "first"), (2, 0, "assistant", "then")]
+    found = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert sorted((row.conv_id, row.part, row.n_messages) for row in found) == [(1, 0, 1500), (2, 0, 2)]
+
+
 def test_empty_table(spark):
     assert chat.format_chats(spark.createDataFrame([], "conv_id long, turn int, role string, text string")).count() == 0
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidelake.llm.stages import stored
 
-TURNS_PER_PART = 1000  # a longer conversation is rendered in parts
+TURNS_PER_PART = 1000  # turns of a conversation that one task hashes
 HASHES = ("h1", "h2")  # 128 bits together
 
 
@@ -52,22 +52,24 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
     return whole.join(beginnings, list(HASHES), "left_anti").select("conv_id")
 
 
-def render(conversations: DataFrame) -> DataFrame:
-    """(conv_id, part, n_messages, text): each conversation as text, in parts of TURNS_PER_PART turns.
+def render(conversations: DataFrame, turns_per_part: int | None = None) -> DataFrame:
+    """(conv_id, part, n_messages, text): each conversation as one text, part 0.
 
-    Markers inside a message are text like any other; encode them as such, without special tokens.
+    With turns_per_part, conversations that are too long for one text come in parts of so many turn
+    numbers; messages without a turn number are in part 0. Markers inside a message are text like any
+    other; encode them as such, without special tokens.
     """
     messages = _messages(conversations).distinct()
-    part = F.floor(F.col("turn") / TURNS_PER_PART).alias("part")
-    grouped = messages.groupBy("conv_id", part).agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("messages"))
+    part = F.floor(F.greatest("turn", F.lit(0)) / turns_per_part) if turns_per_part else F.lit(0).cast("long")
+    grouped = messages.groupBy("conv_id", part.alias("part")).agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("messages"))
     written = F.transform("messages", lambda m: F.concat(F.lit("<|im_start|>"), m["role"], F.lit("\n"), m["text"], F.lit("<|im_end|>\n")))
     return grouped.select("conv_id", "part", F.size("messages").cast("long").alias("n_messages"), F.array_join(written, "").alias("text"))
 
 
-def format_chats(conversations: DataFrame) -> DataFrame:
+def format_chats(conversations: DataFrame, turns_per_part: int | None = None) -> DataFrame:
     """The longest log of every conversation, rendered."""
     maximal = stored(maximal_conversations(conversations), "maximal-conversations")
-    return render(conversations.join(maximal, "conv_id", "left_semi"))
+    return render(conversations.join(maximal, "conv_id", "left_semi"), turns_per_part)
 
 
 def formatted_conversations(spark: SparkSession, root: str) -> DataFrame:
