@@ -16,7 +16,9 @@ from tidelake.llm.stages import limit_batches, stored
 
 
 def _with_length(documents: DataFrame) -> DataFrame:
-    """The documents with n_chars counted again."""
+    """The documents with n_chars counted again, if they have it."""
+    if "n_chars" not in documents.columns:
+        return documents
     return documents.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
 
 
