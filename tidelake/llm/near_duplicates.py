@@ -27,7 +27,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +45,7 @@ COMPARED = 4  # drawn texts that a text is compared with in a round
 TEXTS_AT_ONCE = 250  # texts sketched together
 PAIR_BYTES = 2 << 20  # text of pairs compared together
 COUNTERS = 1 << 16  # hashed runs, counted to tell rare ones from common ones
+BEFORE = 3  # rarer runs that each run of the exact join brings along
 
 BITS = ("bits0", "bits1", "bits2")  # one bit of each place
 
@@ -255,16 +256,24 @@ def rarest_runs(texts: pa.Array, often: np.ndarray) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), lists], RAREST.names)
 
 
+def _unlike(one: str, other: str) -> Column:
+    """In how many bits two sketches differ, given what their columns' names begin with."""
+    return sum((F.bit_count(F.col(one + name).bitwiseXOR(F.col(other + name))) for name in BITS), F.lit(0))
+
+
 def _all_near_pairs(texts: DataFrame) -> DataFrame:
-    """Every pair (a, b) of texts (text_key, label, text) with other labels that may be near; a is not longer.
+    """Every pair (a, b) of texts (text_key, label, BITS, text) with other labels that may be near; a is not longer.
 
     Near texts share at least SIMILARITY / (1 + SIMILARITY) of the sum of their distinct runs. So the
-    first run that they share, rarest first, comes early in both, and enough runs follow it.
+    first run that they share, rarest first, comes early in both, and enough runs follow it. A pair
+    that shares one of the few runs before, too, has met there already and is not made again.
     """
     often = run_counts(texts)
     rarest = F.arrow_udf(lambda batch: rarest_runs(batch, often), RAREST)
+    before = lambda run, place: F.struct(place.alias("place"), run.alias("run"), F.slice(
+        "r.runs", F.greatest(place - BEFORE, F.lit(0)) + 1, F.least(place, F.lit(BEFORE))).alias("before"))
     runs = texts.select("text_key", "label", rarest("text").alias("r")).select(
-        "text_key", "label", "r.size", F.posexplode("r.runs").alias("place", "run"))
+        "text_key", "label", "r.size", F.inline(F.transform("r.runs", before)))
     runs = stored(runs, "rarest-runs")
 
     # Texts of a run's commonest label are joined with those of its other labels only, not with each other.
@@ -272,15 +281,17 @@ def _all_near_pairs(texts: DataFrame) -> DataFrame:
     runs = stored(runs.join(labels.where("labels > 1").select("run", "common"), "run").withColumn("is_common", F.col("label") == F.col("common")), "shared-runs")
     share = SIMILARITY / (1 + SIMILARITY)
     shorter = runs.where(F.col("place") <= F.col("size") - F.ceil(2 * share * F.col("size") - 1e-6)).select(
-        "run", "is_common", *(F.col(name).alias(f"a_{name}") for name in ("label", "size", "place")), F.col("text_key").alias("a"))
+        "run", "is_common", *(F.col(name).alias(f"a_{name}") for name in ("label", "size", "place", "before")), F.col("text_key").alias("a"))
     met = F.when(F.col("is_common"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    longer = runs.select("run", F.explode(met).alias("is_common"), "label", "size", "place", F.col("text_key").alias("b"))
+    longer = runs.select("run", F.explode(met).alias("is_common"), "label", "size", "place", "before", F.col("text_key").alias("b"))
     fits = (F.col("a_label") != F.col("label")) & (F.col("a_size") >= SIMILARITY * F.col("size") - 1e-6) & (
         (F.col("a_size") < F.col("size")) | ((F.col("a_size") == F.col("size")) & (F.col("a") < F.col("b"))))
     # The first run that two near texts share has all others that they share behind it, in both.
     left = F.least(F.col("a_size") - F.col("a_place"), F.col("size") - F.col("place"))
     fits = fits & (left >= share * (F.col("a_size") + F.col("size")) - 1e-6)
-    return shorter.join(longer, ["run", "is_common"]).where(fits).select("a", "b").distinct()
+    pairs = shorter.join(longer, ["run", "is_common"]).where(fits & ~F.arrays_overlap("a_before", "before")).select("a", "b").distinct()
+    sketch = {side: texts.select(F.col("text_key").alias(side), *(F.col(name).alias(f"{side}_{name}") for name in BITS)) for side in "ab"}
+    return pairs.join(sketch["a"], "a").join(sketch["b"], "b").where(_unlike("a_", "b_") <= MAX_UNLIKE).select("a", "b")
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -328,11 +339,12 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
         labels = stored(labels, "labels")
 
     # The rounds only drew from the bands. What is left in bands of several classes is joined exactly.
+    sketch = labels.select(F.col("node").alias("text_key"), *BITS)
     labels = labels.select("node", "label")
     labelled = members.join(labels, F.col("text_key") == F.col("node")).select("band", "text_key", "label")
     several = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     unmet = labelled.join(several.select("band"), "band", "left_semi").select("text_key", "label").distinct()
-    pairs = stored(_all_near_pairs(stored(texts.join(unmet, "text_key"), "unmet-texts")), "near-pairs")
+    pairs = stored(_all_near_pairs(stored(texts.join(unmet, "text_key").join(sketch, "text_key"), "unmet-texts")), "near-pairs")
     labels = stored(_merged(labels, stored(_linked(pairs, texts), "verified-links")), "labels")
 
     in_class = distinct.select("text_key", "doc").join(labels, F.col("text_key") == F.col("node"), "left")
