@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tidelake.plans import commerce_jobs as j
@@ -109,3 +110,22 @@ def test_a_merge_reads_the_stored_table_where_it_lies(spark, tmp_path, small_roo
     plan = upsert_newer(stored, batch.hint("merge"), "order_id", "updated_at")._jdf.queryExecution().executedPlan().toString()
     stored_side = plan[plan.index("SortMergeJoin"):].split("FileScan")[0]
     assert "Exchange" not in stored_side
+
+
+@pytest.mark.parametrize("which", ["small_root", "odd_root"])
+def test_sales_reports_over_published_gold(spark, request, which):
+    root = request.getfixturevalue(which)
+    found = j.sales_reports_after_run(spark, root)
+    assert_same(found, root, q.SALES_REPORTS_SQL)
+    total = {row.report: row.revenue for row in found.groupBy("report").agg(F.sum("revenue").alias("revenue")).collect()}
+    assert total["customer_spend_quartiles"] == total["customer_lifetime_spend"]
+
+
+def test_null_counts_and_table_contract_match_the_tables(spark, odd_root):
+    counts = {(row.table_name, row.column_name): row.nulls for row in j.raw_null_counts(spark, odd_root).collect()}
+    for name, schema in j.RAW_SCHEMAS.items():
+        table = spark.read.parquet(f"{odd_root}/{name}.parquet").toPandas()
+        assert {column: counts[name, column] for column in schema} == {column: int(table[column].isna().sum()) for column in schema}
+    contract = {row.table_name: row for row in j.raw_table_contract(spark, odd_root).collect()}
+    assert set(contract) == set(j.RAW_SCHEMAS)
+    assert all(row.schema_ok and row.rows == spark.read.parquet(f"{odd_root}/{name}.parquet").count() for name, row in contract.items())

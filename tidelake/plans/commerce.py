@@ -51,9 +51,11 @@ def silver_customers(raw: DataFrame) -> DataFrame:
 
 
 def silver_products(raw: DataFrame) -> DataFrame:
-    """One row per non-NULL product_id; name trimmed; category trimmed and title-cased."""
+    """One row per non-NULL product_id; name trimmed; category trimmed and title-cased.
+
+    The latest updated_at counts; among ties the greatest tidy category."""
     rows = raw.where(F.col("product_id").isNotNull())
-    one = latest_per_key(rows, ["product_id"], [F.col("updated_at").desc_nulls_last()]
+    one = latest_per_key(rows, ["product_id"], [F.col("updated_at").desc_nulls_last(), title_words("category").desc_nulls_last()]
                          + _asc(["product_name", "category", "unit_price"]))
     return (one.withColumn("product_name", trim_ws("product_name"))
             .withColumn("category", title_words("category")).select(*raw.columns))
@@ -198,8 +200,8 @@ def customers_without_orders(customers: DataFrame, landed_orders: DataFrame) ->
 def yearly_orders_with_lifetime_value(orders: DataFrame, items: DataFrame, year: int = 2026) -> DataFrame:
     """Customers with orders in ``year``: that year's orders and all-time item value (NULL if none).
 
-    Item value is summed per order before joining, and the year test is a date range, so the
-    order_date filter reaches the scan.
+    Item value is summed per order before joining. Orders of every year are read, as each counts
+    towards the all-time value.
     """
     order_value = items.groupBy("order_id").agg(
         F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("item_price")).alias("value"))

@@ -21,7 +21,7 @@ from tidelake.operators.layout import compact, month_starts, partition_by_range
 from tidelake.operators.merges import upsert_newer
 from tidelake.operators.quality import duplicate_keys, null_counts, table_contract
 from tidelake.operators.snapshots import build_history, latest_version, read_as_of, restore
-from tidelake.operators.windows import latest_per_key
+from tidelake.operators.windows import equal_tiles, latest_per_key
 from tidelake.plans import commerce as c
 from tidelake.session import run_folder
 from tidelake.sources.files import (publish, publish_buckets, publish_state, read_buckets, read_csv_strings,
@@ -403,3 +403,47 @@ def published_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame
         if df is not None:
             out[key] = df
     return out
+
+
+# ---------------------------------------------------------------- reports over published tables
+
+REPORT_COLUMNS = {"category": "string", "product_id": "bigint", "month": "string", "customer_id": "bigint", "tile": "int",
+                  "revenue": "decimal(38,2)", "rank": "int", "running_revenue": "decimal(38,2)", "pct_change": "double",
+                  "customers": "bigint", "orders": "bigint"}
+
+
+def sales_reports(fact: DataFrame, customers: DataFrame, products: DataFrame, year: int = 2026) -> DataFrame:
+    """Five sales reports from the gold star in one table; columns that a report lacks are NULL.
+
+    Best products per category and revenue by month; every customer's delivered revenue, and its
+    quartiles; and for customers with orders in ``year``, those orders and their all-time revenue.
+    """
+    revenue = F.coalesce(F.sum("gross_revenue"), F.lit(0)).cast("decimal(38,2)")
+    delivered = fact.where(F.col("status") == c.DELIVERED).groupBy("customer_id").agg(revenue.alias("spend"))
+    lifetime = customers.select("customer_id").join(delivered, "customer_id", "left").select(
+        "customer_id", F.coalesce("spend", F.lit(0)).cast("decimal(38,2)").alias("revenue"))
+    quartiles = equal_tiles(lifetime, [F.col("revenue").desc(), F.col("customer_id").asc()], 4)
+    per_order = fact.groupBy("customer_id", "order_id").agg(
+        F.max(F.year("order_date") == year).alias("in_year"), F.sum("gross_revenue").alias("gross_revenue"))
+    reports = {
+        "top_products_per_category": c.top_products_per_category(fact, products),
+        "monthly_running_revenue": c.monthly_running_revenue(fact),
+        "customer_lifetime_spend": lifetime,
+        "customer_spend_quartiles": quartiles.groupBy("tile").agg(F.count("*").alias("customers"), F.sum("revenue").alias("revenue")),
+        "yearly_orders_with_lifetime_value": per_order.groupBy("customer_id").agg(
+            F.count_if("in_year").alias("orders"), revenue.alias("revenue")).where("orders > 0"),
+    }
+    out = None
+    for name, report in reports.items():
+        columns = [(F.col(x) if x in report.columns else F.lit(None)).cast(kind).alias(x) for x, kind in REPORT_COLUMNS.items()]
+        report = report.select(F.lit(name).alias("report"), *columns)
+        out = report if out is None else out.unionByName(report)
+    return out
+
+
+def sales_reports_after_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the nightly job once, then all sales reports over the gold tables that it published."""
+    warehouse = run_folder(spark, "commerce")
+    nightly_run(spark, root, warehouse)
+    gold = published_tables(spark, warehouse)
+    return sales_reports(gold["fact_sales"], gold["dim_customer"], gold["dim_product"])

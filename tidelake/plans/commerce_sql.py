@@ -24,7 +24,7 @@ silver_products AS (
   SELECT product_id, trim(product_name, ' ' || chr(9)) AS product_name,
          {_TITLE.format(c='category')} AS category, unit_price, updated_at
   FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC NULLS LAST,
-          product_name ASC NULLS LAST, category ASC NULLS LAST, unit_price ASC NULLS LAST) AS rn
+          {_TITLE.format(c='category')} DESC NULLS LAST, product_name ASC NULLS LAST, category ASC NULLS LAST, unit_price ASC NULLS LAST) AS rn
         FROM {products} WHERE product_id IS NOT NULL) WHERE rn = 1),
 silver_supplier_prices AS (
   SELECT product_id, product_name, supplier_name, supplier_cost, effective_date
@@ -324,3 +324,28 @@ SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS full_date, CAST(
        CAST(day(d) AS INTEGER) AS day, strftime(d, '%A') AS day_name, CAST(weekofyear(d) AS INTEGER) AS iso_week,
        dayofweek(d) IN (0, 6) AS is_weekend
 FROM d"""
+
+SALES_REPORTS_SQL = f"""WITH {LOADED_CTES},
+{silver_ctes("loaded_orders", "loaded_payments", "loaded_lines")},
+sold AS (SELECT * FROM fact_sales WHERE status = 'Delivered'),
+ranked AS (SELECT p.category, p.product_id, sum(gross_revenue) AS revenue,
+             rank() OVER (PARTITION BY p.category ORDER BY sum(gross_revenue) DESC) AS rank
+           FROM sold JOIN dim_product p USING (product_id) GROUP BY 1, 2),
+months AS (SELECT strftime(order_date, '%Y-%m') AS month, sum(gross_revenue) AS revenue
+           FROM sold WHERE order_date IS NOT NULL GROUP BY 1),
+lifetime AS (SELECT c.customer_id, coalesce(sum(gross_revenue), 0) AS revenue
+             FROM silver_customers c LEFT JOIN sold USING (customer_id) GROUP BY 1),
+tiles AS (SELECT ntile(4) OVER (ORDER BY revenue DESC, customer_id) AS tile, revenue FROM lifetime),
+reports AS (
+  SELECT 'top_products_per_category' AS report, category, product_id, NULL AS month, NULL AS customer_id, NULL AS tile, revenue,
+         rank, NULL AS running_revenue, NULL AS pct_change, NULL AS customers, NULL AS orders FROM ranked WHERE rank <= 3
+  UNION ALL BY NAME SELECT 'monthly_running_revenue' AS report, month, revenue, sum(revenue) OVER (ORDER BY month) AS running_revenue,
+         round((revenue - lag(revenue) OVER (ORDER BY month)) * 100 / nullif(lag(revenue) OVER (ORDER BY month), 0), 2) AS pct_change
+         FROM months
+  UNION ALL BY NAME SELECT 'customer_lifetime_spend' AS report, customer_id, revenue FROM lifetime
+  UNION ALL BY NAME SELECT 'customer_spend_quartiles' AS report, tile, count(*) AS customers, sum(revenue) AS revenue FROM tiles GROUP BY tile
+  UNION ALL BY NAME SELECT 'yearly_orders_with_lifetime_value' AS report, customer_id, sum(gross_revenue) AS revenue,
+         count(DISTINCT order_id) FILTER (WHERE year(order_date) = 2026) AS orders FROM fact_sales GROUP BY customer_id HAVING orders > 0)
+SELECT report, category, product_id, month, customer_id, tile, CAST(revenue AS DECIMAL(38,2)) AS revenue, rank,
+       CAST(running_revenue AS DECIMAL(38,2)) AS running_revenue, CAST(pct_change AS DOUBLE) AS pct_change, customers, orders
+FROM reports"""
