@@ -3,7 +3,7 @@
 import os
 
 import corpus_pipeline as pipeline
-from tidelake.llm import bpe
+from tidelake.llm import bpe, decontamination, near_duplicates, personal_data
 
 
 def write_tables(spark, folder, rows, like):
@@ -45,3 +45,17 @@ def test_whole_run_and_empty_table(spark, small_root, tmp_path):
     root = os.path.join(tmp_path, "empty")
     write_tables(spark, root, [], small_root)
     assert pipeline.run(spark, root).count() == 0
+
+
+def test_columns_named_like_working_columns_stay(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = [(7, "a", "b", "c", 1, f"{text} mail me@example.org", 5), (7, "a", "b", "c", 2, None, 6)]  # made-up address
+    documents = spark.createDataFrame(rows, "n_words int, items string, hits string, _text string, doc_id long, text string, spans int")
+    benchmark = spark.createDataFrame([("q", " ".join(f"w{i}" for i in range(12)))], "item_id string, text string")
+    cleaned = near_duplicates.without_near_duplicates(documents)
+    cleaned = personal_data.without_personal_data(decontamination.without_passages(cleaned, benchmark))
+    assert cleaned.columns == documents.columns
+    rest = " ".join(f"w{i}" for i in range(12, 30))
+    found = [tuple(row) for row in cleaned.orderBy("doc_id").collect()]
+    assert [row[:5] + row[6:] for row in found] == [row[:5] + row[6:] for row in rows]
+    assert found[0][5].strip() == f"{rest} mail [EMAIL]" and found[1][5] is None

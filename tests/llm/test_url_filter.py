@@ -27,7 +27,9 @@ ODD = [
 ]
 
 
-def test_verdicts_equal_trying_every_rule(spark):
+@pytest.mark.parametrize("listed_at_once", [urls.LISTED, 60])
+def test_verdicts_equal_trying_every_rule(spark, monkeypatch, listed_at_once):
+    monkeypatch.setattr(urls, "LISTED", listed_at_once)
     draw = random.Random(9)
     pages = ODD + [f"http://{'.'.join(draw.choices(['a', 'b', 'Com', 'net', 'x1'], k=draw.randint(1, 5)))}/{'/'.join(draw.choices(['en', 'fr', 'q'], k=draw.randint(0, 4)))}"
                    for _ in range(3000)]

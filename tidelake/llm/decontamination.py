@@ -5,7 +5,8 @@ indexes its own shard of documents: the words that occur in the benchmark at all
 enough to hold a window, go into an FM-index, which is searched for all windows at once. Matches
 are merged into spans. Nothing is shuffled; a lost task indexes its shard again.
 
-The benchmark is sent to the tasks in parts of bounded size, so its own size has no limit. Words
+A large benchmark is searched in parts of bounded size, one after the other; what a part found is
+stored before the next one is read, so the driver and the tasks hold one part only. Words
 are runs of ASCII letters and digits and of characters beyond ASCII, with A-Z read as a-z. Null
 texts have no words. Repeated items are one item; items with a null id are found but not listed.
 """
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelake.llm.fm_index import FMIndex
-from tidelake.llm.spans import replace_spans
+from tidelake.llm.spans import replace_spans, with_text
+from tidelake.llm.stages import stored
 from tidelake.llm.words import ALPHANUMERIC, split_words, text_blocks
 
 WINDOW = 10
@@ -146,13 +148,13 @@ def find_windows(texts: pa.Array, windows: Windows) -> pa.StructArray:
         [field.name for field in FOUND])
 
 
-def benchmark_parts(benchmark: DataFrame, item: str, text: str) -> list[Windows]:
-    """The benchmark's windows in parts of about BENCHMARK_BYTES of text, one at least."""
+def benchmark_parts(benchmark: DataFrame, item: str, text: str) -> list[DataFrame]:
+    """The benchmark's (item, text) in parts of about BENCHMARK_BYTES of text, one at least."""
     benchmark = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text")).where("text is not null")
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, math.ceil(size / BENCHMARK_BYTES))
     of_part = F.pmod(F.xxhash64("text"), F.lit(parts))
-    return [Windows([tuple(row) for row in benchmark.where(of_part == part).collect()]) for part in range(parts)]
+    return [benchmark.where(of_part == part) for part in range(parts)]
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text",
@@ -163,11 +165,14 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text"
     start and end characters. Hits of different parts of a large benchmark may overlap.
     Columns that already have one of these names are replaced.
     """
-    parts = []
-    for i, windows in enumerate(benchmark_parts(benchmark, item, item_text)):
+    items = benchmark_parts(benchmark, item, item_text)
+    parts = [f"_part{i}" for i in range(len(items))]
+    for name, part in zip(parts, items):
+        windows = Windows([tuple(row) for row in part.collect()])  # BENCHMARK_BYTES
         found = F.arrow_udf(lambda texts, windows=windows: find_windows(texts, windows), FOUND)
-        documents = documents.withColumn(f"_part{i}", found(F.col(text)))
-        parts.append(f"_part{i}")
+        documents = documents.withColumn(name, found(F.col(text)))
+        if len(items) > 1:
+            documents = stored(documents, "benchmark-hits")
     hits = F.array_sort(F.concat(*(F.col(part)["hits"] for part in parts)))
     documents = documents.withColumns({
         "n_words": F.col(parts[0])["n_words"],
@@ -182,9 +187,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text"
 
 def without_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents with every benchmark passage cut out of their texts, in their own columns."""
-    found = find_passages(documents.withColumn("_text", F.col("text")), benchmark, "_text")
-    cut = found.withColumn("text", replace_spans(F.col("_text"), F.col("hits")))
-    return cut.select(*(cut[name] for name in documents.columns))
+    found = find_passages(documents.select(F.struct("*").alias("doc")), benchmark, "doc.text")
+    return with_text(found, replace_spans(F.col("doc.text"), F.col("hits")))
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

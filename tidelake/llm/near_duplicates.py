@@ -361,8 +361,8 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     Repeated rows, with the same doc_id and text, are one document. Rows without a doc_id stay.
     """
     extra = near_duplicate_classes(documents).where("doc_id <> class_id").select("doc_id").distinct()
-    left = documents.join(extra, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
-    return left.dropDuplicates(["doc_id", "_text"]).select(*documents.columns)
+    left = documents.join(extra, "doc_id", "left_anti").select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct(*documents.columns).alias("doc"))
+    return left.dropDuplicates(["doc_id", "text_hash"]).select("doc.*")
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelake.llm.spans import replace_spans
+from tidelake.llm.spans import replace_spans, with_text
 from tidelake.llm.words import ALPHANUMERIC, Words, byte_mask, split_words, text_blocks
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
@@ -309,9 +309,9 @@ def find_personal_data(documents: DataFrame, field: Field | None = None, text: s
 
 def without_personal_data(documents: DataFrame) -> DataFrame:
     """The documents with each span of personal data replaced by its kind, as in [EMAIL]."""
-    found = find_personal_data(documents.withColumn("_text", F.col("text")), text="_text", spans="_spans")
-    fills = F.transform("_spans", lambda span: span.withField("fill", F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))))
-    return found.withColumn("text", replace_spans(F.col("_text"), fills)).select(*documents.columns)
+    found = find_personal_data(documents.select(F.struct("*").alias("doc")), text="doc.text")
+    fills = F.transform("spans", lambda span: span.withField("fill", F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))))
+    return with_text(found, replace_spans(F.col("doc.text"), fills))
 
 
 def documents_with_personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,3 +32,9 @@ def replace_spans(text: Column, spans: Column) -> Column:
         return pa.array(map(_replaced, texts.to_pylist(), lists.to_pylist()), pa.string())
 
     return replaced(text, spans)
+
+
+def with_text(documents: DataFrame, text: Column) -> DataFrame:
+    """The fields of the column `doc` as columns of their own, with another `text`."""
+    names = documents.schema["doc"].dataType.names
+    return documents.select(*((text if name == "text" else F.col("doc")[name]).alias(name) for name in names))

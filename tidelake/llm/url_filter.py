@@ -14,7 +14,6 @@ path, and no rule fits them.
 from __future__ import annotations
 
 import math
-import re
 import string
 from dataclasses import dataclass
 
@@ -31,10 +30,11 @@ RULES = (
     (BLOCK, "net/es/"),
     (BLOCK, "net/fr/"),
 )
-MAX_LISTED = 1_000_000  # keys in a list; the filters, sent to every task, then stay under 4 MB
+LISTED = 1_000_000  # keys of a cascade, about; longer lists are split over several
+SPLIT_SEED = -1
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-_RULE = re.compile(r"[^/?#]+/([^?#]*/)?")
+_RULE = r"^[^/?#]+/([^?#]*/)?\z"
 
 
 def with_url_parts(pages: DataFrame, url: str = "url") -> DataFrame:
@@ -105,8 +105,6 @@ class Cascade:
 def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     """A cascade of the distinct `listed` keys that is right for every key of `universe`; both have `key`."""
     holds, count = listed, listed.count()
-    if count > MAX_LISTED:
-        raise ValueError(f"the list has {count} keys; at most {MAX_LISTED} are sent to every task")
     if not count:
         return Cascade([])
     size = universe.count()
@@ -119,6 +117,32 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     return Cascade(filters)
 
 
+@dataclass
+class SplitCascade:
+    """Cascades that share a long list; the hash of a key says which of them has it."""
+
+    parts: list[Cascade]
+
+    def holds(self, key: Column) -> Column:
+        held = self.parts[0].holds(key)
+        for i, part in enumerate(self.parts[1:], 1):
+            held = F.when(_part_of(key, len(self.parts)) == i, part.holds(key)).otherwise(held)
+        return held
+
+
+def _part_of(key: Column, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit(SPLIT_SEED)), F.lit(parts))
+
+
+def build_split_cascade(listed: DataFrame, universe: DataFrame) -> SplitCascade:
+    """As build_cascade, for a list of any length."""
+    parts = math.ceil(listed.count() / LISTED)
+    if parts <= 1:
+        return SplitCascade([build_cascade(listed, universe)])
+    own = [_part_of(F.col("key"), parts) == i for i in range(parts)]
+    return SplitCascade([build_cascade(listed.where(part), universe.where(part)) for part in own])
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
     """Add `host`, `path`, `rule` and `verdict` to each page, replacing columns of these names.
 
@@ -126,16 +150,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     slash. The longest rule that fits decides; of equally long ones, the one with the longer host. A
     page that no rule fits has a null rule and is allowed, as it is on no list.
     """
-    if wrong := [row.rule for row in rules.select("rule").limit(MAX_LISTED + 1).toLocalIterator() if not _RULE.fullmatch(row.rule or "")]:
-        raise ValueError(f"not a host and folders that end in a slash: {wrong[:5]}")
+    if wrong := [row.rule for row in rules.where(~F.coalesce("rule", F.lit("")).rlike(_RULE)).select("rule").take(5)]:
+        raise ValueError(f"not a host and folders that end in a slash: {wrong}")
     listed = rules.select(F.col("rule").alias("key"), "action").distinct()
     depth = listed.agg(F.max(F.size(F.split(F.substring_index("key", "/", 1), r"\."))),
                        F.max(F.size(F.split("key", "/")) - 1)).first()
     parted = with_url_parts(pages, url)
     keys = possible_keys(F.col("host"), F.col("path"), depth[0] or 1, depth[1] or 1)
     universe = parted.select(F.explode(keys).alias("key"))
-    known = build_cascade(listed.select("key"), universe)
-    blocked = build_cascade(listed.where(F.col("action") == BLOCK).select("key"), listed.select("key"))
+    known = build_split_cascade(listed.select("key"), universe)
+    blocked = build_split_cascade(listed.where(F.col("action") == BLOCK).select("key"), listed.select("key"))
     fitting = F.transform(F.filter(keys, known.holds), lambda key: F.struct(F.length(key), F.instr(key, "/"), key.alias("rule")))
     judged = parted.withColumn("rule", F.array_max(fitting)["rule"])
     return judged.withColumn("verdict", F.when(F.col("rule").isNotNull() & blocked.holds(F.col("rule")), BLOCK).otherwise(ALLOW))
