@@ -90,6 +90,26 @@ def test_external_calls_are_made_once(spark, tmp_path):
     assert len(made) == len(set(made)) == 20 + 2 * 5
 
 
+def test_failed_deliveries_of_a_batch_wait_together(spark, tmp_path):
+    """Made-up service that refuses each key's first attempt, and key 2 always."""
+    calls = str(tmp_path / "calls")
+
+    def send(key, payload):
+        with open(calls, "a+") as file:
+            file.seek(0)
+            known = file.read().split()
+            file.write(f"{key}\n")
+        if key == 2 or str(key) not in known:
+            raise ConnectionError("busy")
+
+    rows = spark.range(0, 4, 1, 1).withColumn("body", F.lit("{}"))
+    outcomes = deliver_with_retry(rows, "id", "body", send, attempts=3, wait=0).orderBy("key").collect()
+    assert [tuple(row) for row in outcomes] == [
+        (0, 2, "delivered", None), (1, 2, "delivered", None), (2, 3, "failed", "busy"), (3, 2, "delivered", None)]
+    with open(calls) as file:
+        assert file.read().split() == ["0", "1", "2", "3", "0", "1", "2", "3", "2"]
+
+
 def test_a_failed_night_leaves_gold_and_an_audit_row(spark, small_root, tmp_path, monkeypatch):
     warehouse = str(tmp_path / "warehouse")
     monkeypatch.setattr(commerce_jobs.c, "star_tests", lambda *tables: spark.createDataFrame(

@@ -72,29 +72,34 @@ DELIVERY_SCHEMA = "key long, attempts int, status string, error string"
 
 def deliver_with_retry(df: DataFrame, key: str, payload: str, send: Send, attempts: int = 3,
                        wait: float = 1.0) -> DataFrame:
-    """Send each row; retry only ConnectionError with a fixed wait; give up on that row and go on.
+    """Send each row; retry only ConnectionError after a fixed wait; give up on that row and go on.
+
+    The rows of a batch share their waits: all are sent, then those that failed are sent again. So the
+    waiting grows with the number of batches, not with the number of failures.
 
     Returns one outcome row per key: attempts made, 'delivered' or 'failed', and the last error. The
     outcomes are stored before they are returned, so reading them does not send anything again.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
-            for k, body in zip(pdf[key], pdf[payload]):
-                status, error, n = "failed", None, 0
-                for n in range(1, attempts + 1):
+            rows = list(zip(pdf[key].tolist(), pdf[payload].tolist()))
+            out = [(int(k), 0, "failed", None) for k, _ in rows]
+            waiting = range(len(rows))
+            for n in range(1, attempts + 1):
+                if n > 1 and waiting:
+                    time.sleep(wait)
+                again = []
+                for i in waiting:
+                    k, body = rows[i]
                     try:
                         send(int(k), body)
-                        status, error = "delivered", None
-                        break
+                        out[i] = (int(k), n, "delivered", None)
                     except ConnectionError as exc:
-                        error = str(exc) or "connection error"
-                        if n < attempts:
-                            time.sleep(wait)
+                        out[i] = (int(k), n, "failed", str(exc) or "connection error")
+                        again.append(i)
                     except Exception as exc:  # other errors are not retried
-                        error = f"{type(exc).__name__}: {exc}"
-                        break
-                out.append((int(k), n, status, error))
+                        out[i] = (int(k), n, "failed", f"{type(exc).__name__}: {exc}")
+                waiting = again
             yield pd.DataFrame(out, columns=["key", "attempts", "status", "error"])
     outcomes = df.select(F.col(key), F.col(payload).cast("string")).mapInPandas(run, DELIVERY_SCHEMA)
     return stored_once(outcomes, "deliveries")
