@@ -39,3 +39,19 @@ def test_a_second_load_adds_only_what_is_new(spark, tmp_path):
         assert len(found) == 4
     loads = tables["loads"].orderBy("load_number", "tickets_added").collect()
     assert [tuple(row) for row in loads] == [(1, 4, 1), (2, 5, 0), (2, 5, 3)]
+
+
+def test_a_load_reads_its_bookings_twice(spark, tmp_path):
+    """Once for their dates and number, once for the tickets."""
+    first = delivery(spark, [1, 2], [(10, 1, 7), (11, 2, 7), (12, 1, 7), (13, 1, None)])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    bookings = first["bookings"]
+    tables = airline.load_tickets(1, str(tmp_path), **first | {"bookings": bookings.mapInPandas(counted, bookings.schema)})
+    assert [tuple(row) for row in tables["loads"].collect()] == [(1, 4, 3)]
+    assert read.value == 2 * 4

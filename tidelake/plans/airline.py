@@ -16,7 +16,7 @@ from tidelake.operators.dimensions import append_unseen, load_dimension, observe
 from tidelake.operators.joins import flatten_snowflake
 from tidelake.operators.quality import scd2_violations
 from tidelake.operators.scd2 import scd2_apply, scd2_init
-from tidelake.sources.files import read_if_present, write_parquet
+from tidelake.sources.files import read_if_present, stored_once, write_parquet
 
 PASSENGER_TRACKED = ["home", "tier"]
 TICKETING_TABLES = ["dim_country", "dim_city", "dim_airport", "dim_aircraft", "dim_passenger", "dim_flight", "dim_date",
@@ -104,15 +104,18 @@ def load_tickets(load_number: int, warehouse: str, passengers: DataFrame, airpor
               .join(dim_aircraft.select("aircraft_code", "aircraft_key"), "aircraft_code")
               .drop("origin_airport_code", "dest_airport_code", "aircraft_code"))
     dim_flight = append_unseen(routes, ["flight_id"], f"{warehouse}/dim_flight", "flight_key")
-    dates = observed_dates([bookings.select("booking_date"), bookings.select("travel_date")])
+    # One pass over the bookings gives both their dates and their number.
+    days = stored_once(bookings.groupBy(F.col("booking_date").cast("date"), F.col("travel_date").cast("date"))
+                       .agg(F.count(F.lit(1)).alias("bookings")).toDF("booking_date", "travel_date", "bookings"), "booking-days")
+    dates = observed_dates([days.select("booking_date"), days.select("travel_date")])
     dim_date = append_unseen(dates, ["date_key"], f"{warehouse}/dim_date")
 
     def date_key(role: str) -> DataFrame:
         return dim_date.select(F.col("full_date").alias(f"{role}_date"), F.col("date_key").alias(f"{role}_date_key"))
 
     tickets = (
-        bookings.join(dim_passenger.select("passenger_id", "passenger_key", "home_airport_key"), "passenger_id")
-        .join(dim_flight.select("flight_id", "flight_key", "aircraft_key", "origin_airport_key", "dest_airport_key"), "flight_id")
+        bookings.join(dim_flight.select("flight_id", "flight_key", "aircraft_key", "origin_airport_key", "dest_airport_key"), "flight_id")
+        .join(dim_passenger.select("passenger_id", "passenger_key", "home_airport_key"), "passenger_id")
         .join(date_key("booking"), "booking_date").join(date_key("travel"), "travel_date")
         .drop("passenger_id", "flight_id", "booking_date", "travel_date")
         .withColumns({"ticket_count": F.lit(1), "load_number": F.lit(load_number)})
@@ -120,7 +123,8 @@ def load_tickets(load_number: int, warehouse: str, passengers: DataFrame, airpor
     known = read_if_present(spark, f"{warehouse}/fact_ticket")
     before = 0 if known is None else known.count()
     fact_ticket = append_unseen(tickets, ["booking_id"], f"{warehouse}/fact_ticket")
-    log = [(load_number, bookings.count(), fact_ticket.count() - before)]
+    delivered = days.agg(F.sum("bookings")).first()[0] or 0  # a single value
+    log = [(load_number, delivered, fact_ticket.count() - before)]
     spark.createDataFrame(log, "load_number int, bookings long, tickets_added long").coalesce(1).write.mode("append").parquet(f"{warehouse}/loads")
     return {name: spark.read.parquet(f"{warehouse}/{name}") for name in TICKETING_TABLES}
 
