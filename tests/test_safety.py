@@ -1,5 +1,6 @@
 """Results that must hold at the edges: single rounding, failed runs, damaged tables, calls made once."""
 
+import json
 import os
 import subprocess
 import sys
@@ -7,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tidelake.functions.measures import half_up_mean, half_up_quotient
@@ -15,7 +17,7 @@ from tidelake.operators.layout import cluster_by
 from tidelake.operators.snapshots import write_changes
 from tidelake.plans import commerce_jobs
 from tidelake.sources.files import read_published
-from tidelake.sources.http import deliver_with_retry, ingest_pages
+from tidelake.sources.http import deliver_with_retry, fetch_counts, ingest_pages
 
 
 def test_means_are_rounded_once(spark):
@@ -90,6 +92,15 @@ def test_external_calls_are_made_once(spark, tmp_path):
     assert len(made) == len(set(made)) == 20 + 2 * 5
 
 
+def test_search_requests_are_spread_over_tasks(spark):
+    """Made-up search service that answers with the task which asked."""
+    def fetch(subject, page, limit):
+        return 200, json.dumps({"numFound": TaskContext.get().partitionId(), "docs": [{"title": "t"}]})
+    subjects = spark.range(40).selectExpr("concat('subject ', id) AS subject")
+    assert fetch_counts(subjects, fetch).select("num_found").distinct().count() > 1
+    assert ingest_pages(subjects, fetch).select(F.get_json_object("body", "$.numFound")).distinct().count() > 1
+
+
 def test_failed_deliveries_of_a_batch_wait_together(spark, tmp_path):
     """Made-up service that refuses each key's first attempt, and key 2 always."""
     calls = str(tmp_path / "calls")

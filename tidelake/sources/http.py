@@ -43,6 +43,11 @@ def fetch_pages(requests: DataFrame, fetch: Fetch, limit: int = 10) -> DataFrame
     return stored_once(requests.mapInPandas(call, PAGE_SCHEMA), "responses")
 
 
+def _spread(requests: DataFrame) -> DataFrame:
+    """The requests dealt to as many tasks as there are cores; few and small, they would share one task otherwise."""
+    return requests.repartition(requests.sparkSession.sparkContext.defaultParallelism, "subject", "page")
+
+
 def ingest_pages(subjects: DataFrame, fetch: Fetch, page_cap: int = 5, limit: int = 10) -> DataFrame:
     """Pages 1..page_cap per subject, keeping those before the first empty or failed page.
 
@@ -50,7 +55,7 @@ def ingest_pages(subjects: DataFrame, fetch: Fetch, page_cap: int = 5, limit: in
     the first bad page number, so pages are fetched in parallel rather than one after another.
     """
     requests = subjects.select("subject").distinct().withColumn("page", F.explode(F.sequence(F.lit(1), F.lit(page_cap))))
-    pages = fetch_pages(requests, fetch, limit)
+    pages = fetch_pages(_spread(requests), fetch, limit)
     docs = F.from_json("body", "struct<docs: array<string>>").getField("docs")
     bad = (F.col("status") != 200) | F.col("body").isNull() | (F.coalesce(F.size(docs), F.lit(0)) <= 0)
     first_bad = pages.where(bad).groupBy("subject").agg(F.min("page").alias("_stop"))
@@ -61,7 +66,7 @@ def ingest_pages(subjects: DataFrame, fetch: Fetch, page_cap: int = 5, limit: in
 def fetch_counts(subjects: DataFrame, fetch: Fetch) -> DataFrame:
     """Each subject with the service's ``numFound`` (page 1, one result); 0 when missing or failed."""
     req = subjects.select("subject").distinct().withColumn("page", F.lit(1))
-    pages = fetch_pages(req, fetch, 1)
+    pages = fetch_pages(_spread(req), fetch, 1)
     found = F.from_json("body", "struct<numFound: bigint>").getField("numFound")
     return pages.select("subject", F.when(F.col("status") == 200, F.coalesce(found, F.lit(0)))
                         .otherwise(F.lit(0)).cast("bigint").alias("num_found"))
