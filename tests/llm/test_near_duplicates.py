@@ -94,6 +94,28 @@ def test_a_pair_among_many_texts_just_under_the_threshold_is_found(spark):
     assert found == {i: i for i in range(251)} | {251: 250}
 
 
+def test_rows_without_a_wanted_key_are_left_out_before_a_join(spark):
+    rows = spark.range(100_000).selectExpr("if(id = 0, null, id) AS doc", "id % 7 AS text_hash")
+    wanted = rows.where("doc is null or doc % 1000 = 1")
+    left = near.possibly_among(rows, wanted, ["doc", "text_hash"])
+    assert wanted.exceptAll(left).isEmpty()
+    assert left.count() <= 2 * wanted.count()
+    assert near.possibly_among(rows, wanted.limit(0), ["doc", "text_hash"]).isEmpty()
+
+
+def test_only_texts_that_may_have_near_ones_are_moved(spark, monkeypatch):
+    """Made-up texts: two are near each other, and the others have no word in common."""
+    texts = [" ".join(f"t{i}w{j}" for j in range(40)) for i in range(300)]
+    texts.append(texts[0] + " more")
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    filtered, find = [], near.possibly_among
+    monkeypatch.setattr(near, "possibly_among", lambda *given: filtered.append(find(*given)) or filtered[-1])
+    classes = {row.doc_id: row.class_id for row in near.near_duplicate_classes(documents).collect()}
+    assert classes == {i: 0 if i == 300 else i for i in range(301)}
+    moved = [frame.count() for frame in filtered if "text" in frame.columns]
+    assert len(moved) == 1 and moved[0] <= 4
+
+
 def test_empty_table(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert near.near_duplicate_classes(documents).count() == 0

@@ -46,6 +46,7 @@ TEXTS_AT_ONCE = 250  # texts sketched together
 PAIR_BYTES = 2 << 20  # text of pairs compared together
 COUNTERS = 1 << 16  # hashed runs, counted to tell rare ones from common ones
 BEFORE = 3  # rarer runs that each run of the exact join brings along
+FILTER_WORDS = 1 << 19  # of 64 bits, sent to every task to leave out rows before a join
 
 BITS = ("bits0", "bits1", "bits2")  # one bit of each place
 
@@ -55,6 +56,19 @@ SKETCH = T.StructType([
 RAREST = T.StructType([T.StructField("size", T.LongType()), T.StructField("runs", T.ArrayType(T.LongType(), False))])
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose key is among the wanted ones, and a few others, found where the rows are.
+
+    A join that follows then moves few rows that it drops. Each wanted key sets one bit of FILTER_WORDS
+    words, so the filter stays small however many keys there are; with very many, it only leaves out less.
+    """
+    hashed = F.xxhash64(*key)
+    word, bit = hashed.bitwiseAND(F.lit(FILTER_WORDS - 1)), F.shiftrightunsigned(hashed, 58).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bits = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
+    return rows.join(F.broadcast(bits), (word == F.col("filter_word")) & (F.getbit("filter_bits", bit) == 1), "left_semi")
+
+
 def runs_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of each run; repeated runs come as often as they occur."""
     first, keys = words.windows(RUN)
@@ -319,11 +333,13 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     # Bands that several texts share, and the texts in them.
     members = distinct.select("text_key", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low <> high")
-    members = stored(members.join(stored(shared.select("band"), "shared-bands"), "band"), "band-members")
+    shared = stored(shared.select("band"), "shared-bands")
+    members = stored(possibly_among(members, shared, ["band"]).join(shared, "band"), "band-members")
     needed = distinct.join(members.select("text_key").distinct(), "text_key", "left_semi")
     needed = stored(needed.select(F.col("doc").alias("least_doc"), F.col("text_hash").alias("least_hash"), "text_key"), "candidates")
     same_row = F.col("doc").eqNullSafe(F.col("least_doc")) & (F.col("text_hash") == F.col("least_hash"))
-    texts = documents.join(needed, same_row).dropDuplicates(["text_key"]).select("text_key", "text")
+    wanted = needed.select(F.col("least_doc").alias("doc"), F.col("least_hash").alias("text_hash"))
+    texts = possibly_among(documents, wanted, ["doc", "text_hash"]).join(needed, same_row).dropDuplicates(["text_key"]).select("text_key", "text")
     texts = stored(texts, "candidate-texts")
 
     labels = distinct.join(texts.select("text_key"), "text_key", "left_semi")
