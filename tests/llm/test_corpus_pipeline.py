@@ -47,6 +47,14 @@ def test_whole_run_and_empty_table(spark, small_root, tmp_path):
     assert pipeline.run(spark, root).count() == 0
 
 
+def test_a_task_needs_one_python_worker_at_most(spark, small_root):
+    """Workers outlive their stage, so each one more would hold the next stage's vocabulary, too."""
+    docs = spark.createDataFrame([(1, "some words", "en", "a", 10)], "doc_id long, text string, lang string, source string, n_chars long")
+    for stage in (pipeline.benchmark, pipeline.personal, pipeline.tokens):
+        plan = stage(spark, docs, small_root)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("ArrowEvalPython") <= 1, stage.__name__
+
+
 def test_columns_named_like_working_columns_stay(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = [(7, "a", "b", "c", 1, f"{text} mail me@example.org", 5), (7, "a", "b", "c", 2, None, 6)]  # made-up address

@@ -186,8 +186,12 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text"
 
 
 def without_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents with every benchmark passage cut out of their texts, in their own columns."""
+    """The documents with every benchmark passage cut out of their texts, in their own columns.
+
+    What is found is stored first: searching and cutting in one task would take two Python workers.
+    """
     found = find_passages(documents.select(F.struct("*").alias("doc")), benchmark, "doc.text")
+    found = stored(found.select("doc", "hits"), "passages")
     return with_text(found, replace_spans(F.col("doc.text"), F.col("hits")))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelake.llm.spans import replace_spans, with_text
+from tidelake.llm.stages import stored
 from tidelake.llm.words import ALPHANUMERIC, Words, byte_mask, split_words, text_blocks
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
@@ -308,8 +309,11 @@ def find_personal_data(documents: DataFrame, field: Field | None = None, text: s
 
 
 def without_personal_data(documents: DataFrame) -> DataFrame:
-    """The documents with each span of personal data replaced by its kind, as in [EMAIL]."""
-    found = find_personal_data(documents.select(F.struct("*").alias("doc")), text="doc.text")
+    """The documents with each span of personal data replaced by its kind, as in [EMAIL].
+
+    What is found is stored first: searching and replacing in one task would take two Python workers.
+    """
+    found = stored(find_personal_data(documents.select(F.struct("*").alias("doc")), text="doc.text"), "personal-data-spans")
     fills = F.transform("spans", lambda span: span.withField("fill", F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))))
     return with_text(found, replace_spans(F.col("doc.text"), fills))
 
