@@ -31,3 +31,14 @@ CASES = [
 def test_matches_sql(spark, request, which, fn, sql):
     root = request.getfixturevalue(which)
     assert_same(fn(spark, root), root, sql)
+
+
+def test_star_tests_count_fact_rows(spark):
+    fact = spark.createDataFrame([(1, 10, 5), (1, 10, 5), (2, None, None), (None, 11, 6), (None, 11, 6), (3, 11, 5)],
+                                 "order_item_id long, customer_id long, product_id long")
+    customers, products = spark.sql("SELECT 10L AS customer_id UNION ALL SELECT NULL"), spark.sql("SELECT explode(array(5L, 5L)) AS product_id")
+    tests = c.star_tests(fact, customers, products)
+    assert [tuple(row) for row in tests.collect()] == [
+        ("unique_order_item_id", 2, False), ("not_null_order_item_id", 2, False),
+        ("customer_in_dim_customer", 3, False), ("product_in_dim_product", 2, False)]
+    assert {tuple(row)[1:] for row in c.star_tests(fact.limit(0), customers, products).collect()} == {(0, True)}

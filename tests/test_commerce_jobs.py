@@ -44,7 +44,10 @@ def test_compaction_keeps_multiset(spark, odd_root):
 
 
 def test_rerun_changes_nothing(spark, small_root):
-    rows = {r["run_number"]: r for r in j.commerce_rerun_check(spark, small_root).collect()}
+    check = j.commerce_rerun_check(spark, small_root)
+    assert check._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2  # each fact once
+    rows = {r["run_number"]: r for r in check.collect()}
+    assert rows[1]["rows_added"] == rows[1]["fact_rows"] > 0 and rows[1]["rows_changed"] == 0
     assert rows[1]["fact_rows"] == rows[2]["fact_rows"]
     assert rows[1]["gross_revenue"] == rows[2]["gross_revenue"]
     assert rows[2]["rows_added"] == 0 and rows[2]["rows_changed"] == 0
@@ -112,6 +115,31 @@ def test_a_merge_reads_the_stored_table_where_it_lies(spark, tmp_path, small_roo
     assert "Exchange" not in stored_side
 
 
+def test_a_merge_shuffles_no_stored_rows_with_any_number_of_partitions(spark, tmp_path, small_root, monkeypatch):
+    landed = spark.read.parquet(f"{small_root}/payments.parquet")
+    stored = j.merge_into_silver(spark, str(tmp_path), "payments", landed)
+    monkeypatch.setattr(j, "publish_buckets", lambda rows, *_: rows)
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        merged = j.merge_into_silver(spark, str(tmp_path), "payments", landed)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert "Exchange" not in plan[plan.index("Join"):].split("FileScan")[0]
+    assert merged.exceptAll(stored).isEmpty() and stored.exceptAll(merged).isEmpty()
+
+
+def test_an_empty_batch_leaves_the_stored_table(spark, tmp_path, odd_root):
+    landed = spark.read.parquet(f"{odd_root}/order_lines.parquet")
+    nothing = landed.where("order_item_id < 0")
+    assert j.merge_into_silver(spark, f"{tmp_path}/new", "items", nothing).isEmpty()  # the table is made all the same
+    stored = j.merge_into_silver(spark, str(tmp_path), "items", landed)
+    again = j.merge_into_silver(spark, str(tmp_path), "items", nothing)
+    assert sorted(again.inputFiles()) == sorted(stored.inputFiles())
+    assert again.exceptAll(stored).isEmpty() and again.count() == stored.count()
+    assert spark.read.parquet(f"{tmp_path}/silver/items/_published").count() == 1
+
+
 @pytest.mark.parametrize("which", ["small_root", "odd_root"])
 def test_sales_reports_over_published_gold(spark, request, which):
     root = request.getfixturevalue(which)

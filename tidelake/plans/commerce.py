@@ -124,24 +124,22 @@ def fact_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def star_tests(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Four data tests of the star; failures counted as fact rows; NULL foreign keys pass."""
-    id_counts = fact.where(F.col("order_item_id").isNotNull()).groupBy("order_item_id") \
-        .agg(F.count(F.lit(1)).alias("n"))
-    dup_rows = id_counts.where("n > 1").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
-    null_ids = fact.agg(F.count_if(F.col("order_item_id").isNull()).alias("failures"))
-    cust_orphans = fact.where(F.col("customer_id").isNotNull()) \
-        .join(customers.select("customer_id"), "customer_id", "left_anti") \
-        .agg(F.count(F.lit(1)).alias("failures"))
-    prod_orphans = fact.where(F.col("product_id").isNotNull()) \
-        .join(products.select("product_id"), "product_id", "left_anti") \
-        .agg(F.count(F.lit(1)).alias("failures"))
-    parts = [dup_rows.withColumn("test_name", F.lit("unique_order_item_id")),
-             null_ids.withColumn("test_name", F.lit("not_null_order_item_id")),
-             cust_orphans.withColumn("test_name", F.lit("customer_in_dim_customer")),
-             prod_orphans.withColumn("test_name", F.lit("product_in_dim_product"))]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """Four data tests of the star; failures counted as fact rows; NULL foreign keys pass.
+
+    The fact is counted per id first, so a pass moves one row per id and task, however often an id occurs."""
+    def rows_per(key: str) -> DataFrame:
+        return fact.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+
+    def failures(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    line = F.col("order_item_id")
+    lines = rows_per("order_item_id").agg(failures(line.isNotNull() & (F.col("n") > 1)).alias("repeated"),
+                                          failures(line.isNull()).alias("missing"))
+    out = lines.selectExpr("stack(2, 'unique_order_item_id', repeated, 'not_null_order_item_id', missing) AS (test_name, failures)")
+    for test, key, dimension in (("customer_in_dim_customer", "customer_id", customers), ("product_in_dim_product", "product_id", products)):
+        orphans = rows_per(key).join(dimension.select(key), key, "left_anti").agg(failures(F.col(key).isNotNull()).alias("failures"))
+        out = out.unionByName(orphans.withColumn("test_name", F.lit(test)))
     return out.select("test_name", F.col("failures").cast("bigint"), (F.col("failures") == 0).alias("passed"))
 
 

@@ -33,7 +33,7 @@ FULL = {"shop_customers": "customers", "shop_products": "products"}
 # Each incremental silver table: key, version column (none: insert-only) and the newest row per key of a batch.
 MERGES = {"orders": ("order_id", "updated_at", c.silver_orders), "payments": ("payment_id", "updated_at", c.silver_payments),
           "items": ("order_item_id", None, c.silver_order_items)}
-LEAST_BUCKETS, BUCKET_ROWS = 8, 2_000_000  # silver tables have a bucket for so many rows
+LEAST_BUCKETS, BUCKET_ROWS = 8, 1_000_000  # silver tables have a bucket for so many rows
 # Months laid out by order date: 13 month starts make 14 ranges.
 ORDER_MONTH_BOUNDS = month_starts("2025-07-01", 13)
 
@@ -126,16 +126,18 @@ def merge_into_silver(spark: SparkSession, warehouse: str, name: str, batch: Dat
     The table is created when missing. Orders and payments replace a stored row only with a strictly
     newer ``updated_at``; order lines are insert-only. The batch may hold several ingest dates (a
     backlog); the merge rule is associative, so one pass equals applying them date by date. Tables
-    are stored in buckets of their key: a night shuffles its own batch, not the table. A failed run
-    leaves the previous state intact.
+    are stored in buckets of their key: a night shuffles its own batch, not the table, and an empty
+    batch leaves the table as it is. A failed run leaves the previous state intact.
     """
     key, version, newest = MERGES[name]
     table = f"{warehouse}/silver/{name}"
-    rows = newest(batch)
     current, buckets = read_buckets(spark, table, key)
+    if current is not None and batch.isEmpty():
+        return current
+    rows = newest(batch)
     needed = max(LEAST_BUCKETS, (batch if current is None else current).count() // BUCKET_ROWS)
-    if current is not None:
-        rows = upsert_newer(current, rows, key, version)
+    if current is not None:  # with other partitions than the table has buckets, Spark would shuffle the table
+        rows = upsert_newer(current, rows.repartition(buckets, key), key, version)
     if needed > 2 * buckets:  # a new table, or one that has outgrown its buckets
         rows, buckets = rows.repartition(needed, key), needed
     return publish_buckets(rows, table, key, buckets)
@@ -304,7 +306,11 @@ def nightly_run_audit(spark: SparkSession, root: str, run_start: str = RUN_START
 
 
 def commerce_rerun_check(spark: SparkSession, root: str, run_start: str = RUN_START) -> DataFrame:
-    """Run the nightly job twice with the same run start and compare the two sales facts."""
+    """Run the nightly job twice with the same run start and compare the two sales facts.
+
+    The job only publishes facts whose line ids are filled and unique, so one join by line id meets
+    every row of both facts once and gives all counts and totals.
+    """
     wh = run_folder(spark, "commerce")
     first = nightly_run(spark, root, wh, run_start)
     first = replace_table(first, f"{wh}/check/fact_run1")
@@ -313,20 +319,15 @@ def commerce_rerun_check(spark: SparkSession, root: str, run_start: str = RUN_ST
     cols = [x for x in first.columns if x != key]
     a = first.select(key, F.struct(*cols).alias("_v1"))
     b = second.select(key, F.struct(*cols).alias("_v2"))
-    joined = a.join(b, key, "full_outer")
-    run2 = joined.agg(F.count_if(F.col("_v2").isNotNull()).alias("fact_rows"),
-                      F.count_if(F.col("_v1").isNull()).alias("rows_added"),
-                      F.count_if(F.col("_v1").isNotNull() & F.col("_v2").isNotNull()
-                                 & ~F.col("_v1").eqNullSafe(F.col("_v2"))).alias("rows_changed"))
-    rev1 = first.agg(F.sum("gross_revenue").cast("decimal(38,2)").alias("gross_revenue"))
-    rev2 = second.agg(F.sum("gross_revenue").cast("decimal(38,2)").alias("gross_revenue"))
-    one = first.agg(F.count(F.lit(1)).alias("fact_rows")).select(
-        F.lit(1).alias("run_number"), "fact_rows", F.col("fact_rows").alias("rows_added"),
-        F.lit(0).cast("bigint").alias("rows_changed"))
-    two = run2.select(F.lit(2).alias("run_number"), "fact_rows", "rows_added", "rows_changed")
-    return (one.join(rev1.withColumn("run_number", F.lit(1)), "run_number")
-            .unionByName(two.join(rev2.withColumn("run_number", F.lit(2)), "run_number"))
-            .select("run_number", "fact_rows", "gross_revenue", "rows_added", "rows_changed"))
+    before, after = F.col("_v1").isNotNull(), F.col("_v2").isNotNull()
+    compared = a.join(b, key, "full_outer").agg(
+        F.count_if(before).alias("rows_1"), F.sum("_v1.gross_revenue").cast("decimal(38,2)").alias("revenue_1"),
+        F.count_if(after).alias("rows_2"), F.sum("_v2.gross_revenue").cast("decimal(38,2)").alias("revenue_2"),
+        F.count_if(~before).alias("added"),
+        F.count_if(before & after & ~F.col("_v1").eqNullSafe(F.col("_v2"))).alias("changed"))
+    return compared.selectExpr("""stack(2, 1, rows_1, revenue_1, rows_1, 0L,
+                                           2, rows_2, revenue_2, added, changed)
+                                  AS (run_number, fact_rows, gross_revenue, rows_added, rows_changed)""")
 
 
 # ---------------------------------------------------------------- versions
