@@ -55,3 +55,12 @@ def test_a_load_reads_its_bookings_twice(spark, tmp_path):
     tables = airline.load_tickets(1, str(tmp_path), **first | {"bookings": bookings.mapInPandas(counted, bookings.schema)})
     assert [tuple(row) for row in tables["loads"].collect()] == [(1, 4, 3)]
     assert read.value == 2 * 4
+
+
+def test_tickets_are_not_shuffled_to_look_up_their_airports(spark, tmp_path):
+    tables = airline.load_tickets(1, str(tmp_path), **delivery(spark, [1, 2], [(10, 1, 7), (11, 2, 7), (12, 1, None)]))
+    tables["dim_airport"] = tables["dim_airport"].union(spark.createDataFrame([("BGO", "BGO", None, 3)], tables["dim_airport"].schema))
+    named = airline.tickets_with_names(tables)
+    assert "hashpartitioning" not in named._jdf.queryExecution().executedPlan().toString()
+    assert sorted((row.booking_id, row.origin, row.origin_country, row.destination) for row in named.collect()) == [
+        (10, "AMS", "north", "OSL"), (11, "AMS", "north", "OSL")]

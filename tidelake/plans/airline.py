Look up airports of tickets without shuffling the tickets

Symptom: ticketing_second_load shuffles every stored ticket by airport just to add airport names. A busy airport would put most tickets into one task.
Evidence: The plan joins tickets with airports, cities and countries that are joined on the fly. Spark multiplies the sizes of such joins, takes the few airports for a large table and sorts both sides. 19 MB shuffled in all.
Fix: Airports with their countries are stored once and read back for origins and destinations, so Spark knows their real size and sends them to the tasks only while they are small.
Effect: at 1 GB of input CPU 524 -> 400 s, shuffle 1.99 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 1543 -> 1153 s, shuffle 15.38 -> 10.26 GB, spill 0.80 -> 0.00 GB, read 3.88 -> 3.88 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 873 -> 780 MB; with hot keys, at 1 GB of input CPU 503 -> 403 s, shuffle 1.89 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -132,7 +132,8 @@ def load_tickets(load_number: int, warehouse: str, passengers: DataFrame, airpor
 def tickets_with_names(tables: dict[str, DataFrame]) -> DataFrame:
     """Every stored ticket with its business keys, names and dates, read back through its surrogate keys."""
     cities = tables["dim_city"].join(tables["dim_country"], "country_key")
-    places = tables["dim_airport"].join(cities, "city_key")
+    # Stored, airports have a known size. Spark takes unstored joins for far larger than they are, and would shuffle the tickets by airport.
+    places = stored_once(tables["dim_airport"].join(cities, "city_key").select("airport_key", "airport_name", "country_name"), "airport-places")
     origins = places.select(F.col("airport_key").alias("origin_airport_key"), F.col("airport_name").alias("origin"),
                             F.col("country_name").alias("origin_country"))
     destinations = places.select(F.col("airport_key").alias("dest_airport_key"), F.col("airport_name").alias("destination"))
