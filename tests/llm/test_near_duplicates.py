@@ -146,3 +146,27 @@ def test_components_of_long_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 90)] + [(200, i) for i in range(201, 260)] + [(300, 300), (None, 5), (7, 7), (301, 300), (300, 301)]
     labels = {row.node: row.label for row in component_labels(spark.createDataFrame(links, "a long, b long")).collect()}
     assert labels == {i: 1 for i in range(1, 91)} | {i: 200 for i in range(200, 260)} | {300: 300, 301: 300}
+
+
+def test_sketches_hold_the_earliest_arrivals_and_take_few_steps(monkeypatch):
+    """Against one arrival at a time, for texts without runs, with one, with repeated and with many."""
+    draw = random.Random(5)
+    sizes, repeated = [0, 1, 3, 0, 400], near.PLACES // 2
+    text = near.np.repeat(near.np.arange(len(sizes)), sizes)
+    keys = near.np.array([draw.getrandbits(64) for _ in text], near.np.uint64)
+    weight = near.np.array([repeated if i == 2 else 1 for i in range(len(text))])
+    expected = near.np.zeros((len(sizes), near.PLACES), near.np.uint64)
+    earliest = near.np.full(expected.shape, near.np.inf)
+    for owner, key, often in zip(text, keys, weight):
+        time, step = 0.0, 0
+        while time < earliest[owner].max():
+            step += 1
+            bits = int(near.mixed(near.mixed(near.np.array([(int(key) + step * near.FACTOR) % (1 << 64)], near.np.uint64)))[0])
+            time -= near.np.log(((bits >> 11) + 0.5) * 2.0 ** -53) / often
+            place = (bits & 2047) * near.PLACES >> 11
+            if time < earliest[owner, place]:
+                earliest[owner, place], expected[owner, place] = time, key
+    steps, spread = [], near.mixed
+    monkeypatch.setattr(near, "mixed", lambda values: steps.append(1) or spread(values))
+    assert (near.first_arrivals(text, keys, weight, len(sizes)) == expected).all()
+    assert len(steps) < 100

@@ -43,6 +43,7 @@ DRAWN = 12  # texts that a round draws from each band
 MAX_UNLIKE = 40  # of 160 bits; texts at 0.8 differ in 16 of them, give or take 4
 COMPARED = 4  # drawn texts that a text is compared with in a round
 TEXTS_AT_ONCE = 250  # texts sketched together
+DRAWS_AT_ONCE = 4096  # arrivals drawn together, or one of each run if there are more runs
 PAIR_BYTES = 2 << 20  # text of pairs compared together
 COUNTERS = 1 << 16  # hashed runs, counted to tell rare ones from common ones
 BEFORE = 3  # rarer runs that each run of the exact join brings along
@@ -110,18 +111,22 @@ def first_arrivals(text: np.ndarray, keys: np.ndarray, weight: np.ndarray, texts
     open_texts = total > 0
     while open_texts.any():
         run = np.flatnonzero(open_texts[text])
-        time = np.zeros(len(run))
+        time, step = np.zeros(len(run)), 1
         arrivals = []
-        for step in count(1):
-            draw = mixed(mixed(keys[run] + np.uint64(step * FACTOR % (1 << 64))))
-            time = time - np.log(((draw >> np.uint64(11)) + 0.5) * 2.0 ** -53) / weight[run]
-            soon = time <= horizon[text[run]]
-            run, time, draw = run[soon], time[soon], draw[soon]
-            if not len(run):
-                break
-            place = text[run] * PLACES + ((draw & np.uint64(2047)) * np.uint64(PLACES) >> np.uint64(11)).astype(np.int64)
+        while len(run):
+            # Runs of short texts arrive hundreds of times; once only a few runs go on, each step draws many of their arrivals.
+            steps = np.arange(step, step + max(1, DRAWS_AT_ONCE // len(run)), dtype=np.uint64)[:, None]
+            step += len(steps)
+            draw = mixed(mixed(keys[run] + steps * np.uint64(FACTOR)))
+            times = -np.log(((draw >> np.uint64(11)) + 0.5) * 2.0 ** -53) / weight[run]
+            times[0] += time
+            times = np.cumsum(times, axis=0)
+            soon = times <= horizon[text[run]]
+            arrived, draw, time = run[np.nonzero(soon)[1]], draw[soon], times[soon]
+            place = text[arrived] * PLACES + ((draw & np.uint64(2047)) * np.uint64(PLACES) >> np.uint64(11)).astype(np.int64)
             np.minimum.at(earliest, place, time)
-            arrivals.append((place, time, keys[run]))
+            arrivals.append((place, time, keys[arrived]))
+            run, time = run[soon[-1]], times[-1][soon[-1]]
         for place, time, key in arrivals:
             first = earliest[place] == time
             winner[place[first]] = key[first]
